@@ -141,3 +141,172 @@ def order_rows(spark: SparkSession, folder: str) -> DataFrame:
     intents = entry_orders(spark, folder).withColumn("order_id", F.lit(None).cast("long"))
     updates = protect_positions(spark, folder)
     return od.order_rows(intents.unionByName(updates), od.next_order_ids(oe))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, over the feed
+# tables registered as views under their own names.  Tests run both and
+# compare the results.
+
+LATEST_POSITIONS_SQL = """
+SELECT account, symbol, sec_type, currency, position, avg_cost
+FROM position_events
+QUALIFY row_number() OVER (PARTITION BY account, symbol ORDER BY seq DESC) = 1
+"""
+
+CURRENT_POSITIONS_SQL = f"""
+SELECT account, symbol, sec_type, currency, position, avg_cost, position > 0 AS is_long
+FROM ({LATEST_POSITIONS_SQL}) WHERE position <> 0
+"""
+
+LONG_SYMBOLS_SQL = f"""
+SELECT account, list_sort(list_distinct(list(symbol))) AS symbols
+FROM ({LATEST_POSITIONS_SQL}) WHERE position > 0
+GROUP BY account
+"""
+
+CASH_EUR_SQL = """
+SELECT account,
+       CASE WHEN TRY_CAST(trim(value) AS DOUBLE) = 1.7976931348623157E308 THEN NULL
+            WHEN isnan(TRY_CAST(trim(value) AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(trim(value) AS DOUBLE) END AS cash_eur
+FROM account_values
+WHERE tag = 'CashBalance' AND currency = 'EUR'
+QUALIFY row_number() OVER (PARTITION BY account ORDER BY seq DESC) = 1
+"""
+
+_NUM = """CASE WHEN TRY_CAST(trim({v}) AS DOUBLE) = 1.7976931348623157E308 THEN NULL
+               WHEN isnan(TRY_CAST(trim({v}) AS DOUBLE)) THEN NULL
+               ELSE TRY_CAST(trim({v}) AS DOUBLE) END"""
+
+ACCOUNT_PIVOT_SQL = """
+WITH latest AS (
+  SELECT account, currency, tag, value FROM account_values
+  WHERE tag IN ('NetLiquidation','TotalCashValue','BuyingPower','AvailableFunds','ExcessLiquidity',
+                'InitMarginReq','MaintMarginReq','GrossPositionValue','UnrealizedPnL','RealizedPnL','CashBalance')
+  QUALIFY row_number() OVER (PARTITION BY account, currency, tag ORDER BY seq DESC) = 1
+), num AS (SELECT account, currency, tag, """ + _NUM.format(v="value") + """ AS v FROM latest)
+SELECT account, currency,
+  max(v) FILTER (WHERE tag = 'NetLiquidation') AS net_liquidation,
+  max(v) FILTER (WHERE tag = 'TotalCashValue') AS total_cash_value,
+  max(v) FILTER (WHERE tag = 'BuyingPower') AS buying_power,
+  max(v) FILTER (WHERE tag = 'AvailableFunds') AS available_funds,
+  max(v) FILTER (WHERE tag = 'ExcessLiquidity') AS excess_liquidity,
+  max(v) FILTER (WHERE tag = 'InitMarginReq') AS init_margin_req,
+  max(v) FILTER (WHERE tag = 'MaintMarginReq') AS maint_margin_req,
+  max(v) FILTER (WHERE tag = 'GrossPositionValue') AS gross_position_value,
+  max(v) FILTER (WHERE tag = 'UnrealizedPnL') AS unrealized_pnl,
+  max(v) FILTER (WHERE tag = 'RealizedPnL') AS realized_pnl,
+  max(v) FILTER (WHERE tag = 'CashBalance') AS cash_balance
+FROM num GROUP BY account, currency
+"""
+
+MARGIN_SEGMENTS_SQL = """
+WITH r AS (
+  SELECT account, seq,
+         CASE WHEN suffix(tag, '-S') OR suffix(tag, '-C') THEN left(tag, length(tag) - 2) ELSE tag END AS base_tag,
+         CASE WHEN suffix(tag, '-S') THEN 'securities' WHEN suffix(tag, '-C') THEN 'commodities' ELSE 'total' END AS segment,
+         TRY_CAST(trim(value) AS DOUBLE) AS v
+  FROM account_values WHERE tag <> 'Currency'
+), first_nz AS (
+  SELECT account, base_tag, segment, min(seq) AS s0 FROM r WHERE v <> 0 GROUP BY ALL
+), counted AS (
+  SELECT r.account, r.base_tag, r.segment, arg_max(r.v, r.seq) AS v
+  FROM r JOIN first_nz f USING (account, base_tag, segment)
+  WHERE r.seq >= f.s0 GROUP BY ALL
+)
+SELECT account, base_tag,
+  max(v) FILTER (WHERE segment = 'total') AS total,
+  max(v) FILTER (WHERE segment = 'securities') AS securities,
+  max(v) FILTER (WHERE segment = 'commodities') AS commodities
+FROM counted GROUP BY account, base_tag
+"""
+
+ACCOUNT_SNAPSHOTS_SQL = """
+SELECT DISTINCT req_id, account, tag, value, currency FROM account_values
+"""
+
+ORDER_STATUS_BOOK_SQL = """
+WITH o AS (
+  SELECT * FROM order_events WHERE feed = 'open_order'
+  QUALIFY row_number() OVER (PARTITION BY perm_id ORDER BY seq DESC) = 1
+), st AS (
+  SELECT perm_id, status FROM order_events
+  QUALIFY row_number() OVER (PARTITION BY perm_id ORDER BY seq DESC) = 1
+), f AS (
+  SELECT perm_id, filled, remaining, avg_fill_price FROM order_events WHERE feed = 'order_status'
+  QUALIFY row_number() OVER (PARTITION BY perm_id ORDER BY seq DESC) = 1
+)
+SELECT o.perm_id, o.account, o.order_id, o.symbol, o.action, o.order_type, o.total_qty,
+  CASE WHEN o.lmt_price = 1.7976931348623157E308 THEN NULL ELSE o.lmt_price END AS lmt_price,
+  CASE WHEN o.aux_price = 1.7976931348623157E308 THEN NULL ELSE o.aux_price END AS aux_price,
+  st.status, f.filled, f.remaining,
+  CASE WHEN f.avg_fill_price = 1.7976931348623157E308 THEN NULL ELSE f.avg_fill_price END AS avg_fill_price,
+  st.status IN ('PreSubmitted', 'PendingCancel', 'Submitted', 'PendingSubmit') AS active
+FROM o JOIN st USING (perm_id) LEFT JOIN f USING (perm_id)
+"""
+
+UNBACKED_ORDERS_SQL = f"""
+SELECT b.account, b.order_id, b.perm_id, b.symbol
+FROM ({ORDER_STATUS_BOOK_SQL}) b
+WHERE b.active AND NOT EXISTS (
+  SELECT 1 FROM ({CURRENT_POSITIONS_SQL}) p WHERE p.account = b.account AND p.symbol = b.symbol)
+"""
+
+LIQUIDATION_ORDERS_SQL = f"""
+SELECT account, symbol, 'CANCEL' AS intent, order_id, CAST(NULL AS VARCHAR) AS action,
+       CAST(NULL AS VARCHAR) AS order_type, CAST(NULL AS DOUBLE) AS quantity
+FROM ({ORDER_STATUS_BOOK_SQL}) WHERE active
+UNION ALL
+SELECT account, symbol, 'PLACE', CAST(NULL AS BIGINT), CASE WHEN position > 0 THEN 'SELL' ELSE 'BUY' END,
+       'MKT', abs(position)
+FROM ({CURRENT_POSITIONS_SQL})
+"""
+
+TRADE_BUDGET_SQL = f"""
+WITH accounts AS (SELECT account FROM account_values UNION SELECT account FROM position_events),
+held AS (SELECT account, CAST(count(*) AS INTEGER) AS held FROM ({CURRENT_POSITIONS_SQL}) GROUP BY account),
+t AS (
+  SELECT a.account, c.cash_eur AS balance, coalesce(h.held, 0) AS held, CAST(20 - coalesce(h.held, 0) AS INTEGER) AS slots
+  FROM accounts a LEFT JOIN ({CASH_EUR_SQL}) c USING (account) LEFT JOIN held h USING (account)
+)
+SELECT account, balance, held, slots,
+  CASE WHEN balance IS NULL OR balance < 50 OR slots <= 0 THEN 0.0 ELSE least(balance / slots, 2000.0) END AS budget
+FROM t
+"""
+
+_EXECUTIONS_SQL = """
+SELECT *, regexp_extract(exec_id, '^(.*)\\.[^.]*$', 1) AS trade_key
+FROM execution_reports WHERE report = 'execution'
+QUALIFY row_number() OVER (PARTITION BY regexp_extract(exec_id, '^(.*)\\.[^.]*$', 1) ORDER BY seq DESC) = 1
+"""
+
+TRADE_LOG_SQL = f"""
+WITH ex AS ({_EXECUTIONS_SQL}),
+com AS (
+  SELECT exec_id, commission, realized_pnl FROM execution_reports WHERE report = 'commission'
+  QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY seq DESC) = 1
+)
+SELECT ex.trade_key, ex.exec_id, ex.ts, ex.account, ex.order_id, ex.perm_id, ex.symbol, ex.side, ex.shares, ex.price,
+       com.commission,
+       CASE WHEN com.realized_pnl = 1.7976931348623157E308 THEN NULL ELSE com.realized_pnl END AS realized_pnl
+FROM ex LEFT JOIN com ON com.exec_id = ex.exec_id
+"""
+
+FILL_COST_SQL = f"""
+WITH ex AS ({_EXECUTIONS_SQL}),
+com AS (
+  SELECT exec_id, commission FROM execution_reports WHERE report = 'commission'
+  QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY seq DESC) = 1
+), firsts AS (
+  SELECT ex.perm_id, ex.exec_id, ex.price, ex.shares, com.commission
+  FROM ex LEFT JOIN com ON com.exec_id = ex.exec_id
+  QUALIFY row_number() OVER (PARTITION BY ex.perm_id ORDER BY ex.seq) = 1
+)
+SELECT perm_id, exec_id, price, shares, commission, price * shares + commission AS cost FROM firsts
+"""
+
+FILTER_EXECUTIONS_SQL = f"""
+SELECT trade_key, exec_id, ts, account, symbol, side, shares, price
+FROM ({_EXECUTIONS_SQL})
+WHERE client_id = 0 AND symbol = 'VXLN' AND side = 'BOT' AND ts >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
+"""
