@@ -89,3 +89,123 @@ def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     trades = perf.trade_kpis(st.trade_ledger(pos)).withColumnRenamed("symbol", "name")
     counts = rets.groupBy(F.col("symbol").alias("name")).agg(F.count(F.lit(1)).alias("bars"))
     return kpis.join(counts, "name", "left").join(trades, "name", "left")
+
+
+# Reference SQL (DuckDB dialect): recursive walks of the bars and of the
+# long/flat state; see ``sql_parts``.
+
+from candlewick.plans import sql_parts as _sp  # noqa: E402
+
+SIGNAL_MACD_STOCH_SQL = _sp.macd_stoch_prefix() + """
+SELECT symbol, ts, close, atr, close - atr AS stop FROM kept WHERE entry
+"""
+
+SIGNAL_TREND_SQL = "WITH RECURSIVE " + ",\n".join([
+    _sp.bars_cte(), _sp.inputs_cte(), _sp.macd_ctes("t", 9, 21, 6), _sp.stoch_ctes(3), _sp.adx_ctes(20),
+    _sp.atr_ctes(60),
+]) + """,
+tkept AS (
+  SELECT s.symbol, s.ts, s.close, s.low, a.atr, m.macd, m.signal, k.stoch_d AS stoch, x.adx
+  FROM src s JOIN tmacd_out m USING (symbol, rn) JOIN stoch_out k USING (symbol, rn)
+       JOIN adx_out x USING (symbol, rn) JOIN atr_out a USING (symbol, rn)
+  WHERE m.macd IS NOT NULL AND m.signal IS NOT NULL AND k.stoch_d IS NOT NULL AND x.adx IS NOT NULL
+        AND a.atr IS NOT NULL
+)
+SELECT symbol, ts, close, low, atr FROM (
+  SELECT *, lag(stoch, 1) OVER w AS s1, lag(stoch, 2) OVER w AS s2, lag(adx, 1) OVER w AS a1, lag(adx, 2) OVER w AS a2
+  FROM tkept WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+) WHERE macd > signal AND stoch < 80 AND stoch > s1 AND s1 > s2 AND adx > a1 AND a1 > a2
+"""
+
+POSITION_RETURNS_SQL = _sp.returns_prefix() + """
+SELECT symbol, ts, position, ret FROM rets
+"""
+
+TRADE_LEDGER_SQL = _sp.returns_prefix() + """,
+marked AS (
+  SELECT *, sum(CASE WHEN is_long AND NOT was_long THEN 1 ELSE 0 END) OVER w AS trade_id,
+         last_value(ts) OVER wf AS last_ts, last_value(close) OVER wf AS last_close
+  FROM rets
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         wf AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+), trades AS (
+  SELECT symbol, trade_id,
+    min(ts) FILTER (WHERE is_long AND NOT was_long) AS entry_ts,
+    arg_min(close, ts) FILTER (WHERE is_long AND NOT was_long) AS entry_price,
+    min(ts) FILTER (WHERE was_long AND NOT is_long) AS exit_ts,
+    arg_min(stop, ts) FILTER (WHERE was_long AND NOT is_long) AS exit_price,
+    max(last_ts) AS last_ts, max(last_close) AS last_close
+  FROM marked WHERE trade_id > 0 GROUP BY symbol, trade_id
+)
+SELECT symbol, CAST(trade_id AS BIGINT) AS trade_id, entry_ts, coalesce(exit_ts, last_ts) AS exit_ts, entry_price,
+       CASE WHEN exit_ts IS NULL THEN last_close ELSE exit_price END AS exit_price,
+       CASE WHEN exit_ts IS NULL THEN last_close ELSE exit_price END / entry_price AS gross_return
+FROM trades
+"""
+
+_P = "CAST(19656 AS DOUBLE)"
+_CAGR = f"pow(product(1 + ret), {_P} / count(*)) - 1"
+_VOL = f"stddev_samp(ret) * sqrt({_P})"
+
+CAGR_SQL = _sp.returns_prefix() + f"""
+SELECT symbol, {_CAGR} AS cagr FROM rets GROUP BY symbol
+"""
+
+VOLATILITY_SQL = _sp.returns_prefix() + f"""
+SELECT symbol, {_VOL} AS volatility FROM rets GROUP BY symbol
+"""
+
+SHARPE_SQL = _sp.returns_prefix() + f"""
+SELECT symbol, CASE WHEN {_VOL} <> 0 THEN ({_CAGR} - 0.025) / ({_VOL}) END AS sharpe FROM rets GROUP BY symbol
+"""
+
+EQUITY_CURVE_SQL = _sp.returns_prefix() + ",\n" + _sp.equity_ctes("rets") + """
+SELECT * FROM eq_out
+"""
+
+MAX_DRAWDOWN_SQL = _sp.returns_prefix() + ",\n" + _sp.equity_ctes("rets") + """
+SELECT symbol, max(drawdown_pct) AS max_drawdown FROM eq_out GROUP BY symbol
+"""
+
+_PORTFOLIO = """
+SELECT c.ts, p.ret FROM (SELECT DISTINCT ts FROM rets WHERE symbol = (SELECT min(symbol) FROM rets)) c
+LEFT JOIN (SELECT ts, avg(ret) AS ret FROM rets GROUP BY ts) p ON p.ts = c.ts
+"""
+
+PORTFOLIO_RETURNS_SQL = _sp.returns_prefix() + _PORTFOLIO
+
+DAILY_RETURNS_SQL = _sp.returns_prefix() + """
+SELECT symbol, day, ret FROM (
+  SELECT symbol, CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS day, sum(ret) AS ret
+  FROM rets GROUP BY ALL
+) WHERE ret IS NOT NULL
+"""
+
+KPI_REPORT_SQL = _sp.returns_prefix() + f""",
+port AS (SELECT 'portfolio' AS symbol, ts, ret FROM ({_PORTFOLIO})),
+allr AS (SELECT symbol, ts, ret FROM rets UNION ALL SELECT symbol, ts, ret FROM port),
+{_sp.equity_ctes("allr")},
+dd AS (SELECT symbol, max(drawdown_pct) AS max_drawdown FROM eq_out GROUP BY symbol)
+SELECT a.symbol AS name, {_CAGR} AS cagr,
+       CASE WHEN {_VOL} <> 0 THEN ({_CAGR} - 0.025) / ({_VOL}) END AS sharpe,
+       max(dd.max_drawdown) AS max_drawdown
+FROM allr a JOIN dd USING (symbol) GROUP BY a.symbol
+"""
+
+TRADE_KPI_REPORT_SQL = TRADE_LEDGER_SQL.replace("\nSELECT symbol, CAST(trade_id", "\n, ledger AS (SELECT symbol, CAST(trade_id", 1).rstrip() + """)
+, runs AS (
+  SELECT symbol, grp, count(*) AS n FROM (
+    SELECT symbol, gross_return,
+           sum(CASE WHEN gross_return < 1 THEN 0 ELSE 1 END) OVER (PARTITION BY symbol ORDER BY trade_id) AS grp
+    FROM ledger
+  ) WHERE gross_return < 1 GROUP BY symbol, grp
+)
+SELECT l.symbol,
+  CASE WHEN count(*) FILTER (WHERE gross_return <> 1) > 0
+       THEN 100.0 * count(*) FILTER (WHERE gross_return > 1) / count(*) FILTER (WHERE gross_return <> 1) END AS win_rate,
+  avg(gross_return - 1) FILTER (WHERE gross_return <> 1) AS mean_ret,
+  avg(gross_return - 1) FILTER (WHERE gross_return > 1) AS mean_win,
+  avg(gross_return - 1) FILTER (WHERE gross_return < 1) AS mean_loss,
+  CAST(coalesce((SELECT max(n) FROM runs r WHERE r.symbol = l.symbol), 0) AS INTEGER) AS max_loss_streak
+FROM ledger l GROUP BY l.symbol
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -40,6 +41,8 @@ def _norm_value(v, digits: int):
         return _norm_value(float(v), digits)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
