@@ -144,3 +144,201 @@ def screen_movers(spark: SparkSession, folder: str) -> DataFrame:
 def screen_gainers(spark: SparkSession, folder: str) -> DataFrame:
     (listings,) = tables(spark, folder, "listings")
     return sc.screen_gainers(daily_bars(spark, folder), sc.top_market_cap(listings, 200), num_extract=40)
+
+
+# Reference SQL (DuckDB dialect) of each job over the feed tables.
+
+from candlewick.plans.sql_parts import bars_cte  # noqa: E402
+
+_TICKS = """ticks AS (
+  SELECT symbol, seq, price, size, exchange, conditions, mask, epoch_s,
+    make_timestamp((epoch_s * 1000 + least(row_number() OVER (PARTITION BY symbol, epoch_s ORDER BY seq) - 1, 999)) * 1000) AS ts
+  FROM (SELECT DISTINCT ON (seq) * FROM tick_records WHERE tick_type = 2 ORDER BY seq)
+  WHERE price > 0 AND size >= 0
+)"""
+
+TICK_STORE_LOAD_SQL = "WITH " + _TICKS + """
+SELECT symbol, ts, seq, price, size, exchange, conditions,
+       (mask & 1) <> 0 AS past_limit, (mask & 2) <> 0 AS unreported
+FROM ticks
+"""
+
+
+def _resample_sql(seconds: int, wap: bool) -> str:
+    extra = (
+        "CASE WHEN sum(size) <> 0 THEN sum(price * size) / sum(size) END AS wap, count(*) AS count"
+        if wap else "count(*) AS trade_count"
+    )
+    return "WITH " + _TICKS + f"""
+SELECT symbol, make_timestamp(CAST(floor(epoch_us(ts) / {seconds * 1_000_000}) AS BIGINT) * {seconds * 1_000_000}) AS ts,
+  first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+  last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume, {extra}
+FROM ticks GROUP BY ALL
+"""
+
+
+TICK_BARS_5MIN_SQL = _resample_sql(300, False)
+VWAP_BARS_SQL = _resample_sql(60, True)
+
+PRICE_HISTOGRAM_SQL = "WITH " + _TICKS + """
+SELECT symbol, floor(price / CAST(0.05 AS DOUBLE)) * CAST(0.05 AS DOUBLE) AS level,
+       CAST(sum(size) AS BIGINT) AS size, count(*) AS trades
+FROM ticks GROUP BY ALL
+"""
+
+SESSION_FILTER_SQL = "WITH " + _TICKS + """
+SELECT seq, symbol, ts, price, size FROM ticks
+WHERE ts >= TIMESTAMP '2025-03-23 21:00:00' AND ts < TIMESTAMP '2025-03-28 21:00:00'
+  AND CAST(ts AS TIME) >= TIME '14:30:00' AND CAST(ts AS TIME) < TIME '21:00:00'
+  AND dayofweek(ts) BETWEEN 1 AND 5
+"""
+
+HISTORY_PAGE_SQL = "WITH " + _TICKS + """
+SELECT symbol, CAST(pos AS INTEGER) AS pos, seq, ts, price, size FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, seq) AS pos
+  FROM ticks WHERE ts >= TIMESTAMP '2025-03-10 15:00:00'
+) WHERE pos <= 1000
+"""
+
+MARKET_SCAN_SQL = "WITH " + _TICKS + """,
+daily AS (
+  SELECT symbol, CAST(ts AS DATE) AS date, first(price ORDER BY ts, seq) AS open,
+         last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume
+  FROM ticks GROUP BY ALL
+)
+SELECT symbol, gain, close, volume, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT symbol, (close / open - 1) * 100 AS gain, close, volume,
+         row_number() OVER (ORDER BY (close / open - 1) * 100 DESC, symbol) AS rank
+  FROM daily WHERE date = (SELECT max(date) FROM daily) AND close >= 5 AND volume >= 10000 AND open <> 0
+) WHERE rank <= 25
+"""
+
+_PAGE_BARS = """page_bars AS (
+  SELECT page_id, symbol, bar_interval, fetched_at,
+    make_timestamp(CAST(TRY_CAST(json_extract_string(b, '$[0]') AS DOUBLE) AS BIGINT) * 1000) AS ts,
+    TRY_CAST(json_extract_string(b, '$[1]') AS DOUBLE) AS open,
+    TRY_CAST(json_extract_string(b, '$[2]') AS DOUBLE) AS high,
+    TRY_CAST(json_extract_string(b, '$[3]') AS DOUBLE) AS low,
+    TRY_CAST(json_extract_string(b, '$[4]') AS DOUBLE) AS close,
+    TRY_CAST(json_extract_string(b, '$[5]') AS DOUBLE) AS volume
+  FROM (
+    SELECT *, unnest(json_extract(payload, '$[*]')) AS b FROM kline_pages
+    WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
+  )
+),
+klines AS (
+  SELECT symbol, bar_interval, ts, open, high, low, close, volume FROM page_bars WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, bar_interval, ts ORDER BY fetched_at DESC, page_id DESC) = 1
+)"""
+
+KLINE_BACKFILL_SQL = "WITH " + _PAGE_BARS + """
+SELECT * FROM klines
+"""
+
+FILTER_MARKETS_SQL = """
+SELECT s.symbol, m.market FROM (SELECT DISTINCT symbol FROM kline_pages) s
+JOIN (VALUES ('USDT'), ('EUR'), ('BTC')) m(market) ON contains(s.symbol, m.market)
+"""
+
+EXCLUDE_LEVERAGED_SQL = """
+SELECT DISTINCT symbol FROM kline_pages WHERE NOT contains(symbol, 'UP') AND NOT contains(symbol, 'DOWN')
+"""
+
+BACKFILL_WINDOWS_SQL = """
+SELECT s.symbol, CAST(d.day AS DATE) AS day, epoch_ms(d.day) AS start_ms, epoch_ms(d.day) + 86399000 AS end_ms
+FROM (SELECT DISTINCT symbol FROM kline_pages) s,
+     generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2025-03-31', INTERVAL 1 DAY) d(day)
+"""
+
+CRYPTO_SURGE_SCREEN_SQL = "WITH " + _PAGE_BARS + """,
+chg AS (
+  SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS back,
+    CASE WHEN lag(close) OVER w IS NULL OR close IS NULL THEN NULL
+         WHEN lag(close) OVER w = 0 THEN CASE WHEN close > 0 THEN CAST('inf' AS DOUBLE) ELSE 0 END
+         ELSE close / lag(close) OVER w - 1 END AS c,
+    CASE WHEN lag(volume) OVER w IS NULL OR volume IS NULL THEN NULL
+         WHEN lag(volume) OVER w = 0 THEN CASE WHEN volume > 0 THEN CAST('inf' AS DOUBLE) ELSE 0 END
+         ELSE volume / lag(volume) OVER w - 1 END AS v
+  FROM klines WHERE bar_interval = '1h'
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+)
+SELECT symbol,
+  coalesce(max(c) FILTER (WHERE back <= 1) > 0.5, false) AS close_1,
+  coalesce(max(c) FILTER (WHERE back <= 2) > 0.5, false) AS close_2,
+  coalesce(max(c) FILTER (WHERE back <= 4) > 0.5, false) AS close_4,
+  coalesce(max(v) FILTER (WHERE back <= 1) > 0.5, false) AS volume_1,
+  coalesce(max(v) FILTER (WHERE back <= 2) > 0.5, false) AS volume_2,
+  coalesce(max(v) FILTER (WHERE back <= 4) > 0.5, false) AS volume_4
+FROM chg GROUP BY symbol
+"""
+
+TOP_MARKET_CAP_SQL = """
+SELECT symbol, market_cap, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT symbol, market_cap, row_number() OVER (ORDER BY market_cap DESC, symbol) AS rank
+  FROM listings WHERE market_cap IS NOT NULL
+) WHERE rank <= 250
+"""
+
+BUILD_INSTRUMENTS_SQL = """
+SELECT symbol AS listing_symbol,
+  CASE WHEN regexp_matches(symbol, '^[^/]+/[^/]+$') THEN split_part(symbol, '/', 1) ELSE symbol END AS symbol,
+  CASE WHEN regexp_matches(symbol, '^[^/]+/[^/]+$') THEN 'CASH' ELSE coalesce(sec_type, 'STK') END AS sec_type,
+  CASE WHEN regexp_matches(symbol, '^[^/]+/[^/]+$') THEN split_part(symbol, '/', 2) ELSE coalesce(currency, 'USD') END AS currency,
+  CASE WHEN regexp_matches(symbol, '^[^/]+/[^/]+$') THEN 'IDEALPRO' ELSE coalesce(primary_exchange, 'ISLAND') END AS exchange
+FROM listings
+"""
+
+LABEL_ENCODE_SQL = """
+SELECT l.symbol, l.sector, c.code AS sector_code FROM listings l LEFT JOIN (
+  SELECT sector, CAST(row_number() OVER (ORDER BY sector COLLATE "binary") - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT sector FROM listings WHERE sector IS NOT NULL)
+) c ON c.sector = l.sector
+"""
+
+_BROKER_BARS = """ingested AS (
+  SELECT r.symbol, r.bar_size, r.what_to_show,
+    coalesce(try_strptime(b.bar_date, '%Y%m%d  %H:%M:%S'), try_strptime(b.bar_date, '%Y%m%d')) AS ts,
+    b.open, b.high, b.low, b.close,
+    CASE WHEN b.volume = -1 THEN NULL ELSE b.volume END AS volume,
+    CASE WHEN b.wap = -1 THEN NULL ELSE b.wap END AS wap,
+    CASE WHEN b.bar_count = -1 THEN NULL ELSE b.bar_count END AS bar_count
+  FROM broker_bars b JOIN bar_requests r ON r.req_id = b.req_id
+  WHERE coalesce(try_strptime(b.bar_date, '%Y%m%d  %H:%M:%S'), try_strptime(b.bar_date, '%Y%m%d')) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY r.symbol, r.bar_size, r.what_to_show,
+      coalesce(try_strptime(b.bar_date, '%Y%m%d  %H:%M:%S'), try_strptime(b.bar_date, '%Y%m%d')) ORDER BY b.seq DESC) = 1
+)"""
+
+BROKER_BAR_INGEST_SQL = "WITH " + _BROKER_BARS + """
+SELECT * FROM ingested
+"""
+
+SERIES_EXTENT_SQL = "WITH " + _BROKER_BARS + """
+SELECT symbol, bar_size, min(low) AS low, max(high) AS high, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS bars
+FROM ingested GROUP BY symbol, bar_size
+"""
+
+_DAILY = "WITH " + bars_cte("1 day", "TRADES", "daily") + """,
+universe AS (
+  SELECT symbol FROM listings WHERE market_cap IS NOT NULL ORDER BY market_cap DESC, symbol LIMIT {n}
+),
+last_day AS (
+  SELECT d.symbol, d.open, d.close, d.volume, (d.close / d.open - 1) * 100 AS change
+  FROM daily d JOIN universe u ON u.symbol = d.symbol
+  WHERE CAST(d.ts AS DATE) = (SELECT max(CAST(ts AS DATE)) FROM daily) AND d.open <> 0
+)"""
+
+SCREEN_MOVERS_SQL = _DAILY.format(n=250) + """,
+active AS (SELECT * FROM last_day ORDER BY volume DESC, symbol LIMIT 60)
+SELECT DISTINCT symbol FROM (
+  (SELECT symbol FROM active ORDER BY change, symbol LIMIT 10)
+  UNION ALL
+  (SELECT symbol FROM active ORDER BY change DESC, symbol LIMIT 10)
+)
+"""
+
+SCREEN_GAINERS_SQL = _DAILY.format(n=200) + """
+SELECT symbol, change, volume, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT symbol, change, volume, row_number() OVER (ORDER BY volume DESC, symbol) AS rank
+  FROM last_day WHERE change > 0.1
+) WHERE rank <= 40
+"""
