@@ -310,3 +310,63 @@ SELECT trade_key, exec_id, ts, account, symbol, side, shares, price
 FROM ({_EXECUTIONS_SQL})
 WHERE client_id = 0 AND symbol = 'VXLN' AND side = 'BOT' AND ts >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
 """
+
+from candlewick.plans import sql_parts as _sp  # noqa: E402
+
+# r1: one decimal, halves to even.
+_R1 = "round_even(({x}) * 10, 0) / 10"
+
+SIZE_POSITIONS_SQL = _sp.macd_stoch_prefix() + f""",
+budgets AS ({TRADE_BUDGET_SQL}),
+cands AS (
+  SELECT k.symbol, k.close FROM kept k
+  WHERE k.entry AND k.ts = (SELECT max(b.ts) FROM bars b WHERE b.symbol = k.symbol)
+)
+SELECT account, symbol, close, quantity FROM (
+  SELECT b.account, c.symbol, c.close, CAST(least(floor(b.budget / c.close), 500) AS BIGINT) AS quantity
+  FROM budgets b, cands c WHERE b.budget > 0
+) WHERE quantity > 0
+"""
+
+_LAST_BAR_ATR = """last_bar AS (
+  SELECT s.symbol, s.close, a.atr FROM src s JOIN atr_out a USING (symbol, rn)
+  QUALIFY row_number() OVER (PARTITION BY s.symbol ORDER BY s.ts DESC) = 1
+)"""
+
+_HOLDINGS_PREFIX = "WITH RECURSIVE " + _sp.bars_cte() + ",\n" + _sp.inputs_cte() + ",\n" + _sp.atr_ctes(60) + ",\n" + _LAST_BAR_ATR + f""",
+longs AS (SELECT * FROM ({CURRENT_POSITIONS_SQL}) WHERE position > 0),
+active AS (SELECT * FROM ({ORDER_STATUS_BOOK_SQL}) WHERE active)"""
+
+REFRESH_STOPS_SQL = _HOLDINGS_PREFIX + f""",
+base AS (
+  SELECT l.account, l.symbol, l.position, lb.close, lb.atr,
+         (SELECT max(a.order_id) FROM active a WHERE a.account = l.account AND a.symbol = l.symbol) AS cancel_id
+  FROM longs l JOIN last_bar lb ON lb.symbol = l.symbol
+  WHERE lb.atr IS NOT NULL
+)
+SELECT account, symbol, 'CANCEL' AS intent, cancel_id AS order_id, CAST(NULL AS VARCHAR) AS action,
+       CAST(NULL AS VARCHAR) AS order_type, CAST(NULL AS DOUBLE) AS quantity, CAST(NULL AS DOUBLE) AS aux_price
+FROM base WHERE cancel_id IS NOT NULL
+UNION ALL
+SELECT account, symbol, 'PLACE', CAST(NULL AS BIGINT), 'SELL', 'STP', position, {_R1.format(x="close - atr")}
+FROM base WHERE cancel_id IS NOT NULL
+"""
+
+PROTECT_POSITIONS_SQL = _HOLDINGS_PREFIX + f""",
+base AS (
+  SELECT l.account, l.symbol, l.position, l.avg_cost, lb.close, lb.atr,
+         (SELECT count(*) FROM active a WHERE a.account = l.account AND a.symbol = l.symbol) AS n_active
+  FROM longs l JOIN last_bar lb ON lb.symbol = l.symbol
+),
+profit AS (SELECT * FROM base WHERE n_active > 0 AND close * position > avg_cost * position + 2)
+SELECT account, symbol, 'PLACE' AS intent, CAST(NULL AS BIGINT) AS order_id, 'SELL' AS action, 'STP' AS order_type,
+       position AS quantity, CAST(NULL AS DOUBLE) AS lmt_price, {_R1.format(x="close - atr")} AS aux_price
+FROM base WHERE n_active = 0
+UNION ALL
+SELECT a.account, a.symbol, 'CANCEL', a.order_id, NULL, NULL, NULL, NULL, NULL
+FROM active a JOIN profit p ON p.account = a.account AND p.symbol = a.symbol
+UNION ALL
+SELECT account, symbol, 'PLACE', NULL, 'SELL', 'STP', position, NULL, {_R1.format(x="close - atr")} FROM profit
+UNION ALL
+SELECT account, symbol, 'PLACE', NULL, 'SELL', 'LMT', position, {_R1.format(x="close * 1.001")}, NULL FROM profit
+"""

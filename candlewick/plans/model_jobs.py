@@ -46,3 +46,56 @@ def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     daily = daily_bars(spark, folder).select("symbol", F.to_date("ts").alias("ds"), "open", "high", "low", "close")
     return fc.seasonal_forecast(daily, ["open", "high", "low", "close"], periods=30, history=1095)
+
+
+# Reference SQL (DuckDB dialect) over the feed tables.
+
+from candlewick.plans.market_jobs import _PAGE_BARS  # noqa: E402
+
+_HOURLY = "WITH " + _PAGE_BARS + """,
+hourly AS (SELECT symbol, ts, open, high, low, close, volume FROM klines WHERE bar_interval = '1h')"""
+
+MINMAX_SCALE_SQL = _HOURLY + """,
+split AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) <= 72 THEN 'test' ELSE 'train' END AS split
+  FROM hourly
+),
+fit AS (
+  SELECT symbol, min(open) AS o0, max(open) AS o1, min(high) AS h0, max(high) AS h1, min(low) AS l0, max(low) AS l1,
+         min(close) AS c0, max(close) AS c1, min(volume) AS v0, max(volume) AS v1
+  FROM split WHERE split = 'train' GROUP BY symbol
+)
+SELECT s.symbol, s.ts, s.split,
+  CASE WHEN o1 = o0 THEN 0.0 ELSE (open - o0) / (o1 - o0) END AS open,
+  CASE WHEN h1 = h0 THEN 0.0 ELSE (high - h0) / (h1 - h0) END AS high,
+  CASE WHEN l1 = l0 THEN 0.0 ELSE (low - l0) / (l1 - l0) END AS low,
+  CASE WHEN c1 = c0 THEN 0.0 ELSE (close - c0) / (c1 - c0) END AS close,
+  CASE WHEN v1 = v0 THEN 0.0 ELSE (volume - v0) / (v1 - v0) END AS volume
+FROM split s LEFT JOIN fit f USING (symbol)
+"""
+
+
+def _lags(v: str, n_in: int) -> str:
+    return ", ".join([f"lag({v}, {i}) OVER w AS {v}_lag{i}" for i in range(n_in, 0, -1)] + [f"{v} AS {v}_lead0"])
+
+
+_VARS = ["open", "high", "low", "close", "volume"]
+
+SUPERVISED_FRAME_SQL = _HOURLY + f"""
+SELECT * FROM (
+  SELECT symbol, ts, {", ".join(_lags(v, 3) for v in _VARS)}
+  FROM hourly WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+) WHERE {" AND ".join(f"{v}_lag{i} IS NOT NULL" for v in _VARS for i in (3, 2, 1))}
+  AND {" AND ".join(f"{v}_lead0 IS NOT NULL" for v in _VARS)}
+"""
+
+SEQUENCE_TENSORS_SQL = _HOURLY + """
+SELECT symbol, ts, features, label FROM (
+  SELECT symbol, ts, close AS label, row_number() OVER w AS rn,
+    [[lag(open, 3) OVER w, lag(high, 3) OVER w, lag(low, 3) OVER w, lag(close, 3) OVER w, lag(volume, 3) OVER w],
+     [lag(open, 2) OVER w, lag(high, 2) OVER w, lag(low, 2) OVER w, lag(close, 2) OVER w, lag(volume, 2) OVER w],
+     [lag(open, 1) OVER w, lag(high, 1) OVER w, lag(low, 1) OVER w, lag(close, 1) OVER w, lag(volume, 1) OVER w]]
+     AS features
+  FROM hourly WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+) WHERE rn > 3
+"""
