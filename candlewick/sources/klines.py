@@ -63,10 +63,20 @@ def parse_candles(candle_messages: DataFrame) -> DataFrame:
     The candle object is read as a string map, because some of its keys
     differ only by case; its values keep the message's field order.
     """
-    env = F.from_json("payload", "struct<e:string,E:bigint,s:string,k:map<string,string>>")
+    # Only the keys read are declared: the envelope's "e" and "E" differ by
+    # case alone, and declaring both makes the struct ambiguous.
+    # A message that is not valid JSON lands in ``_corrupt`` even when the
+    # parser recovered part of it.
+    env = F.from_json(
+        "payload", "struct<E:bigint,k:map<string,string>,_corrupt:string>",
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
+    )
     p = candle_messages.withColumn("_env", env)
     vals = F.map_values(F.col("_env.k"))
-    ok = F.col("_env").isNotNull() & F.col("_env.k").isNotNull() & (F.size(vals) >= 17)
+    ok = (
+        F.col("_env").isNotNull() & F.col("_env._corrupt").isNull() & F.col("_env.k").isNotNull()
+        & (F.size(vals) >= 17)
+    )
     fields = [F.try_element_at(vals, F.lit(i + 1)).alias(name) for i, name in enumerate(CANDLE_FIELDS)]
     return p.select("recv_seq", "recv_ts", "payload", F.col("_env.E").alias("event_ms"), *fields, ok.alias("_ok"))
 
