@@ -209,3 +209,23 @@ SELECT l.symbol,
   CAST(coalesce((SELECT max(n) FROM runs r WHERE r.symbol = l.symbol), 0) AS INTEGER) AS max_loss_streak
 FROM ledger l GROUP BY l.symbol
 """
+
+
+def closed_candles(spark, folder: str) -> DataFrame:
+    """Closed exchange candles from the message log, each (symbol, start) once with its earliest event."""
+    from candlewick.plans.common import tables
+    from candlewick.sources import klines as kl
+
+    (messages,) = tables(spark, folder, "candle_messages")
+    candles = kl.first_event_per_candle(kl.typed_candles(kl.parse_candles(messages)))
+    return candles.select("symbol", F.col("start_time").alias("ts"), "open", "high", "low", "close", "volume")
+
+
+def signal_crypto(spark: SparkSession, folder: str) -> DataFrame:
+    """Buy and sell flags per closed candle from MACD(9,26,6), stochastic(9,3) smoothed and
+    ADX(20), all recomputed on the last 100 candles; 'rising' and 'falling' compare
+    with the previous bar of that same frame."""
+    from candlewick.operators.restarted import RestartedSignals, restarted_signals
+
+    out = restarted_signals(closed_candles(spark, folder).select("symbol", "ts", "high", "low", "close"), RestartedSignals())
+    return out.select("symbol", "ts", "close", "macd", "signal", "stoch", "adx", "buy", "sell")

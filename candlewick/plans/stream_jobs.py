@@ -173,3 +173,21 @@ WITH f AS (
 )
 SELECT *, CASE WHEN close <> 0 THEN (last - close) / close END AS change FROM wide
 """
+
+
+def crypto_trade_events(
+    spark: SparkSession, folder: str, path: str | None = None, checkpoint: str | None = None, **source_options
+) -> DataFrame:
+    """The crypto bot over the candle stream: per closed candle, MACD, stochastic and
+    ADX on the last 100 candles, then BUY and SELL events with the position after them."""
+    from candlewick.sources import klines as kl
+    from candlewick.streaming.crypto import stream_trade_events
+
+    use_utc(spark)
+    path, checkpoint = _folders(spark, "crypto_events", path, checkpoint)
+    source = stream_table(spark, table_path(folder, "candle_messages"), "candle_messages", **source_options)
+    candles = kl.typed_candles(kl.parse_candles(source)).select(
+        "symbol", F.col("start_time").alias("ts"), "event_time", "high", "low", "close"
+    )
+    rn.run_append(stream_trade_events(candles), path, checkpoint)
+    return spark.read.parquet(path)
