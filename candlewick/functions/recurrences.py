@@ -19,10 +19,10 @@ def ewm_adjusted(x: np.ndarray, alpha: float, min_periods: int, state=None):
 
     N[t] = (1-alpha)*N[t-1] + x[t] and D[t] = (1-alpha)*D[t-1] + 1, where a
     missing x adds 0 to both; the output is N/D once ``min_periods`` present
-    values have been seen.  State is (N, D, count).
+    values have been seen.  State is (N, D, count, last mean).
     """
     beta = 1.0 - alpha
-    n, d, cnt = state if state is not None else (0.0, 0.0, 0)
+    n, d, cnt, last = state if state is not None else (0.0, 0.0, 0, math.nan)
     out = np.full(len(x), np.nan)
     for i, v in enumerate(x.tolist()):
         n = beta * n
@@ -31,9 +31,12 @@ def ewm_adjusted(x: np.ndarray, alpha: float, min_periods: int, state=None):
             n = n + v
             d = d + 1.0
             cnt += 1
+        if d > 0:
+            last = n / d
+        # With alpha = 1 a missing value leaves no weight: the mean stays put.
         if cnt >= min_periods and cnt > 0:
-            out[i] = n / d
-    return out, (n, d, cnt)
+            out[i] = last
+    return out, (n, d, cnt, last)
 
 
 def wilder_seeded(x: np.ndarray, n: int, state=None):

@@ -21,8 +21,11 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for name in FEEDS:
         path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     out = con.execute(sql).df()
     con.close()
     return out
