@@ -9,6 +9,7 @@ from candlewick.operators import account as acct
 from candlewick.operators import orders as od
 from candlewick.operators.indicators import ATR, with_indicators
 from candlewick.operators.strategy import macd_stoch_frame, trend_frame
+from candlewick.plans import sql_parts as _sp
 from candlewick.plans.common import five_minute_bars, tables
 
 
@@ -311,7 +312,6 @@ FROM ({_EXECUTIONS_SQL})
 WHERE client_id = 0 AND symbol = 'VXLN' AND side = 'BOT' AND ts >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
 """
 
-from candlewick.plans import sql_parts as _sp  # noqa: E402
 
 # r1: one decimal, halves to even.
 _R1 = "round_even(({x}) * 10, 0) / 10"
@@ -370,3 +370,53 @@ SELECT account, symbol, 'PLACE', NULL, 'SELL', 'STP', position, NULL, {_R1.forma
 UNION ALL
 SELECT account, symbol, 'PLACE', NULL, 'SELL', 'LMT', position, {_R1.format(x="close * 1.001")}, NULL FROM profit
 """
+
+_HELD_SQL = f"SELECT account, symbol FROM ({CURRENT_POSITIONS_SQL})"
+_TREND_FIRED_SQL = _sp.trend_fired_sql()
+
+
+def _order_legs_sql(fired_sql: str, legs: str) -> str:
+    """Legs of new entry orders for firing symbols, without their order ids."""
+    return "WITH " + _sp.bars_cte("5 mins", "TRADES", "lastbars") + f""",
+fired AS ({fired_sql}),
+cands AS (
+  SELECT f.* FROM fired f
+  WHERE f.ts = (SELECT max(b.ts) FROM lastbars b WHERE b.symbol = f.symbol)
+),
+budgets AS ({TRADE_BUDGET_SQL}),
+pairs AS (
+  SELECT b.account, b.slots, c.*, CAST(least(floor(b.budget / c.close), 500) AS BIGINT) AS quantity
+  FROM budgets b, cands c
+  WHERE b.budget > 0 AND NOT EXISTS (SELECT 1 FROM ({_HELD_SQL}) h WHERE h.account = b.account AND h.symbol = c.symbol)
+),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account ORDER BY symbol) AS n FROM pairs WHERE quantity > 0
+  ) WHERE n <= slots
+)
+{legs}
+"""
+
+
+ENTRY_ORDER_LEGS_SQL = _order_legs_sql(
+    "SELECT symbol, ts, close, atr FROM (" + _sp.macd_stoch_prefix() + " SELECT * FROM kept WHERE entry)",
+    f"""SELECT account, symbol, 'PLACE' AS intent, 'BUY' AS action, 'MKT' AS order_type, CAST(quantity AS DOUBLE) AS quantity,
+       CAST(NULL AS DOUBLE) AS lmt_price, CAST(NULL AS DOUBLE) AS aux_price FROM kept
+UNION ALL
+SELECT account, symbol, 'PLACE', 'SELL', 'STP', quantity, NULL, {_R1.format(x="close - atr")} FROM kept""",
+)
+
+BRACKET_ORDER_LEGS_SQL = _order_legs_sql(
+    "SELECT symbol, ts, close, low, atr FROM (" + _TREND_FIRED_SQL + ")",
+    f"""SELECT account, symbol, leg, action, order_type, CAST(quantity AS DOUBLE) AS quantity, lmt_price, aux_price
+FROM (
+  SELECT account, symbol, 'parent' AS leg, 'BUY' AS action, 'LMT' AS order_type, quantity, p AS lmt_price,
+         CAST(NULL AS DOUBLE) AS aux_price FROM (SELECT *, {_R1.format(x="(close + low) / 2")} AS p FROM kept)
+  UNION ALL
+  SELECT account, symbol, 'stop', 'SELL', 'STP', quantity, NULL, {_R1.format(x="p - atr")}
+  FROM (SELECT *, {_R1.format(x="(close + low) / 2")} AS p FROM kept)
+  UNION ALL
+  SELECT account, symbol, 'target', 'SELL', 'LMT', quantity, {_R1.format(x="p * 1.005")}, NULL
+  FROM (SELECT *, {_R1.format(x="(close + low) / 2")} AS p FROM kept)
+)""",
+)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as ind
 from candlewick.plans.common import five_minute_bars
+from candlewick.plans.sql_parts import (
+    adx_ctes, atr_ctes, bars_cte, ewm_cte, inputs_cte, macd_ctes, stoch_ctes,
+)
 
 _OHLC = ["symbol", "ts", "open", "high", "low", "close"]
 
@@ -91,9 +94,6 @@ def tail_bars(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 # Reference SQL (DuckDB dialect) of each job over the feed tables; see
 # ``sql_parts`` for the shared bar and recursion blocks.
 
-from candlewick.plans.sql_parts import (  # noqa: E402
-    adx_ctes, atr_ctes, bars_cte, ewm_cte, inputs_cte, macd_ctes, stoch_ctes,
-)
 
 _INPUTS = "WITH RECURSIVE " + bars_cte() + ",\n" + inputs_cte()
 

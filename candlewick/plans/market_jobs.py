@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import bars as tb
 from candlewick.operators import screens as sc
 from candlewick.plans.common import daily_bars, tables
+from candlewick.plans.sql_parts import bars_cte
 from candlewick.session import fresh_path
 from candlewick.sources import klines as kl
 from candlewick.sources import ticks as tk
@@ -148,7 +149,6 @@ def screen_gainers(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) of each job over the feed tables.
 
-from candlewick.plans.sql_parts import bars_cte  # noqa: E402
 
 _TICKS = """ticks AS (
   SELECT symbol, seq, price, size, exchange, conditions, mask, epoch_s,

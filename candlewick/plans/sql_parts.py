@@ -206,3 +206,23 @@ def equity_ctes(source: str, name: str = "eq") -> str:
     FROM {name}_in s JOIN {name} e USING (symbol, i)
   )
 )"""
+
+
+def trend_fired_sql() -> str:
+    """Bars where the trend rule fires: MACD(9,21,6) above its signal, the 3-bar mean
+    of %D below 80, and both it and ADX(20) rising over three kept bars."""
+    return "WITH RECURSIVE " + ",\n".join([
+        bars_cte(), inputs_cte(), macd_ctes("t", 9, 21, 6), stoch_ctes(3), adx_ctes(20), atr_ctes(60),
+    ]) + """,
+tkept AS (
+  SELECT s.symbol, s.ts, s.close, s.low, a.atr, m.macd, m.signal, k.stoch_d AS stoch, x.adx
+  FROM src s JOIN tmacd_out m USING (symbol, rn) JOIN stoch_out k USING (symbol, rn)
+       JOIN adx_out x USING (symbol, rn) JOIN atr_out a USING (symbol, rn)
+  WHERE m.macd IS NOT NULL AND m.signal IS NOT NULL AND k.stoch_d IS NOT NULL AND x.adx IS NOT NULL
+        AND a.atr IS NOT NULL
+)
+SELECT symbol, ts, close, low, atr FROM (
+  SELECT *, lag(stoch, 1) OVER w AS s1, lag(stoch, 2) OVER w AS s2, lag(adx, 1) OVER w AS a1, lag(adx, 2) OVER w AS a2
+  FROM tkept WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+) WHERE macd > signal AND stoch < 80 AND stoch > s1 AND s1 > s2 AND adx > a1 AND a1 > a2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import performance as perf
 from candlewick.operators import strategy as st
+from candlewick.plans import sql_parts as _sp
 from candlewick.plans.common import five_minute_bars
 
 
@@ -94,28 +95,12 @@ def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect): recursive walks of the bars and of the
 # long/flat state; see ``sql_parts``.
 
-from candlewick.plans import sql_parts as _sp  # noqa: E402
 
 SIGNAL_MACD_STOCH_SQL = _sp.macd_stoch_prefix() + """
 SELECT symbol, ts, close, atr, close - atr AS stop FROM kept WHERE entry
 """
 
-SIGNAL_TREND_SQL = "WITH RECURSIVE " + ",\n".join([
-    _sp.bars_cte(), _sp.inputs_cte(), _sp.macd_ctes("t", 9, 21, 6), _sp.stoch_ctes(3), _sp.adx_ctes(20),
-    _sp.atr_ctes(60),
-]) + """,
-tkept AS (
-  SELECT s.symbol, s.ts, s.close, s.low, a.atr, m.macd, m.signal, k.stoch_d AS stoch, x.adx
-  FROM src s JOIN tmacd_out m USING (symbol, rn) JOIN stoch_out k USING (symbol, rn)
-       JOIN adx_out x USING (symbol, rn) JOIN atr_out a USING (symbol, rn)
-  WHERE m.macd IS NOT NULL AND m.signal IS NOT NULL AND k.stoch_d IS NOT NULL AND x.adx IS NOT NULL
-        AND a.atr IS NOT NULL
-)
-SELECT symbol, ts, close, low, atr FROM (
-  SELECT *, lag(stoch, 1) OVER w AS s1, lag(stoch, 2) OVER w AS s2, lag(adx, 1) OVER w AS a1, lag(adx, 2) OVER w AS a2
-  FROM tkept WINDOW w AS (PARTITION BY symbol ORDER BY ts)
-) WHERE macd > signal AND stoch < 80 AND stoch > s1 AND s1 > s2 AND adx > a1 AND a1 > a2
-"""
+SIGNAL_TREND_SQL = _sp.trend_fired_sql()
 
 POSITION_RETURNS_SQL = _sp.returns_prefix() + """
 SELECT symbol, ts, position, ret FROM rets
