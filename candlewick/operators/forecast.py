@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from candlewick.session import cut_lineage
+
 
 def _solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
     """A least-squares solution of the normal equations, scaled for conditioning."""
@@ -162,24 +164,21 @@ def seasonal_forecast(
     recent = series.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= history).drop("_rn")
     stack = ", ".join(f"'{c}', cast({c} as double)" for c in columns)
     long = recent.selectExpr("symbol", "ds", f"stack({len(columns)}, {stack}) as (column, y)").where(F.col("y").isNotNull())
+    # The history feeds the fit (twice), the horizon and the scoring: materialise it once.
+    long = cut_lineage(long)
     t = F.datediff(F.col("ds"), F.lit("1970-01-01")).cast("double")
     terms = _seasonal_terms(t, weekly, yearly)
     names = [n for n, _ in terms]
     design = long.select("symbol", "column", "ds", "y", *[c.alias(n) for n, c in terms])
-    model = fit_linear(design, names, "y", ["symbol", "column"])
-    fitted = predict_linear(design, model, names, ["symbol", "column"], "pred")
+    sigma = F.sqrt(F.try_divide(F.col("sse"), F.col("n") - F.lit(len(names) + 1)))
+    model = fit_linear(design, names, "y", ["symbol", "column"]).withColumn("_sigma", sigma)
     last = long.groupBy("symbol", "column").agg(F.max("ds").alias("_last"))
     future = last.select(
         "symbol", "column", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", periods))).alias("ds")
     ).withColumn("y", F.lit(None).cast("double"))
     future = future.select("symbol", "column", "ds", "y", *[c.alias(n) for n, c in terms])
-    ahead = predict_linear(future, model, names, ["symbol", "column"], "pred")
-    both = fitted.unionByName(ahead)
-    sigma = model.select(
-        "symbol", "column",
-        F.sqrt(F.try_divide(F.col("sse"), F.col("n") - F.lit(len(names) + 1))).alias("_sigma"),
-    )
-    out = both.join(sigma, ["symbol", "column"])
+    # History and horizon are scored in one join with the fitted model.
+    out = predict_linear(design.unionByName(future), model, names, ["symbol", "column"], "pred")
     band = F.lit(z) * F.coalesce(F.col("_sigma"), F.lit(0.0))
     return out.select(
         "symbol", "column", "ds", F.col("y").alias("actual"), "pred",

@@ -40,11 +40,10 @@ def macd_stoch_frame(bars: DataFrame, key: str = "symbol", order: str = "ts") ->
     return kept.withColumn("entry", entry)
 
 
-def trend_frame(bars: DataFrame, key: str = "symbol", order: str = "ts") -> DataFrame:
-    """Bars with MACD(9,21,6), stochastic(20,3) with a 3-bar mean of %D, ADX(20) and ATR(60),
-    warm-up rows dropped and ``entry`` set where the trend rule fires: macd > signal,
-    stoch < 80, stoch and adx each strictly rising over the last three kept bars."""
-    ind = with_indicators(
+def trend_indicators(bars: DataFrame, key: str = "symbol", order: str = "ts") -> DataFrame:
+    """Every bar with MACD(9,21,6), stochastic(20,3) with a 3-bar mean of %D, ATR(60)
+    and ADX(20), in one ordered scan."""
+    return with_indicators(
         bars.select(key, order, "open", "high", "low", "close"),
         MACD(9, 21, 6),
         Stochastic(20, 3, smooth="d"),
@@ -53,6 +52,11 @@ def trend_frame(bars: DataFrame, key: str = "symbol", order: str = "ts") -> Data
         key=key,
         order=order,
     )
+
+
+def trend_rule(ind: DataFrame, key: str = "symbol", order: str = "ts") -> DataFrame:
+    """Warm-up rows dropped and ``entry`` set where the trend rule fires: macd > signal,
+    stoch < 80, stoch and adx each strictly rising over the last three kept bars."""
     kept = ind.na.drop(subset=["macd", "signal", "stoch", "adx", "atr"])
     w = _w(key, order)
     s1, s2 = F.lag("stoch", 1).over(w), F.lag("stoch", 2).over(w)
@@ -68,6 +72,11 @@ def trend_frame(bars: DataFrame, key: str = "symbol", order: str = "ts") -> Data
     return kept.withColumn("entry", F.coalesce(rule, F.lit(False)))
 
 
+def trend_frame(bars: DataFrame, key: str = "symbol", order: str = "ts") -> DataFrame:
+    """Bars with the trend indicators, warm-up rows dropped and the trend rule as ``entry``."""
+    return trend_rule(trend_indicators(bars, key, order), key, order)
+
+
 def _adx20():
     from candlewick.operators.indicators import ADX
 

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from candlewick.operators import account as acct
 from candlewick.operators import orders as od
 from candlewick.operators import screens as sc
-from candlewick.operators.indicators import ATR, with_indicators
-from candlewick.operators.strategy import trend_frame
+from candlewick.operators.strategy import trend_indicators, trend_rule
 from candlewick.plans.common import tables
-from candlewick.session import fresh_path, use_utc
+from candlewick.session import cut_lineage, fresh_path, use_utc
 from candlewick.sources.broker import series_bars
 from candlewick.sources.tables import stream_table, table_path
 from candlewick.streaming import runner as rn
@@ -59,16 +58,16 @@ def bot_cycle(
     watch_list = sc.screen_gainers(daily, sc.top_market_cap(listings, universe_size), num_extract=watch)
     budgets = acct.trade_budget(account_values, position_events, portfolio_size=portfolio_size, cap=cap)
     held = acct.current_positions(position_events).select("account", "symbol")
-    frame = trend_frame(five.join(watch_list.select("symbol"), "symbol", "left_semi"))
-    cands = od.candidates(five, frame.where("entry").select("symbol", "ts", "close", "low", "atr"))
+    # One indicator scan over the symbols the cycle can act on: the watch
+    # list and every held symbol; it feeds both the entries and the stops.
+    scope = watch_list.select("symbol").unionByName(held.select("symbol")).distinct()
+    ind = cut_lineage(trend_indicators(five.join(scope, "symbol", "left_semi")))
+    frame = trend_rule(ind.join(watch_list.select("symbol"), "symbol", "left_semi"))
+    cands = od.candidates(ind, frame.where("entry").select("symbol", "ts", "close", "low", "atr"))
     brackets = od.bracket_orders(budgets, cands, held, None).withColumn(
         "_k", F.when(F.col("leg") == "parent", 0).when(F.col("leg") == "stop", 1).otherwise(2)
     ).withColumn("order_id", F.lit(None).cast("long")).withColumn("intent", F.lit("PLACE")).drop("parent_id")
-
-    last = od.last_bars(
-        with_indicators(five.select("symbol", "ts", "open", "high", "low", "close"), ATR(60))
-        .select("symbol", "ts", "close", "low", "atr")
-    )
+    last = od.last_bars(ind.select("symbol", "ts", "close", "low", "atr"))
     longs = acct.current_positions(position_events).where("is_long")
     active = acct.active_orders(order_events)
     protect = od.protect_positions(longs, active, last)

@@ -24,10 +24,8 @@ def tick_store_load(spark: SparkSession, folder: str, path: str | None = None) -
     """Validate raw ticks, quarantine the invalid ones and store the clean
     prints partitioned by trade date; returns the stored table."""
     (raw,) = tables(spark, folder, "tick_records")
-    clean, bad = tk.split_ticks(raw)
     path = path or fresh_path(spark, "tick_store")
-    tk.write_tick_store(clean, f"{path}/ticks")
-    bad.write.mode("overwrite").parquet(f"{path}/quarantine")
+    tk.load_tick_store(raw, f"{path}/ticks", f"{path}/quarantine")
     return tk.read_tick_store(spark, f"{path}/ticks").select(*tk.TICK_COLUMNS)
 
 

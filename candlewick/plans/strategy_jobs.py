@@ -9,6 +9,7 @@ from candlewick.operators import performance as perf
 from candlewick.operators import strategy as st
 from candlewick.plans import sql_parts as _sp
 from candlewick.plans.common import five_minute_bars
+from candlewick.session import cut_lineage
 
 
 def signal_macd_stoch(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,7 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def portfolio_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.portfolio_returns(returns(spark, folder))
+    return perf.portfolio_returns(cut_lineage(returns(spark, folder)))
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +70,11 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.kpi_report(returns(spark, folder), rf=0.025)
+    return perf.kpi_report(cut_lineage(returns(spark, folder)), rf=0.025)
 
 
 def trade_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.trade_kpis(trade_ledger(spark, folder))
+    return perf.trade_kpis(cut_lineage(trade_ledger(spark, folder)))
 
 
 def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     The positions frame is checkpointed once so the per-symbol report, the
     portfolio row and the trade KPIs do not recompute the indicator scan.
     """
-    pos = strategy_positions(spark, folder).checkpoint()
+    pos = cut_lineage(strategy_positions(spark, folder))
     rets = pos.select("symbol", "ts", "ret")
     kpis = perf.kpi_report(rets, rf=0.025)
     trades = perf.trade_kpis(st.trade_ledger(pos)).withColumnRenamed("symbol", "name")

@@ -42,3 +42,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the work folder for one run's output."""
     base = work_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared work folder and return the checkpointed frame.
+
+    Used where one intermediate feeds several branches of a job, so its
+    upstream work (an indicator scan, a model fit) runs once; the files are
+    reliable, so a lost executor does not send the job back to the sources.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,36 +10,64 @@ ALL_LAST = 2
 TICK_COLUMNS = ["symbol", "ts", "seq", "price", "size", "exchange", "conditions", "past_limit", "unreported"]
 
 
-def split_ticks(tick_records: DataFrame, max_offset_ms: int = 999) -> tuple[DataFrame, DataFrame]:
-    """Return (clean ticks, quarantined rows) from raw tick records.
+def _tagged(tick_records: DataFrame) -> DataFrame:
+    """AllLast prints, copies collapsed, with the reason a print is rejected (null if valid).
 
-    Only AllLast prints are stored.  Copies of a record share its ``seq``
-    and collapse.  A print without a positive price or with a missing or
-    negative size is quarantined with a reason.  Whole-second times are made
-    unique by adding 0, 1, 2 ... ms in ``seq`` order within each
-    (symbol, second), capped at ``max_offset_ms``.
-
-    One shuffle: rows are clustered by (symbol, second), which serves both
-    the de-duplication and the offset window; a busy symbol spreads over
-    its seconds.
+    Rows are clustered by (symbol, second), which serves both the
+    de-duplication and the offset window; a busy symbol spreads over its
+    seconds.
     """
     trades = tick_records.where(F.col("tick_type") == ALL_LAST)
     clustered = trades.repartition("symbol", "epoch_s").dropDuplicates(["symbol", "epoch_s", "seq"])
     bad_price = F.col("price").isNull() | (F.col("price") <= 0)
     bad_size = F.col("size").isNull() | (F.col("size") < 0)
-    reason = F.when(bad_price, "price").when(bad_size, "size")
-    tagged = clustered.withColumn("reject_reason", reason)
-    bad = tagged.where(F.col("reject_reason").isNotNull())
-    good = tagged.where(F.col("reject_reason").isNull())
+    return clustered.withColumn("reject_reason", F.when(bad_price, "price").when(bad_size, "size"))
+
+
+def _clean(good: DataFrame, max_offset_ms: int) -> DataFrame:
     w = Window.partitionBy("symbol", "epoch_s").orderBy("seq")
     offset = F.least(F.row_number().over(w) - 1, F.lit(max_offset_ms))
     good = good.withColumn("ts", F.timestamp_millis(F.col("epoch_s") * 1000 + offset))
     mask = F.coalesce(F.col("mask"), F.lit(0))
-    clean = good.select(
+    return good.select(
         "symbol", "ts", "seq", "price", "size", "exchange", "conditions",
         (mask.bitwiseAND(F.lit(1)) != 0).alias("past_limit"),
         (mask.bitwiseAND(F.lit(2)) != 0).alias("unreported"),
     )
+
+
+def load_tick_store(tick_records: DataFrame, path: str, quarantine: str, max_offset_ms: int = 999) -> None:
+    """Validate raw ticks once, write the rejected rows to ``quarantine`` and the
+    clean prints to ``path`` partitioned by trade date.
+
+    The validated rows feed both writes, so they are kept (memory, then disk)
+    for the two writes and released afterwards; a lost block is recomputed
+    from its lineage.
+    """
+    tagged = _tagged(tick_records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
+        write_tick_store(_clean(tagged.where(F.col("reject_reason").isNull()), max_offset_ms), path)
+    finally:
+        tagged.unpersist()
+
+
+def split_ticks(tick_records: DataFrame, max_offset_ms: int = 999) -> tuple[DataFrame, DataFrame]:
+    """Return (clean ticks, quarantined rows) from raw tick records.
+
+    Only AllLast prints are stored.  Copies of a record share its ``seq``
+    and collapse.  A print without a positive price or with a missing or
+    negative size is quarantined with a reason.  Whole-second times are made
+    unique by adding 0, 1, 2 ... ms in ``seq`` order within each
+    (symbol, second), capped at ``max_offset_ms``.
+
+    One shuffle: rows are clustered by (symbol, second), which serves both
+    the de-duplication and the offset window; a busy symbol spreads over
+    its seconds.
+    """
+    tagged = _tagged(tick_records)
+    bad = tagged.where(F.col("reject_reason").isNotNull())
+    clean = _clean(tagged.where(F.col("reject_reason").isNull()), max_offset_ms)
     return clean, bad
 
 
