@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,19 +43,40 @@ def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return tb.price_histogram(ticks(spark, folder), step=0.05)
 
 
-def session_filter(spark: SparkSession, folder: str) -> DataFrame:
-    t = tb.session_filter(ticks(spark, folder), "2025-03-28 21:00:00", "5 days")
+def session_filter(
+    spark: SparkSession, folder: str, end: str = "2025-03-28 21:00:00", duration_days: int = 5
+) -> DataFrame:
+    """Trade prints of the last ``duration_days`` before ``end`` inside the regular session."""
+    (raw,) = tables(spark, folder, "tick_records")
+    start = (datetime.fromisoformat(end) - timedelta(days=duration_days)).isoformat(sep=" ")
+    t = tb.session_filter(tk.clean_ticks(raw, since=start, until=end), end, f"{duration_days} days")
     return t.select("seq", "symbol", "ts", "price", "size")
 
 
 def history_page(spark: SparkSession, folder: str) -> DataFrame:
-    t = ticks(spark, folder)
-    requests = t.select("symbol").distinct().withColumn("start", F.lit("2025-03-10 15:00:00").cast("timestamp"))
+    start = "2025-03-10 15:00:00"
+    (raw,) = tables(spark, folder, "tick_records")
+    t = tk.clean_ticks(raw, since=start)
+    requests = t.select("symbol").distinct().withColumn("start", F.lit(start).cast("timestamp"))
     return tb.history_page(t, requests, n=1000)
 
 
 def market_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.market_scan(tb.daily_summary(ticks(spark, folder)), min_price=5.0, min_volume=10000, n=25)
+    """Top gainers of the latest trade date after price and volume filters.
+
+    The latest date is one scalar (the newest valid print's second), found
+    by a column-pruned pass; only that day's prints are then cleaned and
+    summarised, so the scan of the day can skip the rest of the history.
+    """
+    (raw,) = tables(spark, folder, "tick_records")
+    valid = (F.col("tick_type") == tk.ALL_LAST) & (F.col("price") > 0) & (F.col("size") >= 0)
+    newest = raw.where(valid).agg(F.max("epoch_s")).first()[0]
+    if newest is None:
+        return sc.market_scan(tb.daily_summary(tk.clean_ticks(raw)), min_price=5.0, min_volume=10000, n=25)
+    day = datetime.fromtimestamp(newest, tz=timezone.utc).date()
+    since, until = day.isoformat(), (day + timedelta(days=1)).isoformat()
+    day_ticks = tk.clean_ticks(raw, since=since, until=until)
+    return sc.market_scan(tb.daily_summary(day_ticks), min_price=5.0, min_volume=10000, n=25)
 
 
 def broker_bar_ingest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -71,8 +71,27 @@ def split_ticks(tick_records: DataFrame, max_offset_ms: int = 999) -> tuple[Data
     return clean, bad
 
 
-def clean_ticks(tick_records: DataFrame) -> DataFrame:
-    return split_ticks(tick_records)[0]
+def clean_ticks(tick_records: DataFrame, since=None, until=None) -> DataFrame:
+    """Clean trade prints, optionally only those with ``since <= ts < until``.
+
+    The bounds are first applied to whole seconds of ``epoch_s``, which the
+    Parquet scan can use to skip row groups; that cut is exact because the
+    millisecond offsets are numbered inside each second.  The exact bounds
+    on ``ts`` follow.
+    """
+    raw = tick_records
+    if since is not None:
+        start = F.lit(since).cast("timestamp")
+        raw = raw.where(F.col("epoch_s") >= F.floor(F.unix_micros(start) / 1_000_000))
+    if until is not None:
+        end = F.lit(until).cast("timestamp")
+        raw = raw.where(F.col("epoch_s") < F.ceil(F.unix_micros(end) / 1_000_000))
+    clean = split_ticks(raw)[0]
+    if since is not None:
+        clean = clean.where(F.col("ts") >= F.lit(since).cast("timestamp"))
+    if until is not None:
+        clean = clean.where(F.col("ts") < F.lit(until).cast("timestamp"))
+    return clean
 
 
 def write_tick_store(clean: DataFrame, path: str) -> None:
