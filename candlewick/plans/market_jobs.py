@@ -363,3 +363,20 @@ SELECT symbol, change, volume, CAST(rank AS INTEGER) AS rank FROM (
   FROM last_day WHERE change > 0.1
 ) WHERE rank <= 40
 """
+
+
+def bar_csv_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Export the hourly exchange bars as CSV files per symbol and read them back.
+
+    Returns the table as read from the files, so the result is the round trip.
+    """
+    from candlewick.sources.bar_files import read_bar_csv, write_bar_csv
+
+    path = path or fresh_path(spark, "bar_csv")
+    write_bar_csv(hourly_klines(spark, folder), path)
+    return read_bar_csv(spark, path)
+
+
+BAR_CSV_EXPORT_SQL = "WITH " + _PAGE_BARS + """
+SELECT symbol, ts, open, high, low, close, volume FROM klines WHERE bar_interval = '1h'
+"""

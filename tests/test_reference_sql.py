@@ -75,6 +75,7 @@ CASES = {
     "series_extent": (mj.series_extent, mj.SERIES_EXTENT_SQL),
     "screen_movers": (mj.screen_movers, mj.SCREEN_MOVERS_SQL),
     "screen_gainers": (mj.screen_gainers, mj.SCREEN_GAINERS_SQL),
+    "bar_csv_export": (mj.bar_csv_export, mj.BAR_CSV_EXPORT_SQL),
     "minmax_scale": (mo.minmax_scale, mo.MINMAX_SCALE_SQL),
     "supervised_frame": (mo.supervised_frame, mo.SUPERVISED_FRAME_SQL),
     "sequence_tensors": (mo.sequence_tensors, mo.SEQUENCE_TENSORS_SQL),
