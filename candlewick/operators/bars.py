@@ -78,3 +78,22 @@ def daily_summary(ticks: DataFrame) -> DataFrame:
         F.max_by("price", order).alias("close"),
         F.sum("size").alias("volume"),
     )
+
+
+def roll_up(bars: DataFrame, size: str, key: str = "symbol", order: str = "ts") -> DataFrame:
+    """Roll fine bars up to coarser buckets of ``size`` (left-closed, labelled by start).
+
+    Open is the first fine bar's open, close the last one's close; volume and
+    count add up; the size-weighted price is re-weighted by volume.  Fine bars
+    must nest in the coarse buckets (one minute into an hour, for example).
+    """
+    bucket = F.window(order, size).start.alias(order)
+    return bars.groupBy(key, bucket).agg(
+        F.min_by("open", order).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", order).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.try_divide(F.sum(F.col("wap") * F.col("volume")), F.sum("volume")).alias("wap"),
+        F.sum("count").alias("count"),
+    )

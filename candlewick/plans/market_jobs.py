@@ -39,6 +39,11 @@ def vwap_bars(spark: SparkSession, folder: str) -> DataFrame:
     return tb.resample(ticks(spark, folder), "1 minute", with_wap=True)
 
 
+def hourly_bar_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly bars rolled up from the one-minute tick bars, with re-weighted VWAP and trade count."""
+    return tb.roll_up(vwap_bars(spark, folder), "1 hour")
+
+
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return tb.price_histogram(ticks(spark, folder), step=0.05)
 
@@ -380,3 +385,19 @@ def bar_csv_export(spark: SparkSession, folder: str, path: str | None = None) ->
 BAR_CSV_EXPORT_SQL = "WITH " + _PAGE_BARS + """
 SELECT symbol, ts, open, high, low, close, volume FROM klines WHERE bar_interval = '1h'
 """
+
+
+HOURLY_BAR_ROLLUP_SQL = "WITH " + _TICKS + """,
+minute AS (
+  SELECT symbol, make_timestamp(CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) * 60000000) AS ts,
+    first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+    last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume,
+    CASE WHEN sum(size) <> 0 THEN sum(price * size) / sum(size) END AS wap, count(*) AS count
+  FROM ticks GROUP BY ALL
+)
+SELECT symbol, make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS ts,
+  first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low, last(close ORDER BY ts) AS close,
+  CAST(sum(volume) AS BIGINT) AS volume,
+  CASE WHEN sum(volume) <> 0 THEN sum(wap * volume) / sum(volume) END AS wap, CAST(sum(count) AS BIGINT) AS count
+FROM minute GROUP BY ALL
+"""

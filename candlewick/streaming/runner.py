@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +72,13 @@ def run_batches(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, frame in reduce(batch).items():
-            frame.write.mode("overwrite").parquet(f"{path}/{name}/batch={batch_id}")
+        # Several outputs read the same micro-batch: keep it for their writes only.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, frame in reduce(batch).items():
+                frame.write.mode("overwrite").parquet(f"{path}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     query = _start(writer, available_now, processing_time)

@@ -78,13 +78,28 @@ def _sort_key(row):
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 9) -> None:
     """Same columns, same rows as a multiset, doubles compared to ``digits`` significant digits."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a = sorted(rows(actual, digits), key=_sort_key)
-    e = sorted(rows(expected, digits), key=_sort_key)
+    # Rows are ordered by values rounded to ``digits`` significant digits,
+    # then compared with a relative tolerance of the same size, so a value
+    # sitting on a rounding boundary does not count as a difference.
+    exact_a, exact_e = rows(actual, 17), rows(expected, 17)
+    a = [x for _, x in sorted(zip(rows(actual, digits), exact_a), key=lambda p: _sort_key(p[0]))]
+    e = [y for _, y in sorted(zip(rows(expected, digits), exact_e), key=lambda p: _sort_key(p[0]))]
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    bad = [(x, y) for x, y in zip(a, e) if x != y]
+    tol = 10.0 ** (1 - digits)
+    bad = [(x, y) for x, y in zip(a, e) if not _close(x, y, tol)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
 
 
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, tol) for p, q in zip(x, y))
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, float(y), rel_tol=tol, abs_tol=1e-12)
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return math.isclose(float(x), y, rel_tol=tol, abs_tol=1e-12)
+    return x == y
+
+
 def check_query(spark, fn, sql: str, folder: str, digits: int = 9) -> int:
     actual = fn(spark, folder).toPandas()
     expected = duck(folder, sql)

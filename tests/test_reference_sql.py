@@ -76,6 +76,7 @@ CASES = {
     "screen_movers": (mj.screen_movers, mj.SCREEN_MOVERS_SQL),
     "screen_gainers": (mj.screen_gainers, mj.SCREEN_GAINERS_SQL),
     "bar_csv_export": (mj.bar_csv_export, mj.BAR_CSV_EXPORT_SQL),
+    "hourly_bar_rollup": (mj.hourly_bar_rollup, mj.HOURLY_BAR_ROLLUP_SQL),
     "minmax_scale": (mo.minmax_scale, mo.MINMAX_SCALE_SQL),
     "supervised_frame": (mo.supervised_frame, mo.SUPERVISED_FRAME_SQL),
     "sequence_tensors": (mo.sequence_tensors, mo.SEQUENCE_TENSORS_SQL),
