@@ -239,7 +239,7 @@ SELECT symbol, gain, close, volume, CAST(rank AS INTEGER) AS rank FROM (
 ) WHERE rank <= 25
 """
 
-_PAGE_BARS = """page_bars AS (
+KLINE_BARS_CTE = """page_bars AS (
   SELECT page_id, symbol, bar_interval, fetched_at,
     make_timestamp(CAST(TRY_CAST(json_extract_string(b, '$[0]') AS DOUBLE) AS BIGINT) * 1000) AS ts,
     TRY_CAST(json_extract_string(b, '$[1]') AS DOUBLE) AS open,
@@ -257,7 +257,7 @@ klines AS (
   QUALIFY row_number() OVER (PARTITION BY symbol, bar_interval, ts ORDER BY fetched_at DESC, page_id DESC) = 1
 )"""
 
-KLINE_BACKFILL_SQL = "WITH " + _PAGE_BARS + """
+KLINE_BACKFILL_SQL = "WITH " + KLINE_BARS_CTE + """
 SELECT * FROM klines
 """
 
@@ -276,7 +276,7 @@ FROM (SELECT DISTINCT symbol FROM kline_pages) s,
      generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2025-03-31', INTERVAL 1 DAY) d(day)
 """
 
-CRYPTO_SURGE_SCREEN_SQL = "WITH " + _PAGE_BARS + """,
+CRYPTO_SURGE_SCREEN_SQL = "WITH " + KLINE_BARS_CTE + """,
 chg AS (
   SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS back,
     CASE WHEN lag(close) OVER w IS NULL OR close IS NULL THEN NULL
@@ -382,7 +382,7 @@ def bar_csv_export(spark: SparkSession, folder: str, path: str | None = None) ->
     return read_bar_csv(spark, path)
 
 
-BAR_CSV_EXPORT_SQL = "WITH " + _PAGE_BARS + """
+BAR_CSV_EXPORT_SQL = "WITH " + KLINE_BARS_CTE + """
 SELECT symbol, ts, open, high, low, close, volume FROM klines WHERE bar_interval = '1h'
 """
 

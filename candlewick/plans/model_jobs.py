@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import features as ft
 from candlewick.operators import forecast as fc
 from candlewick.plans.common import daily_bars
-from candlewick.plans.market_jobs import _PAGE_BARS, hourly_klines
+from candlewick.plans.market_jobs import KLINE_BARS_CTE, hourly_klines
 
 
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the feed tables.
 
 
-_HOURLY = "WITH " + _PAGE_BARS + """,
+_HOURLY = "WITH " + KLINE_BARS_CTE + """,
 hourly AS (SELECT symbol, ts, open, high, low, close, volume FROM klines WHERE bar_interval = '1h')"""
 
 MINMAX_SCALE_SQL = _HOURLY + """,
