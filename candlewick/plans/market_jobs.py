@@ -110,12 +110,21 @@ def series_extent(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def kline_backfill(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Parse history pages, quarantine non-bar pages, keep the latest fetch of
-    each bar and write the bars partitioned by symbol; returns the bar table."""
+def kline_backfill(spark: SparkSession, folder: str, path: str | None = None, existing: str | None = None) -> DataFrame:
+    """Parse history pages, quarantine non-bar pages, and merge the bars into the bar table.
+
+    Per (symbol, interval, time) the copy from the latest fetch wins (ties:
+    higher page id), across the new pages and, when ``existing`` names a bar
+    table written by an earlier run, the bars stored there.  The merged table
+    is written to a new folder partitioned by symbol, keeping each bar's fetch
+    time and page id for the next merge; the job returns its bar columns.
+    """
     (pages,) = tables(spark, folder, "kline_pages")
     page_bars, bad = kl.split_pages(pages)
-    merged = kl.merge_klines(page_bars)
+    if existing is not None:
+        stored = spark.read.parquet(f"{existing}/bars").select(*kl.KLINE_KEY, *kl.KLINE_COLUMNS, *kl.PROVENANCE)
+        page_bars = page_bars.select(*kl.KLINE_KEY, *kl.KLINE_COLUMNS, *kl.PROVENANCE).unionByName(stored)
+    merged = kl.merge_klines(page_bars, keep_provenance=True)
     path = path or fresh_path(spark, "klines")
     bad.write.mode("overwrite").parquet(f"{path}/quarantine")
     merged.write.mode("overwrite").partitionBy("symbol").parquet(f"{path}/bars")

@@ -45,11 +45,19 @@ def split_pages(kline_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bars, bad
 
 
-def merge_klines(page_bars: DataFrame) -> DataFrame:
-    """One bar per (symbol, interval, ts): the copy from the latest fetch wins (ties: higher page id)."""
-    order = F.struct("fetched_at", "page_id")
-    packed = F.max_by(F.struct(*KLINE_COLUMNS), order).alias("_b")
-    return page_bars.groupBy(*KLINE_KEY).agg(packed).select(*KLINE_KEY, *[f"_b.{c}" for c in KLINE_COLUMNS])
+PROVENANCE = ["fetched_at", "page_id"]
+
+
+def merge_klines(page_bars: DataFrame, keep_provenance: bool = False) -> DataFrame:
+    """One bar per (symbol, interval, ts): the copy from the latest fetch wins (ties: higher page id).
+
+    With ``keep_provenance`` the winning copy's ``fetched_at`` and ``page_id``
+    stay on the row, so a stored table can be merged with later pages.
+    """
+    order = F.struct(*PROVENANCE)
+    cols = KLINE_COLUMNS + (PROVENANCE if keep_provenance else [])
+    packed = F.max_by(F.struct(*cols), order).alias("_b")
+    return page_bars.groupBy(*KLINE_KEY).agg(packed).select(*KLINE_KEY, *[f"_b.{c}" for c in cols])
 
 
 def kline_bars(kline_pages: DataFrame, bar_interval: str | None = None) -> DataFrame:
