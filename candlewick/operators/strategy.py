@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.indicators import ATR, MACD, Stochastic, with_indicators
+from candlewick.operators.indicators import ADX, ATR, MACD, Stochastic, with_indicators
 
 
 def _w(key: str, order: str):
@@ -78,8 +78,6 @@ def trend_frame(bars: DataFrame, key: str = "symbol", order: str = "ts") -> Data
 
 
 def _adx20():
-    from candlewick.operators.indicators import ADX
-
     return ADX(20)
 
 
