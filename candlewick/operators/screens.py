@@ -97,14 +97,14 @@ def build_instruments(listings: DataFrame) -> DataFrame:
 def filter_markets(symbols: DataFrame, markets: list[str] | None) -> DataFrame:
     """(symbol, market) for every market string the symbol contains; all symbols with a null market when none are given.
 
-    The market list is a parameter of a few entries, so the substring join
-    broadcasts it.
+    The markets are a parameter list, so matching is a column expression on
+    each symbol row (the list filtered by ``contains``, then exploded): no join.
     """
     if not markets:
         return symbols.select("symbol", F.lit(None).cast("string").alias("market"))
-    spark = symbols.sparkSession
-    m = spark.createDataFrame([(x,) for x in markets], "market string")
-    return symbols.join(F.broadcast(m), F.col("symbol").contains(F.col("market"))).select("symbol", "market")
+    listed = F.array(*[F.lit(m) for m in markets])
+    matched = F.filter(listed, lambda m: F.col("symbol").contains(m))
+    return symbols.select("symbol", F.explode(matched).alias("market"))
 
 
 def exclude_leveraged(symbols: DataFrame, markers: list[str] = LEVERAGED_MARKERS) -> DataFrame:
