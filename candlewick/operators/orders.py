@@ -204,8 +204,8 @@ def liquidation_orders(active: DataFrame, current: DataFrame) -> DataFrame:
 def order_rows(intents: DataFrame, next_ids: DataFrame) -> DataFrame:
     """Render intents as broker order rows.
 
-    PLACE rows get ids continuing each account's next id (in symbol, then
-    input order); ``MODIFY`` rows become a CANCEL of the old id plus a new
+    PLACE rows get ids continuing each account's next id (ordered by symbol,
+    then the order's own fields); ``MODIFY`` rows become a CANCEL of the old id plus a new
     PLACE.  MKT carries no price, LMT the limit, STP the stop as aux price,
     TRAIL the trailing amount as aux price plus its initial stop price.
     """
@@ -213,7 +213,6 @@ def order_rows(intents: DataFrame, next_ids: DataFrame) -> DataFrame:
     for c, t in [("trail_step", "double"), ("trail_stop_price", "double"), ("lmt_price", "double"), ("aux_price", "double")]:
         if c not in cols:
             intents = intents.withColumn(c, F.lit(None).cast(t))
-    intents = intents.withColumn("_pos", F.monotonically_increasing_id())
     modify = intents.where(F.col("intent") == "MODIFY")
     cancel_old = modify.withColumn("intent", F.lit("CANCEL"))
     place_new = modify.withColumn("intent", F.lit("PLACE")).withColumn("order_id", F.lit(None).cast("long"))
@@ -221,7 +220,9 @@ def order_rows(intents: DataFrame, next_ids: DataFrame) -> DataFrame:
     allrows = rest.unionByName(cancel_old).unionByName(place_new)
     places = allrows.where((F.col("intent") == "PLACE") & F.col("order_id").isNull())
     others = allrows.where(~((F.col("intent") == "PLACE") & F.col("order_id").isNull()))
-    numbered = _with_ids(places.drop("order_id"), next_ids, ["symbol", "_pos"])
+    # Ids follow the intents' own columns, so a recomputed task numbers them the same way.
+    order = ["symbol", "action", "order_type", "quantity", "lmt_price", "aux_price", "trail_step", "trail_stop_price"]
+    numbered = _with_ids(places.drop("order_id"), next_ids, order)
     out = others.unionByName(numbered)
     ot = F.col("order_type")
     return out.select(
