@@ -238,3 +238,25 @@ def filter_executions(
     if since is not None:
         cond = cond & (F.col("ts") >= F.lit(since).cast("timestamp"))
     return log.where(cond).select("trade_key", "exec_id", "ts", "account", "symbol", "side", "shares", "price")
+
+
+def portfolio_snapshot(position_events: DataFrame, last_prices: DataFrame) -> DataFrame:
+    """Latest position per (account, symbol) valued at the symbol's last price.
+
+    Cash lines are skipped, and so is a contract whose position was never
+    non-zero.  ``last_prices`` has ``symbol, ts, close``; a symbol without a
+    price keeps null value and PnL.  market_value = position * price;
+    unrealized_pnl = (price - avg_cost) * position.
+    """
+    rows = position_events.where(F.col("sec_type") != "CASH")
+    latest = rows.groupBy("account", "symbol").agg(
+        F.max_by(F.struct("sec_type", "currency", "position", "avg_cost"), "seq").alias("r"),
+        F.bool_or(F.col("position") != 0).alias("held"),
+    ).where("held")
+    priced = latest.join(last_prices.select("symbol", F.col("ts").alias("price_ts"), F.col("close").alias("market_price")),
+                         "symbol", "left")
+    return priced.select(
+        "account", "symbol", "r.sec_type", "r.currency", "r.position", "r.avg_cost", "price_ts", "market_price",
+        (F.col("r.position") * F.col("market_price")).alias("market_value"),
+        ((F.col("market_price") - F.col("r.avg_cost")) * F.col("r.position")).alias("unrealized_pnl"),
+    )

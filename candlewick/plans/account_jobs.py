@@ -136,6 +136,13 @@ def protect_positions(spark: SparkSession, folder: str) -> DataFrame:
     return od.protect_positions(longs, active, last_bar_with_atr(spark, folder))
 
 
+def portfolio_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's held contracts with their latest position valued at the last five-minute close."""
+    (pe,) = tables(spark, folder, "position_events")
+    last = od.last_bars(five_minute_bars(spark, folder).select("symbol", "ts", "close"))
+    return acct.portfolio_snapshot(pe, last)
+
+
 def order_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Broker order rows for this cycle's entry intents and position updates."""
     (oe,) = tables(spark, folder, "order_events")
@@ -420,3 +427,19 @@ FROM (
   FROM (SELECT *, {_R1.format(x="(close + low) / 2")} AS p FROM kept)
 )""",
 )
+
+PORTFOLIO_SNAPSHOT_SQL = "WITH " + _sp.bars_cte() + """,
+last_close AS (
+  SELECT symbol, ts AS price_ts, close AS market_price FROM bars
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 1
+),
+latest AS (
+  SELECT account, symbol, arg_max(sec_type, seq) AS sec_type, arg_max(currency, seq) AS currency,
+         arg_max(position, seq) AS position, arg_max(avg_cost, seq) AS avg_cost
+  FROM position_events WHERE sec_type <> 'CASH'
+  GROUP BY account, symbol HAVING bool_or(position <> 0)
+)
+SELECT l.account, l.symbol, l.sec_type, l.currency, l.position, l.avg_cost, c.price_ts, c.market_price,
+       l.position * c.market_price AS market_value, (c.market_price - l.avg_cost) * l.position AS unrealized_pnl
+FROM latest l LEFT JOIN last_close c ON c.symbol = l.symbol
+"""

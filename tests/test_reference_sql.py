@@ -31,6 +31,7 @@ CASES = {
     "size_positions": (aj.size_positions, aj.SIZE_POSITIONS_SQL),
     "refresh_stops": (aj.refresh_stops, aj.REFRESH_STOPS_SQL),
     "protect_positions": (aj.protect_positions, aj.PROTECT_POSITIONS_SQL),
+    "portfolio_snapshot": (aj.portfolio_snapshot, aj.PORTFOLIO_SNAPSHOT_SQL),
     "bar_changes": (ij.bar_changes, ij.BAR_CHANGES_SQL),
     "rolling_stats": (ij.rolling_stats, ij.ROLLING_STATS_SQL),
     "ewm_mean": (ij.ewm_mean, ij.EWM_MEAN_SQL),
