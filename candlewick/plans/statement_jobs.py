@@ -25,3 +25,8 @@ def statement_load(spark: SparkSession, folder: str, path: str | None = None) ->
 def statement_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """The income statement of each symbol: line items by its three latest fiscal year ends."""
     return stm.statement_table(statement_load(spark, folder), "INC", years=3)
+
+
+def consolidate_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Income, balance and cash-flow line items of every symbol in one labelled table by fiscal year end."""
+    return stm.statement_table(statement_load(spark, folder), None, years=3)

@@ -108,3 +108,18 @@ def test_seasonal_forecast_recovers_a_known_series(spark):
     truth = 50 + 0.01 * tf + 2 * np.sin(2 * np.pi * tf / 7) + 3 * np.cos(2 * np.pi * tf / 365.25)
     assert np.allclose(future.pred.to_numpy(), truth, atol=1e-6)
     assert (future.upper >= future.pred).all() and (future.lower <= future.pred).all()
+
+
+def test_consolidated_statements_hold_every_line_item(spark, small):
+    items = statement_jobs.statement_load(spark, small).toPandas()
+    table = statement_jobs.consolidate_statements(spark, small).toPandas()
+    assert len(table) == len(items.drop_duplicates(["symbol", "statement", "code", "label"]))
+    assert set(table.statement) == {"INC", "BAL", "CAS"}
+    for r in table.sample(25, random_state=2).itertuples():
+        dates = sorted(items[items.symbol == r.symbol].end_date.unique(), reverse=True)
+        mine = items[(items.symbol == r.symbol) & (items.statement == r.statement) & (items.code == r.code)]
+        latest = mine[mine.end_date == dates[0]].value
+        if len(latest) and not math.isnan(latest.iloc[0]):
+            assert r.fy0 == pytest.approx(latest.iloc[0])
+        else:
+            assert r.fy0 is None or math.isnan(r.fy0)
