@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def resample(ticks: DataFrame, size: str = "5 minutes", with_wap: bool = False) -> DataFrame:
+def resample(ticks: DataFrame, size: str = "5 minutes", with_wap: bool = False, block_seconds: int | None = None) -> DataFrame:
     """OHLCV bars per (symbol, bucket): left-closed buckets aligned to the epoch,
     labelled by their start; empty buckets give no row.
 
     Open and close are the prices of the first and last tick by (ts, seq).
-    All aggregates combine map-side, so a busy symbol is reduced before the
-    shuffle.
+    When the ticks carry ``_block`` (blocks of ``block_seconds`` seconds, the
+    bar size, from ``clean_ticks``), the bars group by that block and reuse
+    the clustering the ticks already have: one shuffle from raw ticks to bars.
+    Otherwise all aggregates combine map-side before the shuffle.
     """
-    bucket = F.window("ts", size).start.alias("ts")
+    if block_seconds is not None and "_block" in ticks.columns:
+        keys = ["symbol", "_block"]
+        label = F.timestamp_seconds(F.col("_block") * block_seconds).alias("ts")
+    else:
+        keys = ["symbol", F.window("ts", size).start.alias("ts")]
+        label = None
     order = F.struct("ts", "seq")
     aggs = [
         F.min_by("price", order).alias("open"),
@@ -28,7 +35,11 @@ def resample(ticks: DataFrame, size: str = "5 minutes", with_wap: bool = False)
         aggs.append(F.count(F.lit(1)).alias("count"))
     else:
         aggs.append(F.count(F.lit(1)).alias("trade_count"))
-    return ticks.groupBy("symbol", bucket).agg(*aggs)
+    out = ticks.groupBy(*keys).agg(*aggs)
+    if label is not None:
+        names = ["open", "high", "low", "close", "volume"] + (["wap", "count"] if with_wap else ["trade_count"])
+        out = out.select("symbol", label, *names)
+    return out
 
 
 def price_histogram(ticks: DataFrame, step: float = 0.05) -> DataFrame:

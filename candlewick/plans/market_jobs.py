@@ -33,11 +33,15 @@ def tick_store_load(spark: SparkSession, folder: str, path: str | None = None) -
 
 
 def tick_bars_5min(spark: SparkSession, folder: str) -> DataFrame:
-    return tb.resample(ticks(spark, folder), "5 minutes")
+    """Five-minute OHLCV bars of the clean trade prints, one shuffle from raw ticks."""
+    (raw,) = tables(spark, folder, "tick_records")
+    return tb.resample(tk.clean_ticks(raw, cluster_seconds=300), "5 minutes", block_seconds=300)
 
 
 def vwap_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return tb.resample(ticks(spark, folder), "1 minute", with_wap=True)
+    """One-minute bars with VWAP and trade count, one shuffle from raw ticks."""
+    (raw,) = tables(spark, folder, "tick_records")
+    return tb.resample(tk.clean_ticks(raw, cluster_seconds=60), "1 minute", with_wap=True, block_seconds=60)
 
 
 def hourly_bar_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,22 +10,28 @@ ALL_LAST = 2
 TICK_COLUMNS = ["symbol", "ts", "seq", "price", "size", "exchange", "conditions", "past_limit", "unreported"]
 
 
-def _tagged(tick_records: DataFrame) -> DataFrame:
+def _tagged(tick_records: DataFrame, cluster_seconds: int = 1) -> DataFrame:
     """AllLast prints, copies collapsed, with the reason a print is rejected (null if valid).
 
-    Rows are clustered by (symbol, second), which serves both the
-    de-duplication and the offset window; a busy symbol spreads over its
-    seconds.
+    Rows are clustered by (symbol, block of ``cluster_seconds`` seconds),
+    which serves the de-duplication, the per-second offset window and any
+    aggregate keyed by that block, all with one shuffle; a busy symbol
+    spreads over its blocks.  ``_block`` carries the block number.
     """
     trades = tick_records.where(F.col("tick_type") == ALL_LAST)
-    clustered = trades.repartition("symbol", "epoch_s").dropDuplicates(["symbol", "epoch_s", "seq"])
+    block = F.col("epoch_s") if cluster_seconds == 1 else F.floor(F.col("epoch_s") / cluster_seconds)
+    clustered = (
+        trades.withColumn("_block", block.cast("long"))
+        .repartition("symbol", "_block")
+        .dropDuplicates(["symbol", "_block", "epoch_s", "seq"])
+    )
     bad_price = F.col("price").isNull() | (F.col("price") <= 0)
     bad_size = F.col("size").isNull() | (F.col("size") < 0)
     return clustered.withColumn("reject_reason", F.when(bad_price, "price").when(bad_size, "size"))
 
 
-def _clean(good: DataFrame, max_offset_ms: int) -> DataFrame:
-    w = Window.partitionBy("symbol", "epoch_s").orderBy("seq")
+def _clean(good: DataFrame, max_offset_ms: int, keep_block: bool = False) -> DataFrame:
+    w = Window.partitionBy("symbol", "_block", "epoch_s").orderBy("seq")
     offset = F.least(F.row_number().over(w) - 1, F.lit(max_offset_ms))
     good = good.withColumn("ts", F.timestamp_millis(F.col("epoch_s") * 1000 + offset))
     mask = F.coalesce(F.col("mask"), F.lit(0))
@@ -33,6 +39,7 @@ def _clean(good: DataFrame, max_offset_ms: int) -> DataFrame:
         "symbol", "ts", "seq", "price", "size", "exchange", "conditions",
         (mask.bitwiseAND(F.lit(1)) != 0).alias("past_limit"),
         (mask.bitwiseAND(F.lit(2)) != 0).alias("unreported"),
+        *(["_block"] if keep_block else []),
     )
 
 
@@ -46,7 +53,7 @@ def load_tick_store(tick_records: DataFrame, path: str, quarantine: str, max_off
     """
     tagged = _tagged(tick_records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
+        tagged.where(F.col("reject_reason").isNotNull()).drop("_block").write.mode("overwrite").parquet(quarantine)
         write_tick_store(_clean(tagged.where(F.col("reject_reason").isNull()), max_offset_ms), path)
     finally:
         tagged.unpersist()
@@ -66,18 +73,20 @@ def split_ticks(tick_records: DataFrame, max_offset_ms: int = 999) -> tuple[Data
     its seconds.
     """
     tagged = _tagged(tick_records)
-    bad = tagged.where(F.col("reject_reason").isNotNull())
+    bad = tagged.where(F.col("reject_reason").isNotNull()).drop("_block")
     clean = _clean(tagged.where(F.col("reject_reason").isNull()), max_offset_ms)
     return clean, bad
 
 
-def clean_ticks(tick_records: DataFrame, since=None, until=None) -> DataFrame:
+def clean_ticks(tick_records: DataFrame, since=None, until=None, cluster_seconds: int | None = None) -> DataFrame:
     """Clean trade prints, optionally only those with ``since <= ts < until``.
 
     The bounds are first applied to whole seconds of ``epoch_s``, which the
     Parquet scan can use to skip row groups; that cut is exact because the
     millisecond offsets are numbered inside each second.  The exact bounds
-    on ``ts`` follow.
+    on ``ts`` follow.  With ``cluster_seconds`` the rows stay clustered by
+    (symbol, block of that many seconds) and keep the block number as
+    ``_block``, so an aggregate over such blocks needs no further shuffle.
     """
     raw = tick_records
     if since is not None:
@@ -86,7 +95,8 @@ def clean_ticks(tick_records: DataFrame, since=None, until=None) -> DataFrame:
     if until is not None:
         end = F.lit(until).cast("timestamp")
         raw = raw.where(F.col("epoch_s") < F.ceil(F.unix_micros(end) / 1_000_000))
-    clean = split_ticks(raw)[0]
+    tagged = _tagged(raw, cluster_seconds or 1)
+    clean = _clean(tagged.where(F.col("reject_reason").isNull()), 999, keep_block=cluster_seconds is not None)
     if since is not None:
         clean = clean.where(F.col("ts") >= F.lit(since).cast("timestamp"))
     if until is not None:
