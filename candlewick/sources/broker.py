@@ -73,13 +73,17 @@ def series_bars(
     """One bar series per symbol: ``symbol, ts, open, high, low, close, volume``.
 
     The request filter is applied to the request table, so only matching
-    requests' bars take part in the join.
+    requests' bars take part in the join.  The result is hash-partitioned by
+    symbol.
     """
     requests = bar_requests.where(
         (F.col("bar_size") == bar_size) & (F.col("what_to_show") == what_to_show)
     ).select("req_id", "symbol")
     joined = broker_bars.join(requests, "req_id").withColumn("ts", parse_bar_date("bar_date"))
     joined = joined.where(F.col("ts").isNotNull())
+    # Cluster by symbol before the per-bar de-duplication: the per-symbol
+    # scans and windows that consume the series then reuse this one shuffle.
+    # Repeated bars are few, so nothing is lost by not reducing them first.
     return latest_per_key(
-        joined, ["symbol", "ts"], "seq", ["open", "high", "low", "close", "volume"]
+        joined.repartition("symbol"), ["symbol", "ts"], "seq", ["open", "high", "low", "close", "volume"]
     )
