@@ -12,8 +12,8 @@ documents must share one of them.  The steps, each over all documents:
    is verified once on the full sets.
 
 Groups of near copies never become all their pairs: first each prefix shingle
-ties its documents to one of them, and later joins only compare documents that
-are not yet connected.
+compares its documents with one of them, another for every shingle, and the last
+join only compares documents that are not yet connected.
 """
 
 from __future__ import annotations
@@ -207,7 +207,7 @@ def _overlap_possible(a: str, b: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (rest * (100 + percent) >= (n + m) * percent)
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: int = 1) -> DataFrame:
     """Group documents that are connected by similarity of ``percent`` or more.
 
     ``docs`` has ``doc_id`` (long, unique) and ``text``.  Words lie between
@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
     links = spark.createDataFrame([], "a long, b long")
     groups = prefix.select("*", F.col("doc").alias("part"))
     for turn in range(rounds + 1):
-        mixed = groups.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct("doc", "n", "place", "part"), F.xxhash64("doc", F.lit(turn))).alias("hub")).where("low < high")
+        mixed = groups.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct("doc", "n", "place", "part"), F.xxhash64("doc", "shingle", F.lit(turn))).alias("hub")).where("low < high")
         left = groups.join(mixed.select("shingle", "hub"), "shingle").where("part <> hub.part")
         if turn < rounds:
             pairs = left.select(F.struct("doc", "n", "place").alias("x"), F.col("hub").alias("y"))

@@ -7,13 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.archive import read_archive, write_archive
+from candlewick.llm.chat import format_conversations, read_conversations
 from candlewick.llm.contamination import find_contamination
+from candlewick.llm.main_text import extract_main_text
 from candlewick.llm.near_duplicates import near_duplicates
+from candlewick.llm.neighbours import nearest_neighbours
 from candlewick.llm.packing import pack_documents
+from candlewick.llm.quality import fit_quality, score_quality
 from candlewick.llm.substrings import remove_repeats
+from candlewick.session import fresh_path
 from candlewick.sources.tables import table_path
 
 
+HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+ACCEPTED = 0.3  # the lowest quality score that counts as good
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -52,3 +62,56 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where does each piece of each document go in sequences of 2,048 tokens?"""
     return pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten vectors are nearest to every hundredth one?"""
+    vectors = read(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is the article on each page?"""
+    texts = extract_main_text(read(spark, folder, "pages"))
+    return texts.select("*", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and digest their turns and learned text."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    back = read_conversations(format_conversations(turns, tokenizer), tokenizer)
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def fitted_quality(spark: SparkSession, folder: str):
+    """Quality weights learned from the labels that are not held out."""
+    return fit_quality(read(spark, folder, "documents"), read(spark, folder, "labels").where(~HELD_OUT))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document to be of good quality?"""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fitted_quality(spark, folder))
+    accepted = (F.col("score") >= ACCEPTED).cast("int")
+    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", accepted.alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages, read the archive back and list its records."""
+    path = fresh_path(spark, "archive")
+    write_archive(read(spark, folder, "pages"), path)
+    return read_archive(spark, path).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
