@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.archive import read_archive, write_archive
@@ -20,10 +20,14 @@ from candlewick.session import fresh_path
 from candlewick.sources.tables import table_path
 
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 ACCEPTED = 0.3  # the lowest quality score that counts as good
 
 
+def held_out() -> Column:
+    """A fifth of the documents, by their ids, whose labels are never learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -93,7 +97,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def fitted_quality(spark: SparkSession, folder: str):
     """Quality weights learned from the labels that are not held out."""
-    return fit_quality(read(spark, folder, "documents"), read(spark, folder, "labels").where(~HELD_OUT))
+    return fit_quality(read(spark, folder, "documents"), read(spark, folder, "labels").where(~held_out()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +105,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     scored = score_quality(docs, fitted_quality(spark, folder))
     accepted = (F.col("score") >= ACCEPTED).cast("int")
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", accepted.alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", accepted.alias("predicted"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
