@@ -35,7 +35,7 @@ class _WordIds(dict):
     def encode(self, text: bytes) -> bytes:
         """The tokenizer drops white space and never joins text across it, so parts are encoded alone."""
         parts = text.replace(b"\n", b" ").split(b" ")
-        new = list(set(parts).difference(self))
+        new = [part for part in set(parts) if part not in self]
         if new:
             if len(self) > CACHED_WORDS:
                 self.clear()
