@@ -64,10 +64,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         ),
     )
     records.select("page_id", "address", header.cast("binary").alias("warc_header"), F.col("http_header").cast("binary").alias("http_header")).write.parquet(f"{path}/records")
-    # The payload of the response alone is stored; equal ones are left where they are.
-    first = owners.select(F.col("address").alias("stored"), "owner")
-    same = (known["address"] == first["stored"]) & known["page_id"].eqNullSafe(first["owner"])
-    known.join(first, same).select("address", "payload").dropDuplicates(["address"]).write.option("compression", "zstd").parquet(f"{path}/payloads")
+    known.select("address", "payload").dropDuplicates(["address"]).write.option("compression", "zstd").parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
