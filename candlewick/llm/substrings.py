@@ -67,13 +67,35 @@ def _marked(batch: pa.RecordBatch, name: str, texts: np.ndarray, values: np.ndar
     return np.isin(values ^ mix(texts.astype(np.uint64)), listed ^ own)
 
 
+def _copies(texts: DataFrame, window: int) -> DataFrame:
+    """``doc_id`` of the documents whose words are all those of an earlier one, in order."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(spaced_words(fold=False))
+        for batch in batches:
+            words = hasher.words(batch.column("text"))
+            counts = words.counts
+            owner = np.repeat(np.arange(len(counts)), counts)
+            place = np.arange(len(owner)) - words.first[:-1][owner]
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hashes ^ mix(place.astype(np.uint64))))])
+            whole = (sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64)
+            names = ["doc_id", "n_words", "digest"]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts.astype(np.int64)), pa.array(whole)], names)
+
+    long = texts.mapInArrow(digest, "doc_id long, n_words long, digest long").where(F.col("n_words") >= window)
+    first = long.groupBy("digest", "n_words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return long.join(first.where("first < last"), ["digest", "n_words"]).where("doc_id > first").select("doc_id")
+
+
 def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     """The windows of each document that also start in a document with a smaller id.
 
     Returns ``doc_id`` and ``repeats``, an array of window hashes, for the
-    documents that have any.
+    documents that have any.  For a copy of an earlier document every window
+    repeats, and ``repeats`` is null.
     """
     texts = docs.select("doc_id", utf8(F.col("text")).alias("text")).where("doc_id is not null")
+    copies = _copies(texts, window)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
@@ -94,6 +116,7 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         often = seen.groupBy(line).agg(F.count("*").alias("documents")).where("documents > 1")
         estimated = estimated.join(often, line, "left_semi")
     suspects = estimated.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    suspects = suspects.join(copies, "doc_id", "left_anti")
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
@@ -114,7 +137,8 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         .where("first_doc < last_doc")
     )
     later = runs.join(shared, "run").where("doc_id > first_doc")
-    return later.groupBy("doc_id").agg(F.collect_list("run").alias("repeats"))
+    found = later.groupBy("doc_id").agg(F.collect_list("run").alias("repeats"))
+    return found.unionByName(copies.distinct(), allowMissingColumns=True)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, keep_spacing: bool = False) -> DataFrame:
@@ -135,7 +159,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, keep_spacing: bool = False
     )
     schema = schema.add("n_words", "long").add("n_removed", "long")
     marks = repeated_windows(docs, window).select(F.col("doc_id").alias("__doc"), F.col("repeats").alias("__repeats"))
-    joined = docs.join(marks, docs["doc_id"] == marks["__doc"], "left").drop("__doc")
+    joined = docs.join(marks, docs["doc_id"] == marks["__doc"], "left")
+    joined = joined.withColumn("__copy", F.col("__doc").isNotNull() & F.col("__repeats").isNull()).drop("__doc")
     joined = joined.withColumn("text", utf8(F.col("text")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +176,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, keep_spacing: bool = False
                 hit = starts[_marked(batch, "__repeats", owner, run_hashes(words.hashes, window)[starts])]
                 np.add.at(gone, hit, 1)
                 np.add.at(gone, hit + window, -1)
-            gone = np.cumsum(gone[:-1]) > 0
+            copy = batch.column("__copy").to_numpy(zero_copy_only=False)
+            gone = (np.cumsum(gone[:-1]) > 0) | np.repeat(copy, counts)
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
             texts = column.to_pylist()
             for i, text in enumerate(texts):
