@@ -32,18 +32,16 @@ class _WordIds(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
+    def __missing__(self, part: bytes) -> bytes:
+        ids = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
+        self[part] = found = np.array(ids, "<u4").tobytes()
+        return found
+
     def encode(self, text: bytes) -> bytes:
         """The tokenizer drops white space and never joins text across it, so parts are encoded alone."""
-        parts = text.replace(b"\n", b" ").split(b" ")
-        new = [part for part in set(parts) if part not in self]
-        if new:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-                new = list(set(parts))
-            found = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
-            for part, encoding in zip(new, found):
-                self[part] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, parts))
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace(b"\n", b" ").split(b" ")))
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
