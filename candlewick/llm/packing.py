@@ -25,23 +25,22 @@ from candlewick.session import fresh_path
 CACHED_WORDS = 400_000
 
 
-class _WordIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of space-free text parts."""
+class _WordIds:
+    """Token ids, as little-endian 32-bit bytes, of the parts of texts between spaces."""
 
     def __init__(self, tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
-
-    def __missing__(self, part: bytes) -> bytes:
-        ids = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[part] = found = np.array(ids, "<u4").tobytes()
-        return found
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The tokenizer drops white space and never joins text across it, so parts are encoded alone."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.replace(b"\n", b" ").split(b" ")))
+        parts = text.replace(b"\n", b" ").split(b" ")
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        for part in set(parts).difference(self.known):
+            ids = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
+            self.known[part] = np.array(ids, "<u4").tobytes()
+        return b"".join(map(self.known.__getitem__, parts))
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
