@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from candlewick.llm.words import utf8
 from candlewick.session import fresh_path
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+BETWEEN = "<|endoftext|>"  # a special token of the tokenizer
 
 
 class _WordIds:
@@ -37,16 +38,29 @@ class _WordIds:
         parts = text.replace(b"\n", b" ").split(b" ")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        for part in set(parts).difference(self.known):
-            ids = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
-            self.known[part] = np.array(ids, "<u4").tobytes()
+        self._learn(list(set(parts).difference(self.known)))
         return b"".join(map(self.known.__getitem__, parts))
 
 
+    def _learn(self, parts: list[bytes]) -> None:
+        """Encode new parts in one call, with a special token between them."""
+        plain = [part for part in parts if b"<|" not in part]
+        text = BETWEEN.join(part.decode("utf-8", "replace") for part in plain)
+        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        edges = [-1, *np.flatnonzero(ids == self.tokenizer.token_to_id(BETWEEN)).tolist(), len(ids)]
+        for part, low, high in zip(plain, edges[:-1], edges[1:]):
+            self.known[part] = ids[low + 1 : high].tobytes()
+        for part in parts:
+            if part not in self.known:
+                ids = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
+                self.known[part] = np.array(ids, "<u4").tobytes()
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode each text, append ``end_id`` and cut what is longer than ``capacity``.
 
-    ``tokenizer_json`` is the definition of a tokenizer that drops white space.
+    ``tokenizer_json`` is the definition of a tokenizer that drops white space and
+    has the special token ``<|endoftext|>``.
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it),
     ``length`` and ``ids_crc32`` of the ids as little-endian 32-bit numbers.  A
     null or empty text is one piece that holds only ``end_id``.
