@@ -1,8 +1,7 @@
 """Market-depth books: replay positional depth operations, then cumulate each side.
 
 Depth updates address a side's levels by *position*: insert at p shifts the
-deeper levels down (the deepest falls off past ``max_depth``), update at p
-replaces that level, delete at p shifts the deeper levels up.  An operation
+deeper levels down, update at p replaces that level, delete at p shifts the deeper levels up.  An operation
 at a position the side does not have changes nothing.  The replay is
 sequential per (symbol, side), so rows are hash-partitioned by that key,
 sorted by arrival, and walked once; memory per key is one book.
@@ -21,20 +20,25 @@ ASK, BID = 0, 1
 BOOK_SCHEMA = "symbol string, side int, level int, price double, size bigint"
 
 
-def apply_operation(book: list, operation: int, position: int, price, size, max_depth: int) -> None:
+def apply_operation(book: list, operation: int, position: int, price, size) -> None:
     """Apply one depth operation to a side's book (a list of [price, size]) in place."""
     if position is None or position < 0:
         return
-    if operation == INSERT and position <= len(book) and position < max_depth:
+    if operation == INSERT and position <= len(book):
         book.insert(position, [price, size])
-        del book[max_depth:]
     elif operation == UPDATE and position < len(book):
         book[position] = [price, size]
     elif operation == DELETE and position < len(book):
         del book[position]
 
 
-def replay_book(updates: DataFrame, max_depth: int = 10) -> DataFrame:
+def latest_subscription(updates: DataFrame) -> DataFrame:
+    """Each symbol's operations since its book last started empty, every callback once."""
+    newest = updates.groupBy("symbol").agg(F.max("req_id").alias("req_id"))
+    return updates.join(newest, ["symbol", "req_id"]).dropDuplicates(["symbol", "side", "seq"])
+
+
+def replay_book(updates: DataFrame) -> DataFrame:
     """The current book per (symbol, side) after all ``updates``.
 
     ``updates`` has ``symbol, side, seq, position, operation, price, size``;
@@ -61,7 +65,7 @@ def replay_book(updates: DataFrame, max_depth: int = 10) -> DataFrame:
                     cur, book = key, []
                 apply_operation(
                     book, int(op), None if pd.isna(position) else int(position),
-                    None if pd.isna(price) else float(price), None if pd.isna(size) else int(size), max_depth,
+                    None if pd.isna(price) else float(price), None if pd.isna(size) else int(size),
                 )
             yield pd.DataFrame(out, columns=names)
         if cur is not None:
@@ -80,9 +84,3 @@ def depth_cumulative(book: DataFrame) -> DataFrame:
         "symbol", "side", "level", "price", "size", cum_size.alias("cum_size"),
         F.try_divide(cum_value, cum_size).alias("avg_price"),
     )
-
-
-def side_name(side) -> F.Column:
-    return F.when(F.col(side) == ASK, "ask").when(F.col(side) == BID, "bid")
-
-

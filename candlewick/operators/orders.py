@@ -1,6 +1,6 @@
 """Order-intent tables.
 
-Where a trading bot would place or cancel orders, these operators emit rows
+Where a bot would place or cancel orders, these operators emit rows
 of intents for all accounts at once; nothing is sent anywhere.  An intent is
 ``PLACE`` or ``CANCEL``; prices are rounded to one decimal, halves to even.
 """
@@ -152,12 +152,13 @@ def protect_positions(longs: DataFrame, active: DataFrame, last: DataFrame, marg
     No active order: place a stop at r1(close - atr).  Active orders and
     close*qty > avg_cost*qty + margin: cancel each active order, then place
     that stop and a limit sell at r1(close*1.001), both for the whole position.
+    A symbol whose last bar has no atr yet is left as it is.
     """
     counts = active.groupBy("account", "symbol").agg(F.count(F.lit(1)).alias("n_active"))
     base = (
         longs.select("account", "symbol", "position", "avg_cost")
         .join(counts, ["account", "symbol"], "left")
-        .join(last.select("symbol", "close", "atr"), "symbol")
+        .join(last.where(F.col("atr").isNotNull()).select("symbol", "close", "atr"), "symbol")
     )
     unprotected = base.where(F.col("n_active").isNull())
     in_profit = base.where(

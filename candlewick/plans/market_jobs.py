@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import bars as tb
+from candlewick.operators import book as bk
+from candlewick.operators import options as oc
 from candlewick.operators import screens as sc
 from candlewick.plans.common import daily_bars, tables
 from candlewick.plans.sql_parts import bars_cte
@@ -15,7 +17,7 @@ from candlewick.session import fresh_path
 from candlewick.sources import klines as kl
 from candlewick.sources.bar_files import read_bar_csv, write_bar_csv
 from candlewick.sources import ticks as tk
-from candlewick.sources.broker import ingest_broker_bars, upsert_bars
+from candlewick.sources.broker import ingest_broker_bars, store_bars
 
 
 def ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,17 +95,24 @@ def broker_bar_ingest(spark: SparkSession, folder: str, path: str | None = None)
     """Ingest bar callbacks and upsert them into the bar table at ``path``
     (a fresh table when none is given); returns the merged table."""
     bars, requests = tables(spark, folder, "broker_bars", "bar_requests")
-    incoming = ingest_broker_bars(bars, requests)
-    existing = None
-    if path is not None:
-        try:
-            existing = spark.read.parquet(path)
-        except Exception:
-            existing = None
-    merged = upsert_bars(existing, incoming)
-    target = fresh_path(spark, "bar_table")
-    merged.write.mode("overwrite").partitionBy("bar_size").parquet(target)
-    return spark.read.parquet(target).select(*incoming.columns)
+    return store_bars(ingest_broker_bars(bars, requests), path or fresh_path(spark, "bar_table"))
+
+
+def order_book(spark: SparkSession, folder: str) -> DataFrame:
+    """The current book of every symbol: all levels of both sides after its latest subscription's operations."""
+    (updates,) = tables(spark, folder, "depth_updates")
+    return bk.replay_book(bk.latest_subscription(updates))
+
+
+def depth_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """How much can be traded down to each level of the book, and at what average price?"""
+    return bk.depth_cumulative(order_book(spark, folder))
+
+
+def option_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Puts and calls of each underlying by expiry and strike, with their latest quotes and model greeks."""
+    contracts, ticks = tables(spark, folder, "option_contracts", "option_greeks")
+    return oc.option_chain(contracts, ticks)
 
 
 def series_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +141,7 @@ def kline_backfill(spark: SparkSession, folder: str, path: str | None = None, ex
     merged = kl.merge_klines(page_bars, keep_provenance=True)
     path = path or fresh_path(spark, "klines")
     bad.write.mode("overwrite").parquet(f"{path}/quarantine")
-    merged.write.mode("overwrite").partitionBy("symbol").parquet(f"{path}/bars")
+    merged.hint("rebalance", "symbol").write.mode("overwrite").partitionBy("symbol").parquet(f"{path}/bars")
     return spark.read.parquet(f"{path}/bars").select(*kl.KLINE_KEY, *kl.KLINE_COLUMNS)
 
 

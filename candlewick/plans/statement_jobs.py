@@ -28,5 +28,5 @@ def statement_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidate_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """Income, balance and cash-flow line items of every symbol in one labelled table by fiscal year end."""
-    return stm.statement_table(statement_load(spark, folder), None, years=3)
+    """Income, balance and cash-flow line items of every symbol in one labelled table, with every fiscal year."""
+    return stm.all_years(statement_load(spark, folder))

@@ -39,29 +39,21 @@ def ingest_broker_bars(broker_bars: DataFrame, bar_requests: DataFrame) -> DataF
     requests = bar_requests.select("req_id", "symbol", "bar_size", "what_to_show")
     joined = broker_bars.join(requests, "req_id").withColumn("ts", parse_bar_date("bar_date"))
     joined = joined.where(F.col("ts").isNotNull())
-    kept = latest_per_key(joined, BAR_KEY, "seq", ["open", "high", "low", "close", "volume", "wap", "bar_count", "seq"])
-    return kept.select(
-        *BAR_KEY,
-        "open",
-        "high",
-        "low",
-        "close",
-        F.when(F.col("volume") == -1, None).otherwise(F.col("volume")).alias("volume"),
-        F.when(F.col("wap") == -1, None).otherwise(F.col("wap")).alias("wap"),
-        F.when(F.col("bar_count") == -1, None).otherwise(F.col("bar_count")).alias("bar_count"),
-    )
+    kept = latest_per_key(joined, BAR_KEY, "seq", [*BAR_COLUMNS, "seq"])
+    known = [F.nullif(F.col(c), F.lit(-1).cast(kept.schema[c].dataType)).alias(c) for c in ("volume", "wap", "bar_count")]
+    return kept.select(*BAR_KEY, "open", "high", "low", "close", *known, "seq")
 
 
-def upsert_bars(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge new bars into a bar table: per key the later arrival wins.
+def store_bars(incoming: DataFrame, path: str) -> DataFrame:
+    """Add bars to the bar table at ``path`` and return the whole table.
 
-    ``incoming`` rows win over ``existing`` rows with the same key.
+    Runs only append, with each bar's ``seq``; reading keeps the latest arrival
+    of every key.  So runs may come in any order or be repeated, a run never
+    rewrites the history, and an unreadable table is an error.
     """
-    if existing is None:
-        return incoming
-    tagged = existing.withColumn("_gen", F.lit(0)).unionByName(incoming.withColumn("_gen", F.lit(1)))
-    cols = [c for c in incoming.columns if c not in BAR_KEY]
-    return latest_per_key(tagged, BAR_KEY, "_gen", cols).select(*incoming.columns)
+    incoming.hint("rebalance", "bar_size").write.mode("append").partitionBy("bar_size").parquet(path)
+    stored = incoming.sparkSession.read.schema(incoming.schema).parquet(path)
+    return latest_per_key(stored, BAR_KEY, "seq", BAR_COLUMNS)
 
 
 def series_bars(

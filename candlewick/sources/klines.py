@@ -39,7 +39,7 @@ def split_pages(kline_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bars = rows.select(
         "page_id", "symbol", "bar_interval", "fetched_at",
-        F.timestamp_millis(_field(0).try_cast("double").cast("long")).alias("ts"),
+        F.timestamp_millis(_field(0).try_cast("double").try_cast("long")).alias("ts"),
         *[_field(i + 1).try_cast("double").alias(c) for i, c in enumerate(KLINE_COLUMNS)],
     ).where(F.col("ts").isNotNull())
     return bars, bad

@@ -61,7 +61,7 @@ def line_items(documents: DataFrame) -> DataFrame:
         "symbol", "doc_id", F.posexplode_outer(fs.getField("AnnualPeriods").getField("FiscalPeriod")).alias("p_pos", "p")
     ).where(F.col("p").isNotNull())
     stmts = periods.select(
-        "symbol", "doc_id", "p_pos", F.to_date(F.col("p._EndDate")).alias("end_date"),
+        "symbol", "doc_id", "p_pos", F.col("p._EndDate").try_cast("date").alias("end_date"),
         F.posexplode(F.col("p.Statement")).alias("s_pos", "s"),
     ).where(F.col("s._Type").isin(STATEMENT_TYPES))
     items = stmts.select(
@@ -83,20 +83,21 @@ def line_items(documents: DataFrame) -> DataFrame:
     )
 
 
-def statement_table(line_items_df: DataFrame, statement: str | None = "INC", years: int = 3) -> DataFrame:
-    """Line items by fiscal year end: ``fy0`` the latest end date, ``fy1`` the one before...
+def all_years(line_items_df: DataFrame) -> DataFrame:
+    """One row per line item of every statement, with ``years``: (end_date, value) of each fiscal year, latest first."""
+    years = F.sort_array(F.collect_list(F.struct("end_date", "value")), asc=False)
+    return line_items_df.groupBy("symbol", "statement", "code", "label").agg(years.alias("years"))
 
-    With a ``statement`` type, one statement per symbol (end dates ranked
-    within it); with ``None``, all statements in one table with a
-    ``statement`` column, labels repeated across statements kept, and end
-    dates ranked over the symbol's whole document.  A symbol has a handful of
-    end dates, so the ranking aggregate is small.
+
+def statement_table(line_items_df: DataFrame, statement: str = "INC", years: int = 3) -> DataFrame:
+    """One statement per symbol, its line items by fiscal year end: ``fy0`` the latest, ``fy1`` the one before...
+
+    A symbol has a handful of end dates, so the ranking aggregate is small.
     """
-    rows = line_items_df if statement is None else line_items_df.where(F.col("statement") == statement)
+    rows = line_items_df.where(F.col("statement") == statement)
     dates = rows.select("symbol", "end_date").distinct()
     ranked = dates.withColumn("_fy", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("end_date").desc())) - 1)
     ranked = ranked.where(F.col("_fy") < years)
     joined = rows.join(ranked, ["symbol", "end_date"], "left")
     aggs = [F.max(F.when(F.col("_fy") == i, F.col("value"))).alias(f"fy{i}") for i in range(years)]
-    keys = ["symbol", "code", "label"] if statement is not None else ["symbol", "statement", "code", "label"]
-    return joined.groupBy(*keys).agg(*aggs).select(*keys, *[f"fy{i}" for i in range(years)])
+    return joined.groupBy("symbol", "code", "label").agg(*aggs)

@@ -53,6 +53,18 @@ SCHEMAS: dict[str, str] = {
         "side string, shares double, price double, cum_qty double, avg_price double, "
         "commission double, commission_currency string, realized_pnl double"
     ),
+    "depth_updates": (
+        "symbol string, seq bigint, req_id bigint, ts timestamp, side int, position int, "
+        "market_maker string, operation int, price double, size bigint"
+    ),
+    "option_contracts": (
+        "con_id bigint, symbol string, expiry string, strike double, option_right string, "
+        "multiplier string, exchange string, currency string"
+    ),
+    "option_greeks": (
+        "seq bigint, con_id bigint, ts timestamp, tick_type int, price double, implied_vol double, delta double, "
+        "opt_price double, pv_dividend double, gamma double, vega double, theta double, und_price double"
+    ),
     "statement_docs": (
         "doc_id bigint, symbol string, report_type string, fetched_at timestamp, xml string"
     ),

@@ -107,7 +107,8 @@ def clean_ticks(tick_records: DataFrame, since=None, until=None, cluster_seconds
 def write_tick_store(clean: DataFrame, path: str) -> None:
     """Write ticks partitioned by trade date.  Overwriting with the same
     input gives the same table, since offsets follow ``seq``."""
-    clean.withColumn("trade_date", F.to_date("ts")).write.mode("overwrite").partitionBy("trade_date").parquet(path)
+    dated = clean.withColumn("trade_date", F.to_date("ts")).hint("rebalance", "trade_date")
+    dated.write.mode("overwrite").partitionBy("trade_date").parquet(path)
 
 
 def read_tick_store(spark, path: str, since=None, until=None, symbols=None) -> DataFrame:

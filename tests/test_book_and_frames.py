@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import random
 
 import numpy as np
 import pandas as pd
@@ -12,27 +11,24 @@ from candlewick.operators import book as bk
 from candlewick.operators.restarted import RestartedSignals, restarted_signals
 
 
-def test_book_replay_matches_list_operations(spark):
-    rng = random.Random(3)
-    ops = []
-    for sym in ("A", "B"):
-        for side in (bk.ASK, bk.BID):
-            for seq in range(400):
-                ops.append((sym, side, seq, rng.randint(-1, 12), rng.choice([0, 0, 1, 2]),
-                            round(rng.uniform(90, 110), 2), rng.randint(1, 900)))
-    df = spark.createDataFrame(ops, "symbol string, side int, seq long, position int, operation int, price double, size long")
-    got = bk.replay_book(df, max_depth=10).toPandas()
-    want = []
-    for sym in ("A", "B"):
-        for side in (bk.ASK, bk.BID):
-            book: list = []
-            for o in sorted([o for o in ops if o[0] == sym and o[1] == side], key=lambda o: o[2]):
-                bk.apply_operation(book, o[4], o[3], o[5], o[6], 10)
-            want += [(sym, side, i, p, s) for i, (p, s) in enumerate(book)]
-    assert sorted(map(tuple, got.itertuples(index=False, name=None))) == sorted(want)
-    cum = bk.depth_cumulative(spark.createDataFrame(got)).where("symbol = 'A' AND side = 1").orderBy("level").toPandas()
-    assert np.allclose(cum.cum_size, np.cumsum(cum["size"]))
-    assert np.allclose(cum.avg_price, np.cumsum(cum.price * cum["size"]) / np.cumsum(cum["size"]))
+def test_book_replay_of_a_worked_example(spark):
+    # seq, position, operation, price, size; the expected book was worked out by hand.
+    bids = [
+        (1, 0, bk.INSERT, 10.0, 5), (2, 1, bk.INSERT, 9.8, 7), (3, 1, bk.INSERT, 9.9, 1), (4, 7, bk.INSERT, 1.0, 1),
+        (5, 2, bk.UPDATE, 9.7, 9), (6, 0, bk.DELETE, 0.0, 0), (7, 5, bk.DELETE, 0.0, 0), (8, -1, bk.UPDATE, 3.0, 3),
+    ]
+    old = [("A", 1, bk.BID, 0, 0, bk.INSERT, 50.0, 50)]
+    rows = old + [("A", 2, bk.BID, *b) for b in bids] + [("A", 2, bk.BID, *bids[0])]
+    rows += [("B", 2, bk.ASK, i, i, bk.INSERT, 20.0 + i, 1) for i in range(300)]
+    df = spark.createDataFrame(
+        rows, "symbol string, req_id long, side int, seq long, position int, operation int, price double, size long"
+    )
+    book = bk.replay_book(bk.latest_subscription(df))
+    got = sorted(tuple(r) for r in book.collect())
+    assert [r for r in got if r[0] == "A"] == [("A", bk.BID, 0, 9.9, 1), ("A", bk.BID, 1, 9.7, 9)]
+    assert [r for r in got if r[0] == "B"] == [("B", bk.ASK, i, 20.0 + i, 1) for i in range(300)]
+    top = bk.depth_cumulative(book).where("symbol = 'A'").orderBy("level").collect()
+    assert [(r.cum_size, round(r.avg_price, 6)) for r in top] == [(1, 9.9), (10, 9.72)]
 
 
 def _frame_values(frame: pd.DataFrame):

@@ -110,16 +110,22 @@ def test_seasonal_forecast_recovers_a_known_series(spark):
     assert (future.upper >= future.pred).all() and (future.lower <= future.pred).all()
 
 
-def test_consolidated_statements_hold_every_line_item(spark, small):
-    items = statement_jobs.statement_load(spark, small).toPandas()
-    table = statement_jobs.consolidate_statements(spark, small).toPandas()
-    assert len(table) == len(items.drop_duplicates(["symbol", "statement", "code", "label"]))
-    assert set(table.statement) == {"INC", "BAL", "CAS"}
-    for r in table.sample(25, random_state=2).itertuples():
-        dates = sorted(items[items.symbol == r.symbol].end_date.unique(), reverse=True)
-        mine = items[(items.symbol == r.symbol) & (items.statement == r.statement) & (items.code == r.code)]
-        latest = mine[mine.end_date == dates[0]].value
-        if len(latest) and not math.isnan(latest.iloc[0]):
-            assert r.fy0 == pytest.approx(latest.iloc[0])
-        else:
-            assert r.fy0 is None or math.isnan(r.fy0)
+def test_consolidated_statements_hold_every_line_item_and_year(spark, small):
+    items = statement_jobs.statement_load(spark, small).collect()
+    table = statement_jobs.consolidate_statements(spark, small).collect()
+    found = [(r.symbol, r.statement, r.code, r.label, y.end_date, y.value) for r in table for y in r.years]
+    assert len({f[4] for f in found if f[0] == found[0][0]}) >= 3
+    want = [(r.symbol, r.statement, r.code, r.label, r.end_date, r.value) for r in items]
+    assert sorted(map(str, found)) == sorted(map(str, want))
+
+
+def test_bad_dates_and_times_do_not_stop_a_job(spark):
+    from candlewick.sources import klines
+
+    pages = spark.createDataFrame(
+        [(1, "A", "1h", None, '[["1e30","1","1","1","1","1"],["0","1","1","1","1","1"]]')],
+        "page_id long, symbol string, bar_interval string, fetched_at timestamp, payload string",
+    )
+    bars, _ = klines.split_pages(pages)
+    assert bars.count() == 1
+
