@@ -190,21 +190,28 @@ def _signature(shingles: str) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose similarity, on their full sets, reaches the threshold."""
-    side = lambda x: sets.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}"), F.col("signature").alias(f"sig_{x}"))
+    side = lambda x: sets.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    differing = reduce(lambda x, y: x + y, [F.bit_count(F.col("sig_a")[k].bitwiseXOR(F.col("sig_b")[k])) for k in range(SIGNATURE_WORDS)])
-    own = F.col("n_a") - F.size("set_a") + F.col("n_b") - F.size("set_b")
     total = F.col("n_a") + F.col("n_b")
-    near = both.where((own + differing) * (100 + percent) <= total * (100 - percent))
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return near.where(common * 100 >= (total - common) * percent).select("a", "b")
+    return both.where(common * 100 >= (total - common) * percent).select("a", "b")
 
 
 def _overlap_possible(a: str, b: str, percent: int) -> Column:
-    """Length and positional filters of two prefix entries of the same shingle."""
+    """Length, positional and suffix filters of two prefix entries of the same shingle.
+
+    The suffix filter counts the shingles that the two sets surely do not share:
+    those found in no other set, and one for each differing bit of the signatures.
+    """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     rest = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (rest * (100 + percent) >= (n + m) * percent)
+    bits = [F.bit_count(F.col(f"{a}.signature")[k].bitwiseXOR(F.col(f"{b}.signature")[k])) for k in range(SIGNATURE_WORDS)]
+    apart = reduce(lambda x, y: x + y, bits, F.col(f"{a}.own") + F.col(f"{b}.own"))
+    return (
+        (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+        & (rest * (100 + percent) >= (n + m) * percent)
+        & (apart * (100 + percent) <= (n + m) * (100 - percent))
+    )
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: int = 1) -> DataFrame:
@@ -236,20 +243,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
     sets = _stored(sets.withColumn("signature", _signature("shingles")), "ranked-sets")
 
     own = F.col("n") - F.size("shingles")
-    prefix = sets.select("doc", "n", own.alias("own"), F.posexplode(F.slice("shingles", F.lit(1), F.greatest(F.lit(0), _rarest(F.col("n"), percent) - own).cast("int"))))
-    prefix = _stored(prefix.select("doc", "n", (F.col("own") + F.col("pos")).alias("place"), F.col("col").alias("shingle")), "prefixes")
+    prefix = sets.select("doc", "n", "signature", own.alias("own"), F.posexplode(F.slice("shingles", F.lit(1), F.greatest(F.lit(0), _rarest(F.col("n"), percent) - own).cast("int"))))
+    prefix = _stored(prefix.select("doc", "n", "own", "signature", (F.col("own") + F.col("pos")).alias("place"), F.col("col").alias("shingle")), "prefixes")
 
+    entry = ("doc", "n", "own", "signature", "place", "part")
     links = spark.createDataFrame([], "a long, b long")
     groups = prefix.select("*", F.col("doc").alias("part"))
     for turn in range(rounds + 1):
-        mixed = groups.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct("doc", "n", "place", "part"), F.xxhash64("doc", "shingle", F.lit(turn))).alias("hub")).where("low < high")
+        mixed = groups.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct(*entry), F.xxhash64("doc", "shingle", F.lit(turn))).alias("hub")).where("low < high")
         left = groups.join(mixed.select("shingle", "hub"), "shingle").where("part <> hub.part")
         if turn < rounds:
-            pairs = left.select(F.struct("doc", "n", "place").alias("x"), F.col("hub").alias("y"))
+            pairs = left.select(F.struct(*entry).alias("x"), F.col("hub").alias("y"))
         else:
             # Documents apart from the hub's part, against every document of another part.
-            x = left.select("shingle", F.struct("doc", "n", "place", "part").alias("x"))
-            y = groups.select("shingle", F.struct("doc", "n", "place", "part").alias("y"))
+            x = left.select("shingle", F.struct(*entry).alias("x"))
+            y = groups.select("shingle", F.struct(*entry).alias("y"))
             pairs = x.join(y, "shingle").where("x.part <> y.part")
         pairs = pairs.where(_overlap_possible("x", "y", percent))
         pairs = pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
