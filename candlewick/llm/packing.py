@@ -10,6 +10,7 @@ of each length; Spark ranks the real pieces and looks their places up.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from candlewick.llm.words import utf8
 from candlewick.session import fresh_path
 
 CACHED_WORDS = 1_000_000
+LAST_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 BETWEEN = "<|endoftext|>"  # a special token of the tokenizer
 
 
@@ -34,7 +36,14 @@ class _WordIds:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        """The tokenizer drops white space and never joins text across it, so parts are encoded alone."""
+        """The tokenizer drops white space and never joins text across it, so parts are encoded alone.
+
+        It also folds case and takes a stop or comma after a letter as a word, so
+        both are done here first and more parts are known.  Texts that may hold
+        special tokens are left as they are.
+        """
+        if b"<|" not in text:
+            text = LAST_MARK.sub(rb" \1", text.lower())
         parts = text.replace(b"\n", b" ").split(b" ")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
@@ -59,7 +68,7 @@ class _WordIds:
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode each text, append ``end_id`` and cut what is longer than ``capacity``.
 
-    ``tokenizer_json`` is the definition of a tokenizer that drops white space and
+    ``tokenizer_json`` is the definition of a tokenizer that drops white space and case and
     has the special token ``<|endoftext|>``.
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it),
     ``length`` and ``ids_crc32`` of the ids as little-endian 32-bit numbers.  A
