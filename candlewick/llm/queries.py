@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.archive import read_archive, write_archive
 from candlewick.llm.chat import format_conversations, read_conversations
 from candlewick.llm.contamination import find_contamination
+from candlewick.llm.likelihood import score_likelihood
 from candlewick.llm.main_text import extract_main_text
 from candlewick.llm.near_duplicates import near_duplicates
 from candlewick.llm.neighbours import nearest_neighbours
@@ -119,3 +120,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable are each document's words from the words around them?"""
+    return score_likelihood(read(spark, folder, "documents"))
