@@ -1,8 +1,8 @@
 """Masked pseudo-likelihood of texts under a small bidirectional window network.
 
 The network predicts the hashed class of every word from the two words on each
-side.  Every partition trains a copy on all its texts in NumPy, and the copies
-are averaged by Spark, weighted by their words.  A text's score is the sum of
+side.  Every partition trains a copy on all its texts in NumPy (steps shrink with
+the gradients seen), and the copies are averaged, weighted by their words.  A text's score is the sum of
 the log-probabilities of its words, each masked in turn.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.words import WordHasher, spaced_words, utf8
 
 CLASSES, WIDTH, SIDES = 256, 16, (-2, -1, 1, 2)
+LEAST = 1e-30  # the smallest probability of a word, so that no logarithm is infinite
 SHAPE = (len(SIDES) + 1, CLASSES, WIDTH + 1)  # context tables, then outputs with their bias
 
 
@@ -35,14 +36,31 @@ def _examples(hasher: WordHasher, column: pa.Array) -> tuple[np.ndarray, np.ndar
 
 
 def _predict(net: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hidden = sum(net[k][a] for k, a in enumerate(around))
+    """The hidden layer and the probability of every class, one row a word."""
+    hidden = net[0][around[0]]
+    for k in range(1, len(SIDES)):
+        hidden += net[k][around[k]]
     hidden[:, -1] = 1
-    logits = hidden @ net[-1].T
-    logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def score_likelihood(docs: DataFrame, rate: float = 0.5, step: int = 4096) -> DataFrame:
+    odds = hidden @ net[-1].T
+    odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return hidden, odds
+
+
+def _gradient(net: np.ndarray, target: np.ndarray, around: np.ndarray) -> np.ndarray:
+    hidden, error = _predict(net, around)
+    error[np.arange(len(target)), target] -= 1
+    error /= len(target)
+    back, slope = error @ net[-1], np.empty_like(net)
+    slope[-1] = error.T @ hidden
+    for k in range(len(SIDES)):
+        cells = around[k][:, None] * (WIDTH + 1) + np.arange(WIDTH + 1)
+        slope[k] = np.bincount(cells.ravel(), back.ravel(), slope[k].size).reshape(slope[k].shape)
+    return slope
+
+
+def score_likelihood(docs: DataFrame, rate: float = 0.1, step: int = 512) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and its mean a word (null without words).
 
     ``docs`` has ``doc_id`` (long) and ``text``; a null or empty text scores 0.
@@ -52,18 +70,13 @@ def score_likelihood(docs: DataFrame, rate: float = 0.5, step: int = 4096) -> Da
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, net, seen = WordHasher(spaced_words(fold=True)), start.copy(), 0
+        squares = np.full(SHAPE, 1e-6, np.float32)
         for batch in batches:
             target, _, around = _examples(hasher, batch.column("text"))
             for low in range(0, len(target), step):
-                t, a = target[low : low + step], around[:, low : low + step]
-                hidden, logs = _predict(net, a)
-                error = np.exp(logs)
-                error[np.arange(len(t)), t] -= 1
-                error *= rate / len(t)
-                back = error @ net[-1]
-                net[-1] -= error.T @ hidden
-                for k in range(len(SIDES)):
-                    np.subtract.at(net[k], a[k], back)
+                slope = _gradient(net, target[low : low + step], around[:, low : low + step])
+                squares += slope * slope
+                net -= rate * slope / np.sqrt(squares)
             seen += len(target)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([net.tobytes()], pa.binary())], ["seen", "net"])
@@ -81,7 +94,8 @@ def score_likelihood(docs: DataFrame, rate: float = 0.5, step: int = 4096) -> Da
             logs = np.zeros(len(target))
             for low in range(0, len(target), step):
                 t = target[low : low + step]
-                logs[low : low + step] = _predict(mean, around[:, low : low + step])[1][np.arange(len(t)), t]
+                found = _predict(mean, around[:, low : low + step])[1][np.arange(len(t)), t]
+                logs[low : low + step] = np.log(np.maximum(found, LEAST))
             sums, counts = np.bincount(owner, logs, len(batch)), np.bincount(owner, minlength=len(batch))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts.astype(np.int64)), pa.array(sums.astype(float))], ["doc_id", "n_words", "log_likelihood"])
 
