@@ -1,9 +1,10 @@
 """Masked pseudo-likelihood of texts under a small bidirectional window network.
 
 The network predicts the hashed class of every word from the two words on each
-side.  Every partition trains a copy on all its texts in NumPy (steps shrink with
-the gradients seen), and the copies are averaged, weighted by their words.  A text's score is the sum of
-the log-probabilities of its words, each masked in turn.
+side.  Every partition trains a copy on all its texts in NumPy, with steps that
+shrink with the gradients seen, and Spark averages the copies, weighted by their
+words.  A text's score is the sum of the log-probabilities of its words, each
+masked in turn.
 """
 
 from __future__ import annotations
@@ -79,13 +80,15 @@ def score_likelihood(docs: DataFrame, rate: float = 0.1, step: int = 512) -> Dat
                 net -= rate * slope / np.sqrt(squares)
             seen += len(target)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([net.tobytes()], pa.binary())], ["seen", "net"])
-
-    total, net = 0, np.zeros(SHAPE)
-    for row in texts.mapInArrow(train, "seen long, net binary").toLocalIterator():
-        total += row["seen"]
-        net += row["seen"] * np.frombuffer(row["net"], np.float32).reshape(SHAPE)
-    mean = (net / total if total else start).astype(np.float32)
+            cells = pa.array([net.ravel()], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([pa.array([seen]), cells], ["seen", "net"])
+
+    # One row a cell: Spark averages the copies, and the driver gets one network however many there are.
+    cells = texts.mapInArrow(train, "seen long, net array<float>").select("seen", F.posexplode("net"))
+    mean = start.ravel()
+    for row in cells.groupBy("pos").agg((F.sum(F.col("seen") * F.col("col")) / F.sum("seen")).alias("mean")).collect():
+        mean[row["pos"]] = row["mean"]
+    mean = mean.reshape(SHAPE)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
