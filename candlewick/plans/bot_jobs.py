@@ -9,6 +9,8 @@ continue each account's next id, and bracket exits carry their parent's id.
 
 ``stream_order_intents`` re-runs the cycle whenever new bar callbacks land,
 writing each micro-batch's intents under its batch id (idempotent on replay).
+A symbol on which an account still waits for the order log to show an earlier
+intent gets no new one, so an entry is never emitted twice.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ from candlewick.sources.broker import series_bars
 from candlewick.sources.tables import stream_table, table_path
 from candlewick.streaming import runner as rn
 
-INTENT_COLUMNS = [
-    "account", "symbol", "source", "intent", "leg", "order_id", "parent_id", "action", "order_type",
-    "quantity", "lmt_price", "aux_price",
-]
+INTENT_SCHEMA = (
+    "account string, symbol string, source string, intent string, leg string, order_id long, parent_id long, "
+    "action string, order_type string, quantity double, lmt_price double, aux_price double"
+)
+INTENT_COLUMNS = [field.split()[0] for field in INTENT_SCHEMA.split(", ")]
 
 
 def _intents(df: DataFrame, source: str) -> DataFrame:
@@ -40,6 +43,18 @@ def _intents(df: DataFrame, source: str) -> DataFrame:
     return df.withColumn("source", F.lit(source)).select(*INTENT_COLUMNS, "_k")
 
 
+def awaited(earlier: DataFrame, order_events: DataFrame) -> DataFrame:
+    """Account, symbol and leg of the earlier intents that the order log does not show yet.
+
+    A new order is awaited until the log has its id, a cancellation for as long as its order is active.
+    """
+    known = order_events.where(F.col("account").isNotNull()).select("account", "order_id").distinct()
+    active = acct.active_orders(order_events).select("account", "order_id").distinct()
+    placed = earlier.where(F.col("intent") == "PLACE").join(known, ["account", "order_id"], "left_anti")
+    others = earlier.where(F.col("intent") != "PLACE").join(active, ["account", "order_id"], "left_semi")
+    return placed.select("account", "symbol", "leg").unionByName(others.select("account", "symbol", "leg"))
+
+
 def bot_cycle(
     broker_bars: DataFrame,
     bar_requests: DataFrame,
@@ -51,20 +66,35 @@ def bot_cycle(
     watch: int = 40,
     portfolio_size: int = 20,
     cap: float = 2000.0,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Order intents of one bot cycle over the given feeds."""
+    """Order intents of one bot cycle over the given feeds.
+
+    ``earlier`` holds the intents of previous cycles: new ids continue after
+    theirs, awaited entries take up slots, and their symbols are left alone.
+    """
     daily = series_bars(broker_bars, bar_requests, "1 day", "TRADES")
     five = series_bars(broker_bars, bar_requests, "5 mins", "TRADES")
     watch_list = sc.screen_gainers(daily, sc.top_market_cap(listings, universe_size), num_extract=watch)
     budgets = acct.trade_budget(account_values, position_events, portfolio_size=portfolio_size, cap=cap)
     held = acct.current_positions(position_events).select("account", "symbol")
+    used_ids = order_events.select("account", "order_id")
+    if earlier is not None:
+        used_ids = used_ids.unionByName(earlier.select("account", "order_id"))
+        waiting = awaited(earlier, order_events)
+        entries = waiting.where(F.col("leg") == "parent").groupBy("account").agg(F.count("*").cast("int").alias("_taken"))
+        budgets = budgets.join(entries, "account", "left").withColumn(
+            "slots", F.col("slots") - F.coalesce("_taken", F.lit(0))
+        ).drop("_taken")
+        waiting = waiting.select("account", "symbol").distinct()
     # One indicator scan over the symbols the cycle can act on: the watch
     # list and every held symbol; it feeds both the entries and the stops.
     scope = watch_list.select("symbol").unionByName(held.select("symbol")).distinct()
     ind = cut_lineage(trend_indicators(five.join(scope, "symbol", "left_semi")))
     frame = trend_rule(ind.join(watch_list.select("symbol"), "symbol", "left_semi"))
     cands = od.candidates(ind, frame.where("entry").select("symbol", "ts", "close", "low", "atr"))
-    brackets = od.bracket_orders(budgets, cands, held, None).withColumn(
+    taken = held if earlier is None else held.unionByName(waiting)
+    brackets = od.bracket_orders(budgets, cands, taken, None).withColumn(
         "_k", F.when(F.col("leg") == "parent", 0).when(F.col("leg") == "stop", 1).otherwise(2)
     ).withColumn("order_id", F.lit(None).cast("long")).withColumn("intent", F.lit("PLACE")).drop("parent_id")
     last = od.last_bars(ind.select("symbol", "ts", "close", "low", "atr"))
@@ -79,9 +109,11 @@ def bot_cycle(
     allrows = (
         _intents(brackets, "bracket").unionByName(_intents(protect, "protect")).unionByName(_intents(cancels, "unbacked"))
     )
+    if earlier is not None:
+        allrows = allrows.join(waiting, ["account", "symbol"], "left_anti")
     new = allrows.where((F.col("intent") == "PLACE") & F.col("order_id").isNull())
     kept = allrows.where(~((F.col("intent") == "PLACE") & F.col("order_id").isNull()))
-    next_ids = od.next_order_ids(order_events)
+    next_ids = od.next_order_ids(used_ids)
     w = Window.partitionBy("account").orderBy("source", "symbol", "_k", "order_type")
     numbered = new.withColumn("_i", F.row_number().over(w) - 1).join(next_ids, "account", "left").withColumn(
         "order_id", (F.coalesce("next_id", F.lit(1)) + F.col("_i")).cast("long")
@@ -105,8 +137,8 @@ def stream_order_intents(
     """Re-run the bot cycle as bar callbacks land.
 
     Each micro-batch's bars are added to the bar table (``bars/batch=<id>``),
-    the cycle runs over all bars so far plus the current account tables, and
-    its intents are written to ``intents/batch=<id>``.  Both writes overwrite
+    the cycle runs over all bars so far, the current account tables and the
+    intents of earlier batches, and its intents are written to ``intents/batch=<id>``.  Both writes overwrite
     their batch folder, so a replayed batch gives the same table.  Returns
     every batch's intents with its ``batch`` id.
     """
@@ -121,9 +153,10 @@ def stream_order_intents(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/bars/batch={batch_id}")
         bars_so_far = spark.read.parquet(f"{path}/bars").where(F.col("batch") <= batch_id).drop("batch")
-        intents = bot_cycle(bars_so_far, requests, listings, av, pe, oe)
+        earlier = rn.read_batches(spark, path, "intents", f"{INTENT_SCHEMA}, batch int").where(F.col("batch") < batch_id)
+        intents = bot_cycle(bars_so_far, requests, listings, av, pe, oe, earlier=earlier)
         intents.write.mode("overwrite").parquet(f"{path}/intents/batch={batch_id}")
 
     query = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return rn.read_batches(spark, path, "intents", None).select("batch", *INTENT_COLUMNS)
+    return rn.read_batches(spark, path, "intents", f"{INTENT_SCHEMA}, batch int").select("batch", *INTENT_COLUMNS)

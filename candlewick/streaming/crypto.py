@@ -1,7 +1,7 @@
 """Crypto bot as a stateful stream: closed candles in, BUY and SELL events out.
 
-Per symbol the state holds the last ``window - 1`` candles, the number of
-candles seen, and the position (flat or long with its entry price).  Each
+Per symbol the state holds the last ``window - 1`` scored candles, those that
+wait for an earlier one, the number of candles scored, and the position (flat or long with its entry price).  Each
 new candle is scored with the restarted-frame rule (``RestartedSignals``),
 then the position steps: a long position exits on the sell rule or when
 the low is more than 1% above the entry; *then* a flat position enters on
@@ -24,9 +24,11 @@ from candlewick.operators.restarted import RestartedSignals
 EVENT_SCHEMA = "symbol string, ts timestamp, event string, price double, position string"
 EVENT_COLUMNS = ["symbol", "ts", "event", "price", "position"]
 STATE_SCHEMA = (
-    "rows long, last_ts timestamp, is_long boolean, entry double, "
-    "tail_ts array<timestamp>, tail_high array<double>, tail_low array<double>, tail_close array<double>"
+    "rows long, is_long boolean, entry double, done int, "
+    "ts array<long>, event_time array<long>, high array<double>, low array<double>, close array<double>"
 )
+CANDLE_COLUMNS = ["ts", "event_time", "high", "low", "close"]
+CHUNK = 2_000  # candles scored at a time
 
 
 def step_positions(frame: pd.DataFrame, n_old: int, state: dict, spec: RestartedSignals, take_profit: float) -> list[tuple]:
@@ -95,41 +97,63 @@ def _event_scan(candles: DataFrame, spec: RestartedSignals, take_profit: float)
     return ordered.mapInPandas(run, schema)
 
 
-def stream_trade_events(candles: DataFrame, spec: RestartedSignals = RestartedSignals(), take_profit: float = 1.01) -> DataFrame:
+def stream_trade_events(
+    candles: DataFrame,
+    spec: RestartedSignals = RestartedSignals(),
+    take_profit: float = 1.01,
+    lateness: str = "1 hour",
+    interval: str = "1 minute",
+) -> DataFrame:
     """Stream form over a streaming frame of typed closed candles.
 
-    Within a micro-batch a symbol's candles are sorted by start time;
-    copies of a candle and candles not newer than the last one processed
-    are skipped, so a re-sent or late candle never moves the position twice.
+    A symbol's candles are scored in time order, whatever order they land in.
+    A candle that follows the last scored one by ``interval`` is scored at
+    once; after a gap, candles are held until the watermark (``lateness``
+    behind the newest candle) passes them, so a late one can still fill it.
+    Copies of a candle, and candles later than that, are skipped.
     """
     lookback = spec.window - 1
+    minute = pd.Timedelta(interval) // pd.Timedelta("1us")
 
     def on_group(key, pdfs, group_state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.sort_values(["ts", "event_time"]).drop_duplicates(["ts"], keep="first")
         if group_state.exists:
-            rows, last_ts, is_long, entry, t_ts, t_hi, t_lo, t_cl = group_state.get
-            pdf = pdf[pdf["ts"] > pd.Timestamp(last_ts)]
-            tail = pd.DataFrame({"symbol": key[0], "ts": list(t_ts), "high": list(t_hi), "low": list(t_lo), "close": list(t_cl)})
-            state = {"rows": rows, "is_long": is_long, "entry": entry}
+            rows, is_long, entry, done, *held = group_state.get
         else:
-            tail = pd.DataFrame(columns=["symbol", "ts", "high", "low", "close"])
-            state = {"rows": 0, "is_long": False, "entry": float("nan")}
-        if pdf.empty:
-            yield pd.DataFrame(columns=EVENT_COLUMNS)
-            return
-        new = pdf[["symbol", "ts", "high", "low", "close"]]
-        frame = pd.concat([tail, new], ignore_index=True) if len(tail) else new.reset_index(drop=True)
-        frame["ts"] = pd.to_datetime(frame["ts"])
-        events = step_positions(frame, len(tail), state, spec, take_profit)
-        keep = frame.iloc[max(len(frame) - lookback, 0):]
+            rows, is_long, entry, done, held = 0, False, float("nan"), 0, [[] for _ in CANDLE_COLUMNS]
+        state = {"rows": rows, "is_long": is_long, "entry": entry}
+        held = pd.DataFrame(dict(zip(CANDLE_COLUMNS, held))).astype({"ts": "int64", "event_time": "int64"})
+        parts = [held[done:]]
+        for pdf in pdfs:
+            new = pdf[CANDLE_COLUMNS].copy()
+            for column in ("ts", "event_time"):
+                new[column] = new[column].astype("datetime64[us]").astype("int64")
+            parts.append(new[new["ts"] > held["ts"].iloc[done - 1]] if done else new)
+        waiting = pd.concat([p for p in parts if len(p)] or parts[:1]).sort_values(["ts", "event_time"]).drop_duplicates("ts")
+        frame = pd.concat([held[:done], waiting], ignore_index=True) if done else waiting.reset_index(drop=True)
+
+        stamps = frame["ts"].to_numpy()
+        watermark = group_state.getCurrentWatermarkMs()
+        ready = max(done, int(np.searchsorted(stamps, watermark * 1000)))
+        if ready:
+            gaps = np.flatnonzero(np.diff(stamps[ready - 1 :]) != minute)
+            ready = ready + int(gaps[0]) if len(gaps) else len(stamps)
+        events = []
+        for low in range(done, ready, CHUNK):
+            first = max(low - lookback, 0)
+            part = frame[first : min(low + CHUNK, ready)].assign(symbol=key[0])
+            part["ts"] = part["ts"].astype("datetime64[us]")
+            events.extend(step_positions(part, low - first, state, spec, take_profit))
+
+        first = max(ready - lookback, 0)
+        kept = frame[first:]
         group_state.update((
-            int(state["rows"]), keep["ts"].iloc[-1].to_pydatetime(), bool(state["is_long"]), float(state["entry"]),
-            [t.to_pydatetime() for t in keep["ts"]], keep["high"].astype(float).tolist(),
-            keep["low"].astype(float).tolist(), keep["close"].astype(float).tolist(),
+            int(state["rows"]), bool(state["is_long"]), float(state["entry"]), ready - first,
+            *[kept[column].tolist() for column in CANDLE_COLUMNS],
         ))
+        if ready < len(stamps):
+            group_state.setTimeoutTimestamp(int(stamps[ready]) // 1000)
         yield pd.DataFrame(events, columns=EVENT_COLUMNS)
 
-    return candles.groupBy("symbol").applyInPandasWithState(
-        on_group, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return candles.withWatermark("ts", lateness).groupBy("symbol").applyInPandasWithState(
+        on_group, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

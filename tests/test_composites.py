@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators import orders as od
 from candlewick.plans import account_jobs, bot_jobs, model_jobs, strategy_jobs
@@ -97,3 +100,25 @@ def test_intent_stream_ends_where_the_cycle_does(spark, medium):
     last = streamed[streamed.batch == streamed.batch.max()].drop(columns=["batch"])
     cycle = bot_jobs.stock_bot_cycle(spark, medium).toPandas()
     assert_same(last, cycle)
+
+
+def test_intent_stream_over_several_batches_repeats_nothing(spark, medium, tmp_path):
+    feeds = ["bar_requests", "listings", "account_values", "position_events", "order_events"]
+    for name in feeds:
+        os.symlink(f"{medium}/{name}.parquet", tmp_path / f"{name}.parquet")
+    # The bars land in time order, cut where the same symbol fires for the first and the second time.
+    fired = strategy_jobs.signal_trend(spark, medium).where("entry").groupBy("symbol").agg(F.sort_array(F.collect_set("ts")).alias("at"))
+    first, second = [t.strftime("%Y%m%d  %H:%M:%S") for t in fired.where(F.size("at") > 1).orderBy("symbol").first()["at"][:2]]
+    bars = spark.read.parquet(f"{medium}/broker_bars.parquet")
+    daily, at = F.length("bar_date") == 8, F.col("bar_date")
+    for part in (daily | (at <= first), ~daily & (at > first) & (at <= second), ~daily & (at > second)):
+        bars.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "broker_bars.parquet"))
+        time.sleep(1.1)
+    found = bot_jobs.stream_order_intents(spark, str(tmp_path), maxFilesPerTrigger=1).toPandas()
+    placed = found[found.intent == "PLACE"]
+    entries = placed[placed.leg == "parent"]
+    assert len(entries) > 0
+    assert not placed.duplicated(["account", "order_id"]).any()
+    assert not entries.duplicated(["account", "symbol"]).any()
+    cancels = found[found.intent == "CANCEL"]
+    assert not cancels.duplicated(["account", "order_id"]).any()

@@ -66,11 +66,16 @@ def test_stream_bars_restart(spark, medium):
     _restartable(spark, sj.stream_bars, sj.STREAM_BARS_SQL, medium, "tick_records", "seq", parts=3)
 
 
-def test_crypto_events_in_parts_equal_batch(spark, medium):
-    dest, land = _land(spark, medium, "candle_messages", "recv_seq", 4)
-    for i in range(4):
-        land(i)
-    streamed = sj.crypto_trade_events(spark, dest, maxFilesPerTrigger=1).toPandas()
+def test_crypto_events_do_not_depend_on_how_candles_land(spark, medium):
     batch = trade_events(stj.closed_candles(spark, medium)).toPandas()
     assert len(batch) > 0
-    assert_same(streamed, batch)
+    for order in ("recv_seq", "recv_seq + 300 * (recv_seq % 7 div 6)"):  # in order, and a seventh of the rows late
+        messages = spark.read.parquet(f"{medium}/candle_messages.parquet").withColumn("_at", F.expr(order))
+        dest = tempfile.mkdtemp(prefix="landed-")
+        edges = [float("-inf"), *messages.approxQuantile("_at", [i / 6 for i in range(1, 6)], 0.0), float("inf")]
+        for low, high in zip(edges, edges[1:]):
+            part = messages.where((F.col("_at") > low) & (F.col("_at") <= high)).drop("_at")
+            part.coalesce(1).write.mode("append").parquet(f"{dest}/candle_messages.parquet")
+            time.sleep(1.1)
+        assert_same(sj.crypto_trade_events(spark, dest, maxFilesPerTrigger=1).toPandas(), batch)
+    assert_same(sj.crypto_trade_events(spark, medium).toPandas(), batch)
