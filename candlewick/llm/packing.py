@@ -10,7 +10,6 @@ of each length; Spark ranks the real pieces and looks their places up.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -62,8 +61,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
     ``tokenizer_json`` is the definition of a tokenizer that drops white space and
     has the special token ``<|endoftext|>``.
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it),
-    ``length`` and ``ids_crc32`` of the ids as little-endian 32-bit numbers.  A
-    null or empty text is one piece that holds only ``end_id``.
+    ``length`` and ``ids``, the piece's token ids as little-endian 32-bit
+    numbers.  A null or empty text is one piece that holds only ``end_id``.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -76,24 +75,26 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
         words = _WordIds(Tokenizer.from_str(definition.value))
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows: list[tuple[int, int, int, int, int]] = []
+            rows: list[tuple[int, int, int, int]] = []
+            parts: list[bytes] = []
             for i, text in enumerate(batch.column("text")):
                 ids = words.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((i, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            made = np.array(rows, np.int64).reshape(-1, 5)
+                    parts.append(ids[at : at + 4 * capacity])
+                    rows.append((i, piece, at // 4, len(parts[-1]) // 4))
+            made = np.array(rows, np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(made[:, 0])),
                     pa.array(made[:, 1].astype(np.int32)),
-                    *[pa.array(made[:, k]) for k in (2, 3, 4)],
+                    *[pa.array(made[:, k]) for k in (2, 3)],
+                    pa.array(parts, pa.binary()),
                 ],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                ["doc_id", "piece", "start", "length", "ids"],
             )
 
     return docs.select("doc_id", utf8(F.col("text")).alias("text")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        cut, "doc_id long, piece int, start long, length long, ids binary"
     )
 
 
@@ -205,7 +206,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     places = pieces.sparkSession.sparkContext.broadcast(table)
 
     # Ranks within a length are made in two steps, so a very common length is not sorted by one task.
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(int(max(16, counts.sum() // 500_000)))).alias("__salt")
+    # A task holds the pieces of one length and salt together, with their ids.
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(int(max(16, counts.sum() // 20_000)))).alias("__salt")
     salted = pieces.select("*", salt)
     before = Window.partitionBy("length").orderBy("__salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -231,7 +233,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenise ``docs`` once, store the pieces' lengths in the shared folder and pack them."""
+    """Tokenise ``docs`` once, store the pieces in the shared folder and pack them.
+
+    A sequence's tokens are the ``ids`` of its pieces in the order of ``offset``.
+    """
     path = fresh_path(docs.sparkSession, "pieces")
     token_pieces(docs, tokenizer_json, capacity, end_id).write.parquet(path)
     return pack_pieces(docs.sparkSession.read.parquet(path), capacity)

@@ -66,7 +66,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where does each piece of each document go in sequences of 2,048 tokens?"""
-    return pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    packed = pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -135,9 +134,9 @@ def test_packed_pieces_are_whole_documents_in_gapless_sequences(docs):
     for i, text in made_texts():
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
         for piece, at in enumerate(range(0, len(ids), 256)):
-            expected[i, piece] = (at, len(ids[at : at + 256]), zlib.crc32(ids[at : at + 256].tobytes()))
+            expected[i, piece] = (at, len(ids[at : at + 256]), ids[at : at + 256].tobytes())
     rows = pack_documents(docs, definition, capacity=256).collect()
-    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows} == expected
+    assert {(r.doc_id, r.piece): (r.start, r.length, bytes(r.ids)) for r in rows} == expected
     sequences = defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
