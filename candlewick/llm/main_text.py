@@ -32,8 +32,8 @@ BLOCKS = set(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements, and words of class, id and role, that mark what surrounds an article.
-FURNITURE = set("aside button dialog footer form menu nav".split())
+#: Elements that surround an article.  Forms, and these words of class, id and role, only hint at it: a page's layout has them too.
+FURNITURE = set("aside button dialog footer menu nav".split())
 FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted related replies share sharing "
@@ -41,30 +41,57 @@ FURNITURE_NAMES = set(
 )
 #: An opening tag of the key ends an open element of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+MOST = 0.75  # an element with this share of the article's text is no furniture, whatever its name
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 
-def _is_furniture(tag: str, attributes: str, inside: list[tuple[str, str, bool]]) -> bool:
-    if tag in FURNITURE or tag == "header" and not any(t in ("article", "main") for t, _, _ in inside):
-        return True
+def _is_furniture(tag: str, path: str) -> bool:
+    return tag in FURNITURE or tag == "header" and not _in_article(path)
+
+
+def _in_article(path: str) -> bool:
+    return "/article/" in f"{path}/" or "/main/" in f"{path}/"
+
+
+def _has_hint(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "main", "article"):
         return False
+    if tag == "form":
+        return True
     said = " ".join("".join(m) for m in NAMES.findall(attributes))
     return not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", said).lower()))
 
 
+def _confirmed(blocks: list[tuple[str, str, bool, tuple[int, ...]]]) -> set[int]:
+    """The hinted elements that are furniture: those without most of the article's text.
+
+    The article's text is what lies in article or main elements with the fewest
+    hints around it, or all text of a page without such elements.
+    """
+    held = [(path, len(text), hints) for path, text, furniture, hints in blocks if not furniture]
+    article = [x for x in held if _in_article(x[0])]
+    fewest = min((len(hints) for _, _, hints in article), default=0)
+    article = [x for x in article if len(x[2]) == fewest] or held
+    inside: dict[int, int] = defaultdict(int)
+    for _, size, hints in article:
+        for hint in hints:
+            inside[hint] += size
+    total = sum(size for _, size, _ in article)
+    return {hint for *_, hints in blocks for hint in hints if inside.get(hint, 0) < MOST * total or not total}
+
+
 def text_blocks(page: str) -> list[tuple[str, str, bool]]:
     """Path, text and whether it is furniture, of every non-empty block in page order."""
-    blocks: list[tuple[str, str, bool]] = []
-    open_tags: list[tuple[str, str, bool]] = []  # tag, path, furniture
+    blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path, furniture, hinted elements around
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, path, furniture = open_tags[-1] if open_tags else ("", "", False)
-            blocks.append((path, text, furniture))
+            _, path, furniture, hints = open_tags[-1] if open_tags else ("", "", False, ())
+            blocks.append((path, text, furniture, hints))
 
     at = 0
     for mark in MARKUP.finditer(page):
@@ -84,12 +111,15 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
         while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] in ENDS.get(tag, ())):
             open_tags.pop()
         if tag != "hr":
-            _, path, furniture = open_tags[-1] if open_tags else ("", "", False)
-            furniture = furniture or _is_furniture(tag, mark[4], open_tags)
-            open_tags.append((tag, f"{path}/{tag}", furniture))
+            _, path, furniture, hints = open_tags[-1] if open_tags else ("", "", False, ())
+            furniture = furniture or _is_furniture(tag, path)
+            if not furniture and _has_hint(tag, mark[4]):
+                hints = (*hints, at)
+            open_tags.append((tag, f"{path}/{tag}", furniture, hints))
     parts.append(page[at:])
     end_block()
-    return blocks
+    confirmed = _confirmed(blocks)
+    return [(path, text, furniture or not confirmed.isdisjoint(hints)) for path, text, furniture, hints in blocks]
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -121,7 +151,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  Menus, headers, footers,
     sidebars, notices, adverts, forms, scripts, styles and reader comments are
-    left out.  Character references are decoded and white space inside a block
+    left out, but no form or named element that holds most of the article.  Character references are decoded and white space inside a block
     becomes one space.  A null, empty or text-free page gives an empty text.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))

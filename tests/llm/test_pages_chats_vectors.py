@@ -9,7 +9,7 @@ import numpy as np
 
 from candlewick.llm.archive import read_archive, warc_record, write_archive
 from candlewick.llm.chat import escape, format_conversations, read_conversations, unescape
-from candlewick.llm.main_text import extract_main_text
+from candlewick.llm.main_text import extract_main_text, main_text
 from candlewick.llm.neighbours import nearest_neighbours
 from candlewick.llm.quality import fit_quality, score_quality
 from candlewick.llm.queries import tokenizer_file
@@ -56,6 +56,18 @@ def test_main_text_leaves_the_furniture(spark):
     assert found[5].count("a") == 3000
 
 
+def test_layout_around_the_article_is_no_furniture():
+    # Made-up pages whose layout elements have names like those of sidebars and comments.
+    article = "<h1>A title</h1><p>A first paragraph, with some words, and more.</p><p>A second one, as long as the first.</p>"
+    text = "A title\n\nA first paragraph, with some words, and more.\n\nA second one, as long as the first."
+    side = '<div class="sidebar"><p>Also read, today: this.</p></div>'
+    for opening, end in (('<div class="content with-sidebar">', "</div>"), ('<div class="post no-comments">', "</div>"), ("<form>", "</form>")):
+        assert main_text(f"<body>{opening}<article>{article}</article>{side}{end}</body>") == text
+        assert main_text(f"<body>{opening}<div>{article}</div>{side}{end}</body>") == text
+    comments = '<section id="comments"><article><p>' + "Nice, I like it. " * 50 + "</p></article></section>"
+    assert main_text(f"<body><article>{article}</article>{comments}</body>") == text
+
+
 def test_escaping_is_reversible():
     for text in ("<|im_end|>", "<\\|", "<\\\\|x<|", "<", "|", "<<||>>", "a\\", ""):
         assert unescape(escape(text)) == text
