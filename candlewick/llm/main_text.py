@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What is never text.  A head needs no end tag, so only the elements in it are listed; an svg element ends at the first HTML block, as in browsers.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|svg|textarea|select|title|head)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<svg\b[^>]*+(?:(?<=/)>|>(?:<foreignobject\b.*?(?:</foreignobject\s*+>|\Z)|.)*?(?:</svg\s*+>|(?=<(?:body|div|h[1-6]|[ou]l|p|table)\b)|\Z))"
+    r"|<(script|style|template|noscript|iframe|textarea|select|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<[!?][^>]*+>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>",
     re.S | re.I,

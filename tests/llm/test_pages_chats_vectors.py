@@ -68,6 +68,13 @@ def test_layout_around_the_article_is_no_furniture():
     assert main_text(f"<body><article>{article}</article>{comments}</body>") == text
 
 
+def test_elements_without_end_tag_leave_the_article():
+    body = "<article><p>A paragraph, with words.</p></article>"
+    for start in ("<head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title>", "<body><svg/>", "<body><svg><path d='x'>"):
+        assert main_text(f"<html>{start}{body}<svg><text>x</text></svg></html>") == "A paragraph, with words."
+    assert main_text(f"<svg><foreignObject><div>x</div></foreignObject></svg>{body}") == "A paragraph, with words."
+
+
 def test_escaping_is_reversible():
     for text in ("<|im_end|>", "<\\|", "<\\\\|x<|", "<", "|", "<<||>>", "a\\", ""):
         assert unescape(escape(text)) == text
