@@ -1,14 +1,14 @@
 """Removal of long passages that repeat across documents.
 
-A passage is a window of consecutive words.  A count-min sketch, merged from
-the partitions' own sketches, first overestimates in how many documents every
-window occurs; only windows estimated to repeat are then hashed one by one and
-grouped exactly, so no repeat is lost and few windows are ever shuffled.
+A passage is a window of consecutive words.  Hashed counts, grouped by Spark,
+first overestimate in how many documents every window occurs; only windows
+estimated to repeat are then hashed one by one and grouped exactly, so no repeat
+is lost and few windows are ever shuffled.
 
-The sketch counts windows by their anchor: the smallest hash among the
+Windows are counted by their anchor: the smallest hash among the
 window's short word runs.  Equal windows have equal anchors, so an anchor's
 count is never below a window's own, and neighbouring windows mostly share one,
-which makes the sketch about twenty times smaller than one entry per window.
+which makes the counts about twenty times fewer than one per window.
 """
 
 from __future__ import annotations
