@@ -4,13 +4,15 @@ Every block of text lies on a path of tags from the page's root.  Article
 paragraphs share a path that holds much text and punctuation; menus and notices
 sit on paths with little of either.  Text length and punctuation are summed by
 path, smoothed along the page, multiplied and compared with a threshold.  The
-selected paths name the content's container, whose short blocks are kept too.
+selected paths name the content's container, whose short blocks are kept too;
+in an article, only those beside a selected path.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -129,6 +131,18 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
+def _beside(path: str, container: str, selected: list[str]) -> bool:
+    """Whether the innermost div or section around a block, or else the container, holds one of the sorted paths.
+
+    So headings, lists and short paragraphs stay with the text they belong to.
+    """
+    path = f"{path}/"
+    ends = [at + len(tag) for tag in ("/div/", "/section/") if (at := path.rfind(tag)) >= len(container)]
+    group = path[: max(ends, default=len(container) + 1)]
+    at = bisect_left(selected, group)
+    return at < len(selected) and selected[at].startswith(group)
+
+
 def main_text(page: str) -> str:
     """The article's blocks, in page order, with an empty line between them."""
     blocks = [(path, text) for path, text, furniture in text_blocks(page) if not furniture]
@@ -145,7 +159,13 @@ def main_text(page: str) -> str:
     chosen = {path for path, score in scores.items() if score >= fused.mean() / 2}
     best = max(chosen, key=lambda path: sums[path][0])
     container = next((f"{best.split(t)[0]}{t}" for t in ("/article", "/main") if t in best), best.rpartition("/")[0])
-    return "\n\n".join(text for path, text in blocks if path in chosen and "/article" not in container or f"{path}/".startswith(f"{container}/"))
+    if "/article" in container:
+        # Beside long paragraphs smoothing lifts any block, so a path's own ratios count as well.
+        own = {path: np.prod(sums[path][:2] / sums[path][2]) for path in chosen}
+        selected = sorted(f"{path}/" for path in chosen if path == best or own[path] * scores[path] >= (fused.mean() / 2) ** 2)
+        chosen = {path for path in scores if f"{path}/".startswith(f"{container}/") and _beside(path, container, selected)}
+        return "\n\n".join(text for path, text in blocks if path in chosen)
+    return "\n\n".join(text for path, text in blocks if path in chosen or f"{path}/".startswith(f"{container}/"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

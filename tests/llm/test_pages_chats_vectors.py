@@ -75,6 +75,14 @@ def test_elements_without_end_tag_leave_the_article():
     assert main_text(f"<svg><foreignObject><div>x</div></foreignObject></svg>{body}") == "A paragraph, with words."
 
 
+def test_unnamed_advert_inside_the_article_is_left_out():
+    # A made-up article with an advert that no name gives away.
+    long = "A paragraph, with many words, and more of them. " * 8
+    three = f"<p>{long}</p>" * 3
+    page = f"<article><header><h1>A title</h1></header>{three}<div>Buy now</div>{three}<h2>End</h2><p>Short.</p><ul><li>One</ul></article>"
+    assert main_text(page).split("\n\n") == ["A title", *[long.strip()] * 6, "End", "Short.", "One"]
+
+
 def test_escaping_is_reversible():
     for text in ("<|im_end|>", "<\\|", "<\\\\|x<|", "<", "|", "<<||>>", "a\\", ""):
         assert unescape(escape(text)) == text
