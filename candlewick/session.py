@@ -44,6 +44,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df, name: str):
+    """``df`` written to the work folder and read back, so that later steps and
+    lost executors start from its files."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` into the shared work folder and return the checkpointed frame.
 
