@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.words import WordHasher, spaced_words, utf8
+from candlewick.llm.words import WordHasher, sliced, spaced_words, utf8
 from candlewick.session import fresh_path
 
 CLASSES, WIDTH, SIDES = 256, 16, (-2, -1, 1, 2)
@@ -36,7 +36,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
-        for batch in batches:
+        for batch in sliced(batches):
             words, n = np.unique(hasher.words(batch.column("text")).hashes, return_counts=True)
             columns = [words.view(np.int64), _classes(words), n.astype(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "class", "n"])
@@ -98,7 +98,7 @@ def score_likelihood(docs: DataFrame, rate: float = 0.1, step: int = 512, freque
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, net, seen = WordHasher(spaced_words(fold=True)), start.copy(), 0
         squares = np.full(SHAPE, 1e-6, np.float32)
-        for batch in batches:
+        for batch in sliced(batches):
             _, target, _, around = _examples(hasher, batch.column("text"))
             for low in range(0, len(target), step):
                 slope = _gradient(net, target[low : low + step], around[:, low : low + step])
@@ -127,7 +127,7 @@ def score_likelihood(docs: DataFrame, rate: float = 0.1, step: int = 512, freque
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
         net, log_totals, keys, log_counts = shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             hashes, target, owner, around = _examples(hasher, batch.column("text"))
             logs = -log_totals[target]
             for low in range(0, len(target), step):

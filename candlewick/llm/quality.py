@@ -4,7 +4,7 @@ The features of a text are hashes of its words and word pairs, where a run of
 punctuation is a word too and a word that repeats the one or two before it is
 marked as a repeat.  The weights are learned one text at a time with
 follow-the-regularised-leader updates, which keep weights of rare, useless
-features at zero.  A score is a sparse dot product, made for a whole batch of
+features at zero.  A score is a sparse dot product, made for many
 texts at once.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.words import WordHasher, WordRule, mix, utf8
+from candlewick.llm.words import WordHasher, WordRule, mix, sliced, utf8
 
 BITS = 18  # log2 of the number of weights
 BIAS = 0
@@ -99,7 +99,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> np.nd
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(marked_words())
-        for batch in batches:
+        for batch in sliced(batches):
             found = _rows(*features(hasher, batch.column("text")), len(batch), SCALE)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -131,7 +131,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, w = WordHasher(marked_words()), shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             text = batch.column(schema.fieldNames().index("text"))
             column = text.fill_null("").cast(pa.binary())
             texts, numbers, values = features(hasher, column)

@@ -9,6 +9,7 @@ character belongs to a word, so working on bytes is exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,6 +87,23 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def sliced(batches: Iterator[pa.RecordBatch], name: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows that hold at most ``size`` bytes of text, or one longer text.
+
+    Arrays built from the words of a batch are many times its size; slices bound them.
+    """
+    for batch in batches:
+        column = batch.column(batch.schema.get_field_index(name))
+        wide = pa.types.is_large_binary(column.type) or pa.types.is_large_string(column.type)
+        bounds = np.frombuffer(column.buffers()[1] or b"", np.int64 if wide else np.int32)[column.offset :]
+        low = 0
+        while low < len(batch):
+            fitting = int(np.searchsorted(bounds[: len(batch) + 1], int(bounds[low]) + size, "right")) - 1
+            high = max(low + 1, fitting)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 class WordHasher:
     """Splits and hashes words; keeps its power tables between batches."""
 
