@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.archive import read_archive, write_archive
 from candlewick.llm.chat import format_conversations, read_conversations
 from candlewick.llm.contamination import find_contamination
+from candlewick.llm.language import fit_languages, identify_languages
 from candlewick.llm.likelihood import score_likelihood
 from candlewick.llm.main_text import extract_main_text
 from candlewick.llm.near_duplicates import near_duplicates
@@ -126,3 +127,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable are each document's words from the words around them?"""
     return score_likelihood(read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which language is each document written in?"""
+    docs = read(spark, folder, "documents")
+    found = identify_languages(docs, fit_languages(docs.where(~held_out()).select("doc_id", "text", "lang")))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
