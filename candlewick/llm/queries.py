@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.archive import read_archive, write_archive
 from candlewick.llm.chat import format_conversations, read_conversations
+from candlewick.llm.collocations import collocations
 from candlewick.llm.contamination import find_contamination
 from candlewick.llm.language import fit_languages, identify_languages
 from candlewick.llm.likelihood import score_likelihood
@@ -134,3 +135,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     found = identify_languages(docs, fit_languages(docs.where(~held_out()).select("doc_id", "text", "lang")))
     return found.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which phrases of each language are more than the sum of their words?"""
+    return collocations(read(spark, folder, "documents"))
