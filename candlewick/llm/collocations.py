@@ -27,10 +27,10 @@ from candlewick.session import stored
 STOPS = b".,;:!?\n\v\f\r"  # end a piece
 FILTER_BITS = 27  # log2 of the bits that tell frequent words and pairs
 SHORT = 24  # low bits of a hash that its count goes without
-WAITING = 2_000_000  # counts that a task merges before it sends them on
-SLICE = 8 << 20  # bytes of text that a task works on at once
+WAITING = 1_000_000  # counts that a task merges before it sends them on
+SLICE = 4 << 20  # bytes of text that a task works on at once
 
-ENDS = np.isin(np.arange(256), list(STOPS)).astype(np.int64)
+ENDS = np.isin(np.arange(256), list(STOPS)).astype(np.int32)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -51,7 +51,7 @@ class _Pieces:
         self.data, self.hashes, self.starts, self.stops = data, words.hashes, words.starts, words.ends
         self.text = np.repeat(np.arange(len(batch)), words.counts)
         self.kind = batch.column("kind").to_numpy().view(np.uint64)[self.text]
-        marks = np.concatenate([[0], np.cumsum(ENDS[data])])
+        marks = np.concatenate([[0], np.cumsum(ENDS[data], dtype=np.int32)])
         self.followed = np.zeros(len(self.hashes), bool)
         self.followed[:-1] = (marks[self.starts[1:]] == marks[self.stops[:-1]]) & (self.text[1:] == self.text[:-1])
         self.clean = None
