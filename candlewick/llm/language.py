@@ -115,9 +115,13 @@ def fit_languages(docs: DataFrame, sample: int = 4000, width: int = 16, epochs:
     share ``error`` of these texts is wrong.  Rows without ``lang`` or without a
     letter are not used.  Without any row every text's language stays unknown.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= sample).orderBy("turn", "lang").limit(sample)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 33)  # 31 bits
+    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    # Only the first few in the order of the hash are ranked, however many texts a language has.
+    near = known.join(known.groupBy("lang").count(), "lang").where(place * F.col("count").cast("double") < 4.0 * sample * (1 << 31))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    ranked = near.where(F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", turn.alias("turn"))
+    chosen = ranked.where(F.col("turn") <= sample).orderBy("turn", "lang").limit(sample)
     rows = docs.select("doc_id", utf8(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
