@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.sources.ticks import clean_ticks
+
 
 def resample(ticks: DataFrame, size: str = "5 minutes", with_wap: bool = False, block_seconds: int | None = None) -> DataFrame:
     """OHLCV bars per (symbol, bucket): left-closed buckets aligned to the epoch,
@@ -81,6 +83,33 @@ def history_page(ticks: DataFrame, requests: DataFrame, n: int = 1000) -> DataFr
     return ranked.select("symbol", F.col("pos").cast("int").alias("pos"), "seq", "ts", "price", "size")
 
 
+def lookback_page(tick_records: DataFrame, requests: DataFrame, n: int = 1000, days: int = 12) -> DataFrame:
+    """For each request (``symbol``, ``end_ts``), its newest ``n`` trade prints of the ``days`` before ``end_ts``.
+
+    Requests and prints meet by symbol and hour.  Counts per hour first tell how far
+    back a request has to look, so a busy symbol's request reads about ``n`` prints
+    and not its twelve days.
+    """
+    end = F.unix_micros("end_ts")
+    hours = F.sequence(F.floor(end / 3_600_000_000) - 24 * days, F.floor((end - 1) / 3_600_000_000))
+    asked = requests.select("symbol", "end_ts", F.explode(hours).alias("_block"))
+    wanted = asked.select("symbol", "_block").distinct()
+    near = tick_records.withColumn("_block", F.floor(F.col("epoch_s") / 3600)).join(wanted, ["symbol", "_block"], "left_semi")
+    ticks = clean_ticks(near.drop("_block"), cluster_seconds=3600)
+
+    # The hour that holds end_ts may lie partly behind it, so it does not count as filled.
+    filled = F.when((F.col("_block") + 1) * 3600 <= F.unix_seconds("end_ts"), F.col("count"))
+    page = Window.partitionBy("symbol", "end_ts")
+    later = F.sum(filled).over(page.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1))
+    counts = ticks.groupBy("symbol", "_block").count()
+    needed = asked.join(counts, ["symbol", "_block"]).withColumn("later", F.coalesce(later, F.lit(0))).where(F.col("later") < n)
+    found = needed.select("symbol", "end_ts", "_block").join(ticks, ["symbol", "_block"])
+    found = found.where((F.col("ts") < F.col("end_ts")) & (F.col("ts") >= F.col("end_ts") - F.expr(f"INTERVAL {days} DAYS")))
+    newest = found.withColumn("back", F.row_number().over(page.orderBy(F.desc("ts"), F.desc("seq")))).where(F.col("back") <= n)
+    pos = F.row_number().over(page.orderBy("ts", "seq")).cast("int").alias("pos")
+    return newest.select("symbol", "end_ts", pos, "seq", "ts", "price", "size")
+
+
 def daily_summary(ticks: DataFrame) -> DataFrame:
     """Per symbol and UTC trade date: first and last price by (ts, seq) and summed size."""
     order = F.struct("ts", "seq")

@@ -75,6 +75,46 @@ def replay_book(updates: DataFrame) -> DataFrame:
     return ordered.mapInPandas(run, BOOK_SCHEMA)
 
 
+HISTORY_SCHEMA = (
+    "req_id long, symbol string, minute timestamp, bid double, ask double, "
+    "bid_size long, ask_size long, bid_levels int, ask_levels int"
+)
+
+
+def depth_history(updates: DataFrame) -> DataFrame:
+    """Best prices and total depth of every subscription's book after each minute with an operation.
+
+    Spark marks each minute's last operation (by ``seq``); the replay, one pass over
+    each ``req_id`` in ``seq`` order, records the state there.  Repeated callbacks
+    count once.  A subscription is one symbol on one day, so that is the most one
+    task replays at a time; memory holds its two sides.
+    """
+    minute = F.date_trunc("minute", "ts")
+    rows = updates.repartition("req_id").dropDuplicates(["req_id", "seq"]).withColumn("minute", minute)
+    last = F.max("seq").over(Window.partitionBy("req_id", "minute")) == F.col("seq")
+    rows = rows.select("req_id", "seq", "symbol", "minute", "side", "position", "operation", "price", "size", last.alias("last"))
+    names = [c.split()[0] for c in HISTORY_SCHEMA.split(", ")]
+
+    def run(batches):
+        subscription, sides = None, {ASK: [], BID: []}
+        for pdf in batches:
+            out = []
+            columns = (pdf[c] for c in ("req_id", "symbol", "minute", "side", "position", "operation", "price", "size", "last"))
+            for req_id, symbol, minute, side, position, operation, price, size, last in zip(*columns):
+                if req_id != subscription:
+                    subscription, sides = req_id, {ASK: [], BID: []}
+                if side in sides:
+                    apply_operation(sides[side], operation, position, price, size)
+                if last:
+                    bid, ask = sides[BID], sides[ASK]
+                    best = [side[0][0] if side else None for side in (bid, ask)]
+                    depth = [sum(size for _, size in side) for side in (bid, ask)]
+                    out.append((req_id, symbol, minute, *best, *depth, len(bid), len(ask)))
+            yield pd.DataFrame(out, columns=names)
+
+    return rows.sortWithinPartitions("req_id", "seq").mapInPandas(run, HISTORY_SCHEMA)
+
+
 def depth_cumulative(book: DataFrame) -> DataFrame:
     """Cumulative size and size-weighted average price from the top of each side down."""
     w = Window.partitionBy("symbol", "side").orderBy("level").rowsBetween(Window.unboundedPreceding, 0)

@@ -55,6 +55,12 @@ def screen_gainers(daily: DataFrame, universe: DataFrame, num_extract: int = 40,
     return _ranked(top, *order)
 
 
+def _on_latest_date(days: DataFrame) -> DataFrame:
+    """The rows of the latest date that any symbol has."""
+    newest = days.groupBy("symbol").agg(F.max_by(F.struct(*days.columns), "date").alias("row")).select("row.*")
+    return newest.where(F.col("date") == newest.select(F.max("date")).scalar())
+
+
 def market_scan(
     summary: DataFrame,
     listings: DataFrame | None = None,
@@ -79,6 +85,42 @@ def market_scan(
     return _ranked(top, *order)
 
 
+def scan_board(
+    ticks: DataFrame, listings: DataFrame, min_price: float = 5.0, min_volume: int = 10000, n: int = 25
+) -> DataFrame:
+    """The first ``n`` symbols of every ranking on the latest trade date: ``scan``, ``rank``, ``symbol``, ``value``.
+
+    One summary per symbol and day serves all rankings.  A symbol takes part with at least
+    ``min_price`` as its close and ``min_volume`` traded; one without a value is
+    left out of that ranking only.
+    """
+    order = F.struct("ts", "seq")
+    days = ticks.groupBy("symbol", F.to_date("ts").alias("date")).agg(
+        F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.sum("size").alias("volume"),
+        F.sum(F.col("price") * F.col("size")).alias("traded"), F.count(F.lit(1)).alias("trades"),
+    )
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("date")).alias("previous")
+    day = _on_latest_date(days.select("*", before)).where((F.col("close") >= min_price) & (F.col("volume") >= min_volume))
+    day = day.join(listings.select("symbol", "market_cap"), "symbol", "left")
+
+    gain = (F.try_divide("close", "open") - 1) * 100
+    gap = (F.try_divide("open", "previous") - 1) * 100
+    scans = [
+        ("TOP_PERC_GAIN", gain, 1), ("TOP_PERC_LOSE", gain, -1),
+        ("MOST_ACTIVE", F.col("volume"), 1), ("MOST_ACTIVE_USD", F.col("traded"), 1),
+        ("HIGH_OPEN_GAP", gap, 1), ("LOW_OPEN_GAP", gap, -1),
+        ("TOP_PRICE_RANGE", F.col("high") - F.col("low"), 1), ("TOP_TRADE_COUNT", F.col("trades"), 1),
+        ("MARKET_CAP_USD_DESC", F.col("market_cap"), 1), ("MARKET_CAP_USD_ASC", F.col("market_cap"), -1),
+    ]
+    entry = lambda scan, value, sign: F.struct(
+        F.lit(scan).alias("scan"), value.cast("double").alias("value"), (value * sign).cast("double").alias("score")
+    )
+    board = day.select("symbol", F.inline(F.array(*[entry(*scan) for scan in scans]))).where("value is not null")
+    rank = F.row_number().over(Window.partitionBy("scan").orderBy(F.desc("score"), "symbol")).cast("int")
+    return board.withColumn("rank", rank).where(F.col("rank") <= n).select("scan", "rank", "symbol", "value")
+
+
 def build_instruments(listings: DataFrame) -> DataFrame:
     """Instrument rows: stocks default to STK / USD / ISLAND; ``AAA/BBB`` pairs
     become symbol AAA, currency BBB, CASH on IDEALPRO."""

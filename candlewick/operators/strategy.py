@@ -123,6 +123,49 @@ def position_returns(bars: DataFrame) -> DataFrame:
     return p.select("symbol", "ts", F.when(F.col("is_long"), "long").otherwise("flat").alias("position"), "ret")
 
 
+# MACD spans with the stochastic's number of bars, in order of preference.
+SETTINGS = [(*spans, lookback) for spans in ((12, 26, 9), (9, 21, 6), (9, 26, 6)) for lookback in (20, 9)]
+
+
+def strategy_selection(bars: DataFrame, settings: list[tuple[int, int, int, int]] = SETTINGS) -> DataFrame:
+    """Growth of one unit under each setting on both halves of a symbol's bars, and which to use.
+
+    ``chosen`` marks the first setting whose growth on the older half is within
+    a billionth of the best; the newer half never matters for it.  All settings
+    share one scan of the bars.  Positions run on over the cut.
+    """
+    spans, lookbacks = sorted({s[:3] for s in settings}), sorted({s[3] for s in settings})
+    whole = Window.partitionBy("symbol")
+    older = F.row_number().over(whole.orderBy("ts")) <= F.floor(F.count(F.lit(1)).over(whole) / 2)
+    ind = with_indicators(
+        bars.select("symbol", "ts", "high", "low", "close", older.alias("older")),
+        *[MACD(*s, prefix="_".join(map(str, s)) + "_") for s in spans],
+        *[Stochastic(a, 3, smooth="k", prefix=f"{a}_") for a in lookbacks],
+        ATR(60),
+    )
+
+    def run(place: int, fast: int, slow: int, signal: int, lookback: int) -> Column:
+        line = f"{fast}_{slow}_{signal}_"
+        found = {"macd": f"{line}macd", "signal_line": f"{line}signal", "stoch": f"{lookback}_stoch"}
+        return F.struct(F.lit(place).alias("place"), *[F.col(c).alias(name) for name, c in found.items()])
+
+    runs = ind.select("symbol", "ts", "low", "close", "atr", "older", F.inline(F.array(*[run(i, *s) for i, s in enumerate(settings)])))
+    kept = runs.na.drop(subset=["macd", "signal_line", "atr", "stoch"]).withColumn("series", F.struct("symbol", "place"))
+    rising = F.coalesce(F.col("stoch") > F.lag("stoch").over(_w("series", "ts")), F.lit(False))
+    held = positions(kept.withColumn("entry", (F.col("macd") > F.col("signal_line")) & (F.col("stoch") > 30) & rising), key="series")
+    grown = lambda half: F.product(F.when(half, 1 + F.col("ret")))
+    growth = held.groupBy("symbol", "place").agg(grown(F.col("older")).alias("train"), grown(~F.col("older")).alias("test"))
+
+    names = ["fast", "slow", "signal", "lookback"]
+    listed = F.array(*[F.struct(F.lit(i).alias("place"), *[F.lit(x).alias(n) for n, x in zip(names, s)]) for i, s in enumerate(settings)])
+    table = bars.select("symbol").distinct().select("symbol", F.inline(listed)).join(growth, ["symbol", "place"], "left")
+    table = table.withColumn("train_growth", F.coalesce("train", F.lit(1.0))).withColumn("test_growth", F.coalesce("test", F.lit(1.0)))
+    best = F.max("train_growth").over(whole)
+    near = F.when(F.col("train_growth") >= best - F.abs(best) * 1e-9, F.col("place"))
+    first = table.withColumn("near", near).withColumn("first", F.min("near").over(whole))
+    return first.select("symbol", *names, "train_growth", "test_growth", (F.col("place") == F.col("first")).alias("chosen"))
+
+
 def trade_ledger(pos: DataFrame, key: str = "symbol", order: str = "ts") -> DataFrame:
     """One row per round trip from a ``positions`` frame.
 

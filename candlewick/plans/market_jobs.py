@@ -199,14 +199,14 @@ def screen_gainers(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) of each job over the feed tables.
 
 
-_TICKS = """ticks AS (
+TICKS_CTE = """ticks AS (
   SELECT symbol, seq, price, size, exchange, conditions, mask, epoch_s,
     make_timestamp((epoch_s * 1000 + least(row_number() OVER (PARTITION BY symbol, epoch_s ORDER BY seq) - 1, 999)) * 1000) AS ts
   FROM (SELECT DISTINCT ON (seq) * FROM tick_records WHERE tick_type = 2 ORDER BY seq)
   WHERE price > 0 AND size >= 0
 )"""
 
-TICK_STORE_LOAD_SQL = "WITH " + _TICKS + """
+TICK_STORE_LOAD_SQL = "WITH " + TICKS_CTE + """
 SELECT symbol, ts, seq, price, size, exchange, conditions,
        (mask & 1) <> 0 AS past_limit, (mask & 2) <> 0 AS unreported
 FROM ticks
@@ -218,7 +218,7 @@ def _resample_sql(seconds: int, wap: bool) -> str:
         "CASE WHEN sum(size) <> 0 THEN sum(price * size) / sum(size) END AS wap, count(*) AS count"
         if wap else "count(*) AS trade_count"
     )
-    return "WITH " + _TICKS + f"""
+    return "WITH " + TICKS_CTE + f"""
 SELECT symbol, make_timestamp(CAST(floor(epoch_us(ts) / {seconds * 1_000_000}) AS BIGINT) * {seconds * 1_000_000}) AS ts,
   first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
   last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume, {extra}
@@ -229,27 +229,27 @@ FROM ticks GROUP BY ALL
 TICK_BARS_5MIN_SQL = _resample_sql(300, False)
 VWAP_BARS_SQL = _resample_sql(60, True)
 
-PRICE_HISTOGRAM_SQL = "WITH " + _TICKS + """
+PRICE_HISTOGRAM_SQL = "WITH " + TICKS_CTE + """
 SELECT symbol, floor(price / CAST(0.05 AS DOUBLE)) * CAST(0.05 AS DOUBLE) AS level,
        CAST(sum(size) AS BIGINT) AS size, count(*) AS trades
 FROM ticks GROUP BY ALL
 """
 
-SESSION_FILTER_SQL = "WITH " + _TICKS + """
+SESSION_FILTER_SQL = "WITH " + TICKS_CTE + """
 SELECT seq, symbol, ts, price, size FROM ticks
 WHERE ts >= TIMESTAMP '2025-03-23 21:00:00' AND ts < TIMESTAMP '2025-03-28 21:00:00'
   AND CAST(ts AS TIME) >= TIME '14:30:00' AND CAST(ts AS TIME) < TIME '21:00:00'
   AND dayofweek(ts) BETWEEN 1 AND 5
 """
 
-HISTORY_PAGE_SQL = "WITH " + _TICKS + """
+HISTORY_PAGE_SQL = "WITH " + TICKS_CTE + """
 SELECT symbol, CAST(pos AS INTEGER) AS pos, seq, ts, price, size FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, seq) AS pos
   FROM ticks WHERE ts >= TIMESTAMP '2025-03-10 15:00:00'
 ) WHERE pos <= 1000
 """
 
-MARKET_SCAN_SQL = "WITH " + _TICKS + """,
+MARKET_SCAN_SQL = "WITH " + TICKS_CTE + """,
 daily AS (
   SELECT symbol, CAST(ts AS DATE) AS date, first(price ORDER BY ts, seq) AS open,
          last(price ORDER BY ts, seq) AS close, CAST(sum(size) AS BIGINT) AS volume
@@ -408,7 +408,7 @@ SELECT symbol, ts, open, high, low, close, volume FROM klines WHERE bar_interval
 """
 
 
-HOURLY_BAR_ROLLUP_SQL = "WITH " + _TICKS + """,
+HOURLY_BAR_ROLLUP_SQL = "WITH " + TICKS_CTE + """,
 minute AS (
   SELECT symbol, make_timestamp(CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) * 60000000) AS ts,
     first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,

@@ -79,6 +79,11 @@ def trade_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     return perf.trade_kpis(cut_lineage(trade_ledger(spark, folder)))
 
 
+def strategy_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Which settings would each symbol's older bars have chosen, and what did every setting earn since?"""
+    return st.strategy_selection(five_minute_bars(spark, folder))
+
+
 def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The whole backtest in one plan: bars, indicators, entries, stop-loss
     positions and returns, then CAGR, Sharpe and drawdown per symbol and for

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KLINE_KEY = ["symbol", "bar_interval", "ts"]
@@ -65,6 +65,21 @@ def kline_bars(kline_pages: DataFrame, bar_interval: str | None = None) -> DataF
     return merge_klines(split_pages(pages)[0])
 
 
+def missing_hours(bars: DataFrame) -> DataFrame:
+    """Each unbroken run of hours without a bar: ``symbol``, ``start_ms``, ``end_ms`` and ``hours``.
+
+    A symbol should have every hour from its first bar to the latest hour of
+    any symbol.  Only hours with bars are compared with the next one, so no
+    calendar of hours is built.  ``end_ms`` is one second before the next hour.
+    """
+    held = bars.select("symbol", F.floor(F.unix_seconds("ts") / 3600).alias("hour")).where("hour is not null").distinct()
+    latest = held.select(F.max("hour")).scalar()
+    following = F.coalesce(F.lead("hour").over(Window.partitionBy("symbol").orderBy("hour")), latest + 1)
+    gaps = held.select("symbol", "hour", (following - F.col("hour") - 1).alias("hours")).where("hours > 0")
+    start = (F.col("hour") + 1) * 3_600_000
+    return gaps.select("symbol", start.alias("start_ms"), (start + F.col("hours") * 3_600_000 - 1000).alias("end_ms"), "hours")
+
+
 def parse_candles(candle_messages: DataFrame) -> DataFrame:
     """Parse candle messages; adds ``event_ms``, the 17 candle fields by position and ``_ok``.
 

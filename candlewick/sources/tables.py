@@ -57,6 +57,11 @@ SCHEMAS: dict[str, str] = {
         "symbol string, seq bigint, req_id bigint, ts timestamp, side int, position int, "
         "market_maker string, operation int, price double, size bigint"
     ),
+    "portfolio_updates": (
+        "seq bigint, ts timestamp, account string, symbol string, sec_type string, currency string, "
+        "position double, market_price double, market_value double, average_cost double, "
+        "unrealized_pnl double, realized_pnl double"
+    ),
     "option_contracts": (
         "con_id bigint, symbol string, expiry string, strike double, option_right string, "
         "multiplier string, exchange string, currency string"

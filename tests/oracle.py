@@ -13,6 +13,7 @@ import pandas as pd
 FEEDS = [
     "listings", "tick_records", "quote_events", "candle_messages", "kline_pages", "bar_requests",
     "broker_bars", "order_events", "position_events", "account_values", "execution_reports", "statement_docs",
+    "portfolio_updates", "depth_updates",
 ]
 
 

@@ -9,6 +9,8 @@ from candlewick.plans import account_jobs as aj
 from candlewick.plans import indicator_jobs as ij
 from candlewick.plans import market_jobs as mj
 from candlewick.plans import model_jobs as mo
+from candlewick.plans import portfolio_jobs as pj
+from candlewick.plans import quote_jobs as qj
 from candlewick.plans import stream_jobs as sj
 from candlewick.plans import strategy_jobs as st
 from oracle import check_query
@@ -78,6 +80,15 @@ CASES = {
     "screen_gainers": (mj.screen_gainers, mj.SCREEN_GAINERS_SQL),
     "bar_csv_export": (mj.bar_csv_export, mj.BAR_CSV_EXPORT_SQL),
     "hourly_bar_rollup": (mj.hourly_bar_rollup, mj.HOURLY_BAR_ROLLUP_SQL),
+    "execution_quality": (qj.execution_quality, qj.EXECUTION_QUALITY_SQL),
+    "order_flow_bars": (qj.order_flow_bars, qj.ORDER_FLOW_BARS_SQL),
+    "quote_bars": (qj.quote_bars, qj.QUOTE_BARS_SQL),
+    "tick_lookback_page": (qj.tick_lookback_page, qj.TICK_LOOKBACK_PAGE_SQL),
+    "kline_gaps": (qj.kline_gaps, qj.KLINE_GAPS_SQL),
+    "scan_board": (qj.scan_board, qj.SCAN_BOARD_SQL),
+    "daily_pnl": (pj.daily_pnl, pj.DAILY_PNL_SQL),
+    "position_reconciliation": (pj.position_reconciliation, pj.POSITION_RECONCILIATION_SQL),
+    "portfolio_valuation": (pj.portfolio_valuation, pj.PORTFOLIO_VALUATION_SQL),
     "minmax_scale": (mo.minmax_scale, mo.MINMAX_SCALE_SQL),
     "supervised_frame": (mo.supervised_frame, mo.SUPERVISED_FRAME_SQL),
     "sequence_tensors": (mo.sequence_tensors, mo.SEQUENCE_TENSORS_SQL),
