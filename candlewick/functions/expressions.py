@@ -20,14 +20,13 @@ def unset_to_null(c: str | Column) -> Column:
 
 
 def text_to_double(c: str | Column) -> Column:
-    """Parse text as a double: null when empty, not numeric, NaN or the unset sentinel."""
-    v = F.trim(col(c)).try_cast("double")
-    return F.when(F.isnan(v) | (v == F.lit(UNSET_DOUBLE)), F.lit(None).cast("double")).otherwise(v)
+    """Parse text as a double: null unless it is a plain decimal number, and for the unset sentinel.
 
-
-def nan_to_null(c: str | Column) -> Column:
-    c = col(c)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+    A cast alone would also take the suffixes of Java's number literals (``12d``).
+    """
+    text = F.trim(col(c))
+    v = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(v != F.lit(UNSET_DOUBLE), v)
 
 
 def r1(c: str | Column) -> Column:
@@ -35,19 +34,12 @@ def r1(c: str | Column) -> Column:
     return F.rint(col(c) * 10.0) / 10.0
 
 
-def safe_div(a: str | Column, b: str | Column) -> Column:
-    """a / b, null when b is 0 or either side is null."""
-    return F.try_divide(col(a), col(b))
-
-
 def latest(value: str | Column, order: str | Column) -> Column:
     """The value of the row with the greatest ``order`` inside a group."""
     return F.max_by(col(value), col(order))
 
 
-def utc_from_seconds(c: str | Column) -> Column:
-    return F.timestamp_seconds(col(c))
-
-
-def utc_from_millis(c: str | Column) -> Column:
-    return F.timestamp_millis(col(c))
+def millis_to_time(c: str | Column) -> Column:
+    """A UTC time from epoch milliseconds; null before year 1 and after year 9999."""
+    c = col(c)
+    return F.when(c.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(c.try_cast("long")))

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from candlewick.session import fresh_path, use_utc
 from candlewick.sources import klines as kl
+from candlewick.sources.broker import latest_per_key
 from candlewick.sources.tables import stream_table, table_path
+from candlewick.sources.ticks import TICK_COLUMNS
 from candlewick.streaming.crypto import stream_trade_events
 from candlewick.streaming import feeds
 from candlewick.streaming import runner as rn
+from candlewick.streaming.tick_store import fill_tick_store
 
 
 def _folders(spark: SparkSession, name: str, path: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -35,13 +38,8 @@ def closed_candle_stream(
     use_utc(spark)
     path, checkpoint = _folders(spark, "candles", path, checkpoint)
     source = stream_table(spark, table_path(folder, "candle_messages"), "candle_messages", **source_options)
-    rn.run_batches(source, path, checkpoint, feeds.candle_batch)
-    rows = spark.read.parquet(f"{path}/candles")
-    merged = rn.merge_batches(
-        rows, ["symbol", "start_time"], F.struct("event_time", "recv_seq"),
-        [c for c in feeds.CANDLE_COLUMNS if c not in ("symbol", "start_time")], latest=False,
-    )
-    return merged.select(*feeds.CANDLE_COLUMNS)
+    stored = rn.run_batches(source, path, checkpoint, feeds.candle_batch, {"candles": kl.first_event_per_candle})
+    return kl.first_event_per_candle(stored["candles"]).select(*feeds.CANDLE_COLUMNS)
 
 
 def stream_ticks(
@@ -51,10 +49,8 @@ def stream_ticks(
     use_utc(spark)
     path, checkpoint = _folders(spark, "routed_ticks", path, checkpoint)
     source = stream_table(spark, table_path(folder, "tick_records"), "tick_records", **source_options)
-    rn.run_batches(source, path, checkpoint, feeds.tick_batch)
-    rows = spark.read.parquet(f"{path}/ticks")
-    cols = [c for c in feeds.TICK_COLUMNS if c != "seq"]
-    return rn.merge_batches(rows, ["seq"], F.col("batch"), cols, latest=False).select(*feeds.TICK_COLUMNS)
+    once = lambda rows: rows.dropDuplicates(["seq"])
+    return once(rn.run_batches(source, path, checkpoint, feeds.tick_batch, {"ticks": once})["ticks"])
 
 
 def stream_bars(
@@ -91,9 +87,22 @@ def top_of_book(
     use_utc(spark)
     path, checkpoint = _folders(spark, "top_of_book", path, checkpoint)
     source = stream_table(spark, table_path(folder, "quote_events"), "quote_events", **source_options)
-    rn.run_batches(source, path, checkpoint, feeds.quote_batch)
-    fields = rn.merge_batches(spark.read.parquet(f"{path}/fields"), ["symbol", "field"], F.col("seq"), ["value"])
-    return feeds.top_of_book(fields, spark.read.parquet(f"{path}/symbols").select("symbol"))
+    latest = lambda fields: latest_per_key(fields, ["symbol", "field"], "seq", ["seq", "value"])
+    stored = rn.run_batches(source, path, checkpoint, feeds.quote_batch, {"fields": latest, "symbols": DataFrame.distinct})
+    return feeds.top_of_book(latest(stored["fields"]), stored["symbols"])
+
+
+def tick_store_stream(
+    spark: SparkSession, folder: str, path: str | None = None, checkpoint: str | None = None, **source_options
+) -> DataFrame:
+    """The tick store, filled as tick records land: one row per valid print, each with its own millisecond.
+
+    Invalid prints are stored beside the ticks under ``quarantine``.
+    """
+    use_utc(spark)
+    path, checkpoint = _folders(spark, "tick_stream", path, checkpoint)
+    source = stream_table(spark, table_path(folder, "tick_records"), "tick_records", **source_options)
+    return fill_tick_store(source, path, checkpoint).select(*TICK_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect): what each stream's final table holds.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.expressions import millis_to_time
+
 KLINE_KEY = ["symbol", "bar_interval", "ts"]
 KLINE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
@@ -39,7 +41,7 @@ def split_pages(kline_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bars = rows.select(
         "page_id", "symbol", "bar_interval", "fetched_at",
-        F.timestamp_millis(_field(0).try_cast("double").try_cast("long")).alias("ts"),
+        millis_to_time(_field(0).try_cast("double")).alias("ts"),
         *[_field(i + 1).try_cast("double").alias(c) for i, c in enumerate(KLINE_COLUMNS)],
     ).where(F.col("ts").isNotNull())
     return bars, bad
@@ -110,9 +112,9 @@ def typed_candles(parsed: DataFrame) -> DataFrame:
     return closed.select(
         "recv_seq",
         "symbol",
-        F.timestamp_millis(F.col("start_time").try_cast("long")).alias("start_time"),
-        F.timestamp_millis(F.col("close_time").try_cast("long")).alias("close_time"),
-        F.timestamp_millis(F.col("event_ms")).alias("event_time"),
+        millis_to_time(F.col("start_time").try_cast("long")).alias("start_time"),
+        millis_to_time(F.col("close_time").try_cast("long")).alias("close_time"),
+        millis_to_time("event_ms").alias("event_time"),
         "bar_interval",
         *[_double(c) for c in ("open", "high", "low", "close", "volume")],
         F.col("trade_count").try_cast("long").alias("trade_count"),

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALL_LAST = 2
 TICK_COLUMNS = ["symbol", "ts", "seq", "price", "size", "exchange", "conditions", "past_limit", "unreported"]
 
 
-def _tagged(tick_records: DataFrame, cluster_seconds: int = 1) -> DataFrame:
+def validated_prints(tick_records: DataFrame, cluster_seconds: int = 1) -> DataFrame:
     """AllLast prints, copies collapsed, with the reason a print is rejected (null if valid).
 
     Rows are clustered by (symbol, block of ``cluster_seconds`` seconds),
@@ -30,9 +30,10 @@ def _tagged(tick_records: DataFrame, cluster_seconds: int = 1) -> DataFrame:
     return clustered.withColumn("reject_reason", F.when(bad_price, "price").when(bad_size, "size"))
 
 
-def _clean(good: DataFrame, max_offset_ms: int, keep_block: bool = False) -> DataFrame:
+def stamped_ticks(good: DataFrame, max_offset_ms: int, keep_block: bool = False, taken: Column | int = 0) -> DataFrame:
+    """Valid prints as ticks; ``taken`` is how many milliseconds of their second are in use already."""
     w = Window.partitionBy("symbol", "_block", "epoch_s").orderBy("seq")
-    offset = F.least(F.row_number().over(w) - 1, F.lit(max_offset_ms))
+    offset = F.least(F.row_number().over(w) - 1 + taken, F.lit(max_offset_ms))
     good = good.withColumn("ts", F.timestamp_millis(F.col("epoch_s") * 1000 + offset))
     mask = F.coalesce(F.col("mask"), F.lit(0))
     return good.select(
@@ -51,33 +52,14 @@ def load_tick_store(tick_records: DataFrame, path: str, quarantine: str, max_off
     for the two writes and released afterwards; a lost block is recomputed
     from its lineage.
     """
-    tagged = _tagged(tick_records).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = validated_prints(tick_records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tagged.where(F.col("reject_reason").isNotNull()).drop("_block").write.mode("overwrite").parquet(quarantine)
-        write_tick_store(_clean(tagged.where(F.col("reject_reason").isNull()), max_offset_ms), path)
+        write_tick_store(stamped_ticks(tagged.where(F.col("reject_reason").isNull()), max_offset_ms), path)
     finally:
         tagged.unpersist()
 
 
-def split_ticks(tick_records: DataFrame, max_offset_ms: int = 999) -> tuple[DataFrame, DataFrame]:
-    """Return (clean ticks, quarantined rows) from raw tick records.
-
-    Only AllLast prints are stored.  Copies of a record share its ``seq``
-    and collapse.  A print without a positive price or with a missing or
-    negative size is quarantined with a reason.  Whole-second times are made
-    unique by adding 0, 1, 2 ... ms in ``seq`` order within each
-    (symbol, second), capped at ``max_offset_ms``.
-
-    One shuffle: rows are clustered by (symbol, second), which serves both
-    the de-duplication and the offset window; a busy symbol spreads over
-    its seconds.
-    """
-    tagged = _tagged(tick_records)
-    bad = tagged.where(F.col("reject_reason").isNotNull()).drop("_block")
-    clean = _clean(tagged.where(F.col("reject_reason").isNull()), max_offset_ms)
-    return clean, bad
-
-
 def clean_ticks(tick_records: DataFrame, since=None, until=None, cluster_seconds: int | None = None) -> DataFrame:
     """Clean trade prints, optionally only those with ``since <= ts < until``.
 
@@ -95,8 +77,8 @@ def clean_ticks(tick_records: DataFrame, since=None, until=None, cluster_seconds
     if until is not None:
         end = F.lit(until).cast("timestamp")
         raw = raw.where(F.col("epoch_s") < F.ceil(F.unix_micros(end) / 1_000_000))
-    tagged = _tagged(raw, cluster_seconds or 1)
-    clean = _clean(tagged.where(F.col("reject_reason").isNull()), 999, keep_block=cluster_seconds is not None)
+    tagged = validated_prints(raw, cluster_seconds or 1)
+    clean = stamped_ticks(tagged.where(F.col("reject_reason").isNull()), 999, keep_block=cluster_seconds is not None)
     if since is not None:
         clean = clean.where(F.col("ts") >= F.lit(since).cast("timestamp"))
     if until is not None:

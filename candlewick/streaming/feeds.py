@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.expressions import millis_to_time
 from candlewick.sources import klines as kl
 
 # Tick-by-tick record types and their names.
@@ -106,7 +107,7 @@ def rt_volume(quotes: DataFrame) -> DataFrame:
         "seq", "symbol", "ts",
         F.try_element_at(parts, F.lit(1)).try_cast("double").alias("price"),
         F.try_element_at(parts, F.lit(2)).try_cast("long").alias("size"),
-        F.timestamp_millis(F.try_element_at(parts, F.lit(3)).try_cast("long")).alias("trade_time"),
+        millis_to_time(F.try_element_at(parts, F.lit(3)).try_cast("long")).alias("trade_time"),
         F.try_element_at(parts, F.col("_n") - 1).try_cast("double").alias("vwap"),
     )
 
