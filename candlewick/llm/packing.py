@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,6 @@ class _WordIds:
         self._learn(list(set(parts).difference(self.known)))
         return b"".join(map(self.known.__getitem__, parts))
 
-
     def _learn(self, parts: list[bytes]) -> None:
         """Encode new parts in one call, with a special token between them."""
         plain = [part for part in parts if b"<|" not in part]
@@ -55,6 +55,14 @@ class _WordIds:
                 self.known[part] = np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> _WordIds:
+    """Kept as long as the Python worker lives, so that a task knows the words of those before it."""
+    from tokenizers import Tokenizer
+
+    return _WordIds(Tokenizer.from_str(definition))
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode each text, append ``end_id`` and cut what is longer than ``capacity``.
 
@@ -70,9 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        words = _WordIds(Tokenizer.from_str(definition.value))
+        words = _word_ids(definition.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple[int, int, int, int]] = []
