@@ -17,7 +17,7 @@ from candlewick.session import fresh_path
 from candlewick.sources import klines as kl
 from candlewick.sources.bar_files import read_bar_csv, write_bar_csv
 from candlewick.sources import ticks as tk
-from candlewick.sources.broker import ingest_broker_bars, store_bars
+from candlewick.sources.broker import add_continuous_bars, ingest_broker_bars, store_bars
 
 
 def ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +98,16 @@ def broker_bar_ingest(spark: SparkSession, folder: str, path: str | None = None)
     return store_bars(ingest_broker_bars(bars, requests), path or fresh_path(spark, "bar_table"))
 
 
+def continuous_bars(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """One five-minute series per symbol: the broker's bars and, where it has none, bars of our own ticks."""
+    bars, requests = tables(spark, folder, "broker_bars", "bar_requests")
+    path = path or fresh_path(spark, "continuous_bars")
+    live = tick_bars_5min(spark, folder)
+    add_continuous_bars(live, "live", F.col("trade_count"), path)
+    history = ingest_broker_bars(bars, requests.where("bar_size = '5 mins' and what_to_show = 'TRADES'"))
+    return add_continuous_bars(history.withColumnRenamed("bar_count", "trade_count"), "history", F.col("seq"), path)
+
+
 def order_book(spark: SparkSession, folder: str) -> DataFrame:
     """The current book of every symbol: all levels of both sides after its latest subscription's operations."""
     (updates,) = tables(spark, folder, "depth_updates")
@@ -361,6 +371,15 @@ BROKER_BAR_INGEST_SQL = "WITH " + _BROKER_BARS + """
 SELECT * FROM ingested
 """
 
+CONTINUOUS_BARS_SQL = f"""
+WITH live AS ({TICK_BARS_5MIN_SQL}),
+{_BROKER_BARS},
+history AS (SELECT * FROM ingested WHERE bar_size = '5 mins' AND what_to_show = 'TRADES')
+SELECT symbol, ts, 'history' AS source, open, high, low, close, volume, bar_count AS trade_count FROM history
+UNION ALL
+SELECT symbol, ts, 'live', open, high, low, close, volume, trade_count FROM live ANTI JOIN history USING (symbol, ts)
+"""
+
 SERIES_EXTENT_SQL = "WITH " + _BROKER_BARS + """
 SELECT symbol, bar_size, min(low) AS low, max(high) AS high, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS bars
 FROM ingested GROUP BY symbol, bar_size

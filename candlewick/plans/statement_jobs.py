@@ -27,6 +27,12 @@ def statement_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return stm.statement_table(statement_load(spark, folder), "INC", years=3)
 
 
+def company_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """What does each company cost and owe, measured by its latest annual statements?"""
+    (listings,) = tables(spark, folder, "listings")
+    return stm.company_ratios(statement_load(spark, folder), listings)
+
+
 def consolidate_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Income, balance and cash-flow line items of every symbol in one labelled table, with every fiscal year."""
     return stm.all_years(statement_load(spark, folder))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.sources.parts import add_load
+
 BAR_KEY = ["symbol", "bar_size", "what_to_show", "ts"]
 BAR_COLUMNS = ["open", "high", "low", "close", "volume", "wap", "bar_count"]
 
@@ -47,13 +49,30 @@ def ingest_broker_bars(broker_bars: DataFrame, bar_requests: DataFrame) -> DataF
 def store_bars(incoming: DataFrame, path: str) -> DataFrame:
     """Add bars to the bar table at ``path`` and return the whole table.
 
-    Runs only append, with each bar's ``seq``; reading keeps the latest arrival
-    of every key.  So runs may come in any order or be repeated, a run never
-    rewrites the history, and an unreadable table is an error.
+    The latest arrival (``seq``) of every key counts, so runs may come in any order
+    or be repeated.  Runs are merged as they pile up.
+    """
+    latest = lambda bars: latest_per_key(bars, BAR_KEY, "seq", [*BAR_COLUMNS, "seq"])
+    return add_load(incoming, path, latest, ("bar_size",)).select(*BAR_KEY, *BAR_COLUMNS)
+
+
+CONTINUOUS_KEY = ["symbol", "ts"]
+CONTINUOUS_COLUMNS = ["source", "open", "high", "low", "close", "volume", "trade_count"]
+
+
+def add_continuous_bars(bars: DataFrame, source: str, version: Column, path: str) -> DataFrame:
+    """Add bars from ``history`` or ``live`` ticks to the series at ``path`` and return the whole series.
+
+    A bar from history replaces a live one, never the other way round; of bars from
+    the same source the one with the greatest ``version`` counts.  No bar mixes values.
     """
-    incoming.hint("rebalance", "bar_size").write.mode("append").partitionBy("bar_size").parquet(path)
-    stored = incoming.sparkSession.read.schema(incoming.schema).parquet(path)
-    return latest_per_key(stored, BAR_KEY, "seq", BAR_COLUMNS)
+    rows = bars.select(
+        *CONTINUOUS_KEY, F.lit(source).alias("source"), "open", "high", "low", "close",
+        F.col("volume").cast("long").alias("volume"), F.col("trade_count").cast("long").alias("trade_count"),
+        F.struct(F.lit(source == "history").alias("history"), version.cast("long").alias("version")).alias("rank"),
+    )
+    current = lambda parts: latest_per_key(parts, CONTINUOUS_KEY, "rank", [*CONTINUOUS_COLUMNS, "rank"])
+    return add_load(rows, path, current).select(*CONTINUOUS_KEY, *CONTINUOUS_COLUMNS)
 
 
 def series_bars(

@@ -83,6 +83,28 @@ def line_items(documents: DataFrame) -> DataFrame:
     )
 
 
+RATIO_ITEMS = {"RVN": "INC", "NIN": "INC", "TCA": "BAL", "TCL": "BAL", "TLB": "BAL", "TEQ": "BAL"}  # code: statement
+
+
+def company_ratios(items: DataFrame, listings: DataFrame) -> DataFrame:
+    """Valuation and balance ratios of each company at its latest fiscal year end.
+
+    A ratio without one of its values, or with a divisor of 0, is null; an older year never
+    fills in.  Growth compares revenue with that of the year end before.
+    """
+    item = lambda code, statement: F.max(F.when((F.col("code") == code) & (F.col("statement") == statement), F.col("value"))).alias(code)
+    years = items.where("end_date is not null").groupBy("symbol", "end_date").agg(*[item(c, s) for c, s in RATIO_ITEMS.items()])
+    before = F.lag("RVN").over(Window.partitionBy("symbol").orderBy("end_date")).alias("before")
+    columns = ["end_date", *RATIO_ITEMS, "before"]
+    latest = years.select("*", before).groupBy("symbol").agg(F.max_by(F.struct(*columns), "end_date").alias("y")).select("symbol", "y.*")
+    return latest.join(listings.select("symbol", "market_cap"), "symbol", "left").select(
+        "symbol", "end_date", "market_cap",
+        F.try_divide("market_cap", "NIN").alias("pe_ratio"), F.try_divide("market_cap", "TEQ").alias("price_to_book"),
+        F.try_divide("NIN", "TEQ").alias("return_on_equity"), (F.try_divide("RVN", "before") - 1).alias("revenue_growth"),
+        F.try_divide("TCA", "TCL").alias("current_ratio"), F.try_divide("TLB", "TEQ").alias("debt_to_equity"),
+    )
+
+
 def all_years(line_items_df: DataFrame) -> DataFrame:
     """One row per line item of every statement, with ``years``: (end_date, value) of each fiscal year, latest first."""
     years = F.sort_array(F.collect_list(F.struct("end_date", "value")), asc=False)

@@ -15,8 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.sources.parts import read_parts, store_part
 from candlewick.sources.ticks import stamped_ticks, validated_prints
-from candlewick.streaming.runner import read_parts, store_part
 
 STORED = (
     "symbol string, ts timestamp, seq long, price double, size long, exchange string, conditions string, "

@@ -129,3 +129,22 @@ def test_bad_dates_and_times_do_not_stop_a_job(spark):
     bars, _ = klines.split_pages(pages)
     assert bars.count() == 1
 
+
+
+def test_company_ratios_take_no_older_year(spark):
+    import datetime as dt
+
+    from candlewick.sources.statements import company_ratios
+
+    old, new = dt.date(2023, 12, 31), dt.date(2024, 12, 31)
+    items = [
+        ("A", old, "INC", "RVN", 50.0), ("A", new, "INC", "RVN", 60.0), ("A", new, "INC", "NIN", -5.0), ("A", new, "BAL", "TEQ", 20.0),
+        ("A", new, "CAS", "NIN", 99.0), ("A", old, "BAL", "TCA", 7.0), ("A", new, "BAL", "TCL", 3.0), ("A", new, "BAL", "TLB", 10.0),
+        ("B", new, "BAL", "TEQ", 0.0), ("B", new, "BAL", "TLB", 4.0), ("B", None, "INC", "NIN", 1.0), ("C", None, "INC", "NIN", 1.0),
+    ]
+    table = spark.createDataFrame(items, "symbol string, end_date date, statement string, code string, value double")
+    listings = spark.createDataFrame([("A", 100.0), ("C", 1.0)], "symbol string, market_cap double")
+    assert {tuple(r) for r in company_ratios(table, listings).collect()} == {
+        ("A", new, 100.0, -20.0, 5.0, -0.25, 60.0 / 50.0 - 1, None, 0.5),
+        ("B", new, None, None, None, None, None, None, None),
+    }

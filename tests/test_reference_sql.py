@@ -75,6 +75,7 @@ CASES = {
     "build_instruments": (mj.build_instruments, mj.BUILD_INSTRUMENTS_SQL),
     "label_encode": (mj.label_encode, mj.LABEL_ENCODE_SQL),
     "broker_bar_ingest": (mj.broker_bar_ingest, mj.BROKER_BAR_INGEST_SQL),
+    "continuous_bars": (mj.continuous_bars, mj.CONTINUOUS_BARS_SQL),
     "series_extent": (mj.series_extent, mj.SERIES_EXTENT_SQL),
     "screen_movers": (mj.screen_movers, mj.SCREEN_MOVERS_SQL),
     "screen_gainers": (mj.screen_gainers, mj.SCREEN_GAINERS_SQL),

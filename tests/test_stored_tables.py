@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from candlewick.operators import options, orders
 from candlewick.session import fresh_path
-from candlewick.sources.broker import BAR_COLUMNS, BAR_KEY, store_bars
+from candlewick.sources.broker import BAR_COLUMNS, BAR_KEY, add_continuous_bars, store_bars
 
 
 def test_bar_table_is_the_same_for_any_order_of_runs(spark):
@@ -23,6 +25,18 @@ def test_bar_table_is_the_same_for_any_order_of_runs(spark):
     assert tables == [[(0, 1.0), (5, 1.2), (10, 1.3)]] * 4
 
 
+def test_history_replaces_live_bars_and_never_the_other_way_round(spark):
+    schema = "symbol string, ts timestamp, open double, high double, low double, close double, volume long, trade_count long, seq long"
+    bar = lambda minute, close, seq: ("A", dt.datetime(2025, 3, 3, 15, minute), 1.0, 2.0, 0.5, close, None, seq, seq)
+    loads = [("live", [bar(0, 1.0, 5), bar(5, 1.1, 5)]), ("live", [bar(5, 1.2, 9), bar(10, 1.3, 1)]), ("history", [bar(0, None, 1)])]
+    for order in ((0, 1, 2), (2, 1, 0), (1, 2, 0, 1, 0, 2, 2, 0, 1, 0)):
+        path = fresh_path(spark, "series-test")
+        for i in order:
+            source, rows = loads[i]
+            series = add_continuous_bars(spark.createDataFrame(rows, schema), source, F.col("seq"), path)
+        assert sorted((r.ts.minute, r.source, r.close) for r in series.collect()) == [(0, "history", None), (5, "live", 1.2), (10, "live", 1.3)]
+
+
 def test_no_stop_without_a_price(spark):
     longs = spark.createDataFrame([("a", "NEW", 5.0, 1.0), ("a", "OLD", 5.0, 1.0)], "account string, symbol string, position double, avg_cost double")
     active = spark.createDataFrame([("a", "NEW", 7), ("a", "OLD", 8)], "account string, symbol string, order_id long")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from candlewick.plans import stream_jobs as sj
 from candlewick.plans.market_jobs import TICK_STORE_LOAD_SQL
 from candlewick.plans import strategy_jobs as stj
+from candlewick.sources.parts import read_parts, store_part
 from candlewick.streaming.crypto import trade_events
-from candlewick.streaming.runner import read_parts, store_part
 from oracle import assert_same, duck
 
 
