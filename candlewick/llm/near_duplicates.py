@@ -28,11 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
-from candlewick.llm.words import WordHasher, Words, mix, run_hashes, run_starts, spaced_words, utf8
+from candlewick.llm.words import WordHasher, Words, mix, run_hashes, run_starts, sliced, spaced_words, utf8
 from candlewick.session import fresh_path
 
 SIGNATURE_WORDS = 8  # 64-bit words of the signature
 SLICE_SHINGLES = 3_000_000  # shingles that one task counts
+COUNTED_AT_ONCE = 12 << 20  # bytes of text whose common shingles are sent once
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +75,7 @@ def _classes(texts: DataFrame, size: int) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
-        for batch in batches:
+        for batch in sliced(batches):
             values, bounds = shingle_sets(hasher.words(batch.column("text")), size)
             made = [pa.array(np.diff(bounds).astype(np.int64)), pa.array(_digests(values, bounds).view(np.int64))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", "n_shingles", "digest"])
@@ -85,7 +86,7 @@ def _classes(texts: DataFrame, size: int) -> DataFrame:
 def _shared_counts(texts: DataFrame, size: int, slices: int) -> DataFrame:
     """``digest`` and ``shared``, how many of the set's shingles another set has too.
 
-    Shingles are counted in slices of the hash space.  A batch sends each of its
+    Shingles are counted in slices of the hash space.  A run of texts sends each of its
     shingles once, packed: one found in several of its own sets is known to be
     shared, so a very common shingle costs one entry a batch.  Hashes are cut to
     32 bits within a slice, which can only raise a count.
@@ -93,7 +94,7 @@ def _shared_counts(texts: DataFrame, size: int, slices: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
-        for batch in batches:
+        for batch in sliced(batches, size=COUNTED_AT_ONCE):
             values, bounds = shingle_sets(hasher.words(batch.column("text")), size)
             digests = _digests(values, bounds)
             _, one_each = np.unique(digests, return_index=True)
@@ -159,7 +160,7 @@ def _shingle_rows(texts: DataFrame, size: int) -> DataFrame:
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
-        for batch in batches:
+        for batch in sliced(batches):
             values, bounds = shingle_sets(hasher.words(batch.column("text")), size)
             owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
             yield pa.RecordBatch.from_arrays(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.llm.words import WordHasher, mix, run_hashes, run_starts, spaced_words, text_buffer, utf8
+from candlewick.llm.words import WordHasher, mix, run_hashes, run_starts, sliced, spaced_words, text_buffer, utf8
 
 ANCHOR_WORDS = 8
 SKETCH_WIDTH = 1 << 40  # cells a line; only cells in use are stored
@@ -72,7 +72,7 @@ def _copies(texts: DataFrame, window: int) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
-        for batch in batches:
+        for batch in sliced(batches):
             words = hasher.words(batch.column("text"))
             counts = words.counts
             owner = np.repeat(np.arange(len(counts)), counts)
@@ -99,7 +99,7 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
-        for batch in batches:
+        for batch in sliced(batches):
             words = hasher.words(batch.column("text"))
             _, owner, anchor = _windows(words.first, words.hashes, window)
             owner, anchor = _distinct(owner, anchor)
@@ -120,7 +120,7 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
-        for batch in batches:
+        for batch in sliced(batches):
             words = hasher.words(batch.column("text"))
             starts, owner, anchor = _windows(words.first, words.hashes, window)
             kept = _marked(batch, "anchors", owner, anchor)
@@ -158,25 +158,27 @@ def remove_repeats(docs: DataFrame, window: int = 50, keep_spacing: bool = False
         [T.StructField(f.name, T.StringType() if f.name == "text" else f.dataType) for f in docs.schema]
     )
     schema = schema.add("n_words", "long").add("n_removed", "long")
-    marks = repeated_windows(docs, window).select(F.col("doc_id").alias("__doc"), F.col("repeats").alias("__repeats"))
-    joined = docs.join(marks, docs["doc_id"] == marks["__doc"], "left")
-    joined = joined.withColumn("__copy", F.col("__doc").isNotNull() & F.col("__repeats").isNull()).drop("__doc")
+    longest = max(docs.columns, key=len)
+    doc, repeats, copied = (f"{longest}_{name}" for name in ("doc", "repeats", "copied"))  # no column of docs
+    marks = repeated_windows(docs, window).select(F.col("doc_id").alias(doc), F.col("repeats").alias(repeats))
+    joined = docs.join(marks, docs["doc_id"] == marks[doc], "left")
+    joined = joined.withColumn(copied, F.col(doc).isNotNull() & F.col(repeats).isNull()).drop(doc)
     joined = joined.withColumn("text", utf8(F.col("text")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
-        for batch in batches:
+        for batch in sliced(batches):
             column = batch.column("text")
             words = hasher.words(column)
             counts = words.counts
             data, _ = text_buffer(column)
             gone = np.zeros(len(words.hashes) + 1, np.int64)
             starts, owner = run_starts(words.first, window)
-            if len(starts) and batch.column("__repeats").null_count < len(batch):
-                hit = starts[_marked(batch, "__repeats", owner, run_hashes(words.hashes, window)[starts])]
+            if len(starts) and batch.column(repeats).null_count < len(batch):
+                hit = starts[_marked(batch, repeats, owner, run_hashes(words.hashes, window)[starts])]
                 np.add.at(gone, hit, 1)
                 np.add.at(gone, hit + window, -1)
-            copy = batch.column("__copy").to_numpy(zero_copy_only=False)
+            copy = batch.column(copied).to_numpy(zero_copy_only=False)
             gone = (np.cumsum(gone[:-1]) > 0) | np.repeat(copy, counts)
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
             texts = column.to_pylist()

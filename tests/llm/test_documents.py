@@ -165,3 +165,13 @@ def test_components_of_chains_rings_and_stars(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {n: n - n % 100 for pair in links for n in pair}
     assert len(found) == len({n for pair in links for n in pair})
+
+
+def test_columns_with_clashing_names_pass_through(spark):
+    # Made-up texts with a shared passage; columns have the names that an implementation might use.
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"{passage} own{i} text{i}" if i % 2 else f"other{i} " * 5, "a", "b", None) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, __repeats string, __copy string, doc string").coalesce(1)
+    cut = remove_repeats(docs)
+    assert set(docs.columns) < set(cut.columns)
+    assert {r.doc_id: (r.n_removed, r["__repeats"], r["__copy"]) for r in cut.collect()} == {i: (60 if i % 2 and i > 1 else 0, "a", "b") for i in range(40)}
