@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.llm.words import WordHasher, mix, run_hashes, run_starts, spaced_words, text_buffer, utf8
+from candlewick.llm.words import WordHasher, mix, run_hashes, run_starts, sliced, spaced_words, text_buffer, utf8
 
 ANCHOR_WORDS = 8
 SKETCH_WIDTH = 1 << 40  # cells a line; only cells in use are stored
@@ -72,7 +72,7 @@ def _copies(texts: DataFrame, window: int) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
-        for batch in batches:
+        for batch in sliced(batches):
             words = hasher.words(batch.column("text"))
             counts = words.counts
             owner = np.repeat(np.arange(len(counts)), counts)
@@ -99,7 +99,7 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
-        for batch in batches:
+        for batch in sliced(batches):
             words = hasher.words(batch.column("text"))
             _, owner, anchor = _windows(words.first, words.hashes, window)
             owner, anchor = _distinct(owner, anchor)
@@ -108,19 +108,16 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
             )
 
     cells = [F.pmod("anchor", F.lit(SKETCH_WIDTH)), F.pmod(F.xxhash64("anchor"), F.lit(SKETCH_WIDTH))]
-    seen = texts.mapInArrow(anchors, "doc_id long, anchor long").select(
-        "doc_id", "anchor", *[c.alias(f"cell{i}") for i, c in enumerate(cells)]
-    )
-    estimated = seen
-    for line in ("cell0", "cell1"):
-        often = seen.groupBy(line).agg(F.count("*").alias("documents")).where("documents > 1")
-        estimated = estimated.join(often, line, "left_semi")
+    seen = estimated = texts.mapInArrow(anchors, "doc_id long, anchor long")
+    for cell in cells:  # each line's cells are made where they are joined, so no row carries both
+        often = seen.groupBy(cell.alias("cell")).agg(F.count("*").alias("documents")).where("documents > 1")
+        estimated = estimated.withColumn("cell", cell).join(often, "cell", "left_semi").drop("cell")
     suspects = estimated.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     suspects = suspects.join(copies, "doc_id", "left_anti")
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
-        for batch in batches:
+        for batch in sliced(batches):
             words = hasher.words(batch.column("text"))
             starts, owner, anchor = _windows(words.first, words.hashes, window)
             kept = _marked(batch, "anchors", owner, anchor)
@@ -167,7 +164,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, keep_spacing: bool = False
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=False))
-        for batch in batches:
+        for batch in sliced(batches):
             column = batch.column("text")
             words = hasher.words(column)
             counts = words.counts
