@@ -30,11 +30,18 @@ def join_latest(
     counts.  Rows without key, time or earlier record get nulls.  No two columns of ``rows``
     and ``values`` may share a name.
     """
-    block = F.floor(F.col("_at") / (block_seconds * 1_000_000)).alias("_block")
+    return join_at(rows, records, key, F.unix_micros(at), F.unix_micros(record_at), order, values, block_seconds * 1_000_000)
+
+
+def join_at(
+    rows: DataFrame, records: DataFrame, key: str, at: Column, record_at: Column, order: str, values: dict[str, Column], block: int
+) -> DataFrame:
+    """Like ``join_latest``, along any line of long numbers, cut into blocks of ``block``."""
+    block = F.floor(F.col("_at") / block).alias("_block")
     row = F.struct(*rows.columns).alias("_row")
-    left = rows.select(F.col(key).alias("_key"), F.unix_micros(at).alias("_at"), F.lit(LAST).alias("_order"), row)
+    left = rows.select(F.col(key).alias("_key"), at.alias("_at"), F.lit(LAST).alias("_order"), row)
     right = records.select(
-        F.col(key).alias("_key"), F.unix_micros(record_at).alias("_at"), F.col(order).alias("_order"),
+        F.col(key).alias("_key"), record_at.alias("_at"), F.col(order).alias("_order"),
         F.struct(*[c.alias(name) for name, c in values.items()]).alias("_found"),
     )
     left, right = left.select("*", block), right.where("_key is not null and _at is not null").select("*", block)

@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from candlewick.operators.scan import ordered_scan
 
@@ -174,3 +175,40 @@ def restarted_signals(candles, spec: RestartedSignals = RestartedSignals(), key:
         return frame
 
     return ordered_scan(candles, key, [order], kernel, schema, lookback=spec.window - 1)
+
+
+def backtest_bot(candles, spec: RestartedSignals = RestartedSignals(), target: float = 1.01, key: str = "symbol", order: str = "ts"):
+    """What the buy and sell rules earn on each series, next to holding it.
+
+    ``candles`` needs ``key``, ``order``, ``high``, ``low`` and ``close``, all
+    set.  A bar first closes a long position at its close, if the sell rule
+    fires or its low lies above ``target`` times the entry price; then a flat
+    one enters at the close if the buy rule fires.  A position still open at the
+    last bar leaves there.  Indicators and positions share one ordered scan.
+    Returns ``key``, ``trades``, ``wins``, ``growth`` and ``hold_growth``.
+    """
+    rows = candles.select(key, order, "high", "low", "close")
+    counted = {"trades": np.int64, "wins": np.int64, "growth": float}
+    fields = [StructField(c, LongType() if kind is np.int64 else DoubleType()) for c, kind in counted.items()]
+
+    def kernel(frame: pd.DataFrame, n_old: int, state: dict) -> pd.DataFrame:
+        signals = spec.frames(frame, n_old, state)
+        trades, wins, growth, entry = state.get("account", (0, 0, 1.0, None))
+        so_far = []
+        bars = frame.iloc[n_old:]
+        for low, close, buy, sell in zip(bars["low"].tolist(), bars["close"].tolist(), signals["buy"].tolist(), signals["sell"].tolist()):
+            if entry is not None and (sell or low > entry * target):
+                trades, wins, growth, entry = trades + 1, wins + (close > entry), growth * (close / entry), None
+            if entry is None and buy:
+                entry = close
+            # The account as if its open position left at this bar.
+            is_open = entry is not None
+            so_far.append((trades + is_open, wins + (is_open and close > entry), growth * (close / entry) if is_open else growth))
+        state["account"] = (trades, wins, growth, entry)
+        for (name, kind), values in zip(counted.items(), zip(*so_far)):
+            frame[name] = np.concatenate([np.zeros(n_old, kind), np.array(values, kind)])
+        return frame
+
+    walked = ordered_scan(rows, key, [order], kernel, StructType([*rows.schema.fields, *fields]), lookback=spec.window - 1)
+    ends = walked.groupBy(key).agg(F.max_by(F.struct(*counted, "close"), order).alias("end"), F.min_by("close", order).alias("first"))
+    return ends.select(key, *[f"end.{c}" for c in counted], (F.col("end.close") / F.col("first")).alias("hold_growth"))

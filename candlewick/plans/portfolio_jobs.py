@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import portfolio as pf
-from candlewick.plans.account_jobs import TRADE_LOG_SQL
-from candlewick.plans.common import tables
+from candlewick.operators import risk
+from candlewick.plans.account_jobs import CURRENT_POSITIONS_SQL, TRADE_LOG_SQL
+from candlewick.plans.common import daily_bars, tables
 from candlewick.plans.market_jobs import TICKS_CTE
+from candlewick.plans.sql_parts import bars_cte
 from candlewick.sources.ticks import clean_ticks
 
 
@@ -29,6 +31,23 @@ def portfolio_valuation(spark: SparkSession, folder: str) -> DataFrame:
     return pf.portfolio_valuation(updates, clean_ticks(ticks))
 
 
+def realized_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """What did each settled buy and sell earn, first in, first out?"""
+    (reports,) = tables(spark, folder, "execution_reports")
+    return pf.realized_trades(reports)
+
+
+def value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How much could each account lose in a day, going by the past daily moves of what it holds?"""
+    (positions,) = tables(spark, folder, "position_events")
+    return risk.value_at_risk(positions, daily_bars(spark, folder))
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stocks move together from day to day?"""
+    return risk.return_correlations(daily_bars(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) of each job over the feed tables.
 
 _UNSET = "1.7976931348623157E308"
@@ -75,3 +94,44 @@ SELECT h.account, h.symbol, h.sec_type, h.currency, h.ts, h.position,
   round((nullif(h.market_price, {_UNSET}) / p.last_trade - 1) * 100, 6) AS price_gap
 FROM held h ASOF LEFT JOIN prices p ON h.symbol = p.symbol AND epoch_us(h.ts) >= epoch_us(p.ts)
 """
+
+REALIZED_TRADES_SQL = f"""
+WITH f AS (
+  SELECT *, sum(shares) OVER (PARTITION BY account, symbol, side ORDER BY ts, trade_key) AS stop FROM ({TRADE_LOG_SQL})
+  WHERE side IN ('BOT', 'SLD') AND account IS NOT NULL AND symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL AND shares > 0
+), p AS (
+  SELECT b.account, b.symbol, b.trade_key AS buy_key, s.trade_key AS sell_key, least(b.ts, s.ts) AS opened_ts, greatest(b.ts, s.ts) AS closed_ts,
+    round(least(b.stop, s.stop) - greatest(b.stop - b.shares, s.stop - s.shares), 6) AS shares, s.price - b.price AS gain,
+    coalesce(b.commission, 0) / b.shares + coalesce(s.commission, 0) / s.shares AS fee
+  FROM f b JOIN f s ON b.account = s.account AND b.symbol = s.symbol AND b.side = 'BOT' AND s.side = 'SLD'
+)
+SELECT account, symbol, buy_key, sell_key, opened_ts, closed_ts, shares, round(fee * shares, 6) AS commission,
+  round(shares * gain - fee * shares, 6) AS profit
+FROM p WHERE shares > 0
+"""
+
+_RETURNS = "WITH " + bars_cte("1 day", "TRADES", "daily") + """,
+returns AS (
+  SELECT symbol, CAST(ts AS DATE) AS day, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS ret FROM daily
+)"""
+
+VALUE_AT_RISK_SQL = _RETURNS + f""",
+held AS (
+  SELECT p.account, p.currency, p.symbol, p.position * l.latest AS value, l.symbol IS NULL AS unpriced
+  FROM ({CURRENT_POSITIONS_SQL}) p LEFT JOIN (SELECT symbol, arg_max(close, ts) AS latest FROM daily GROUP BY symbol) l ON l.symbol = p.symbol
+  WHERE p.sec_type <> 'CASH'
+), results AS (
+  SELECT account, currency, sum(value * ret) AS result FROM held JOIN returns USING (symbol) WHERE ret IS NOT NULL GROUP BY account, currency, day
+), lists AS (SELECT account, currency, list(result ORDER BY result) AS r FROM results GROUP BY ALL)
+SELECT h.account, h.currency, h.market_value, coalesce(len(r), 0) AS scenarios, -r[(len(r) + 19) // 20] AS var_95,
+  -list_avg(r[1:(len(r) + 19) // 20]) AS shortfall_95, h.unpriced
+FROM (SELECT account, currency, coalesce(sum(value), 0) AS market_value, count(*) FILTER (WHERE unpriced) AS unpriced FROM held GROUP BY ALL) h
+LEFT JOIN lists USING (account, currency)
+"""
+
+RETURN_CORRELATIONS_SQL = _RETURNS + """
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
+  CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS correlation
+FROM returns a JOIN returns b ON a.day = b.day AND a.symbol < b.symbol
+WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL GROUP BY ALL
+"""

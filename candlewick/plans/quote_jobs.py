@@ -10,6 +10,7 @@ from candlewick.operators import book as bk
 from candlewick.operators import quotes as qt
 from candlewick.operators import screens as sc
 from candlewick.operators.account import trade_log
+from candlewick.operators.audit import feed_audit as audit_feed
 from candlewick.plans.account_jobs import TRADE_LOG_SQL
 from candlewick.plans.common import tables
 from candlewick.plans.market_jobs import KLINE_BARS_CTE, TICKS_CTE, hourly_klines
@@ -59,6 +60,12 @@ def scan_board(spark: SparkSession, folder: str) -> DataFrame:
     return sc.scan_board(clean_ticks(ticks, cluster_seconds=3600), listings)
 
 
+def feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ticks of each day came twice, late, unusable or outside trading hours?"""
+    (ticks,) = tables(spark, folder, "tick_records")
+    return audit_feed(ticks)
+
+
 # Reference SQL (DuckDB dialect) of each job over the feed tables.
 
 QUOTES_CTE = """quotes AS (
@@ -159,3 +166,18 @@ SELECT scan, CAST(rank AS INTEGER) AS rank, symbol, value FROM (
   SELECT *, row_number() OVER (PARTITION BY scan ORDER BY value * sign DESC, symbol) AS rank FROM scans WHERE value IS NOT NULL
 ) WHERE rank <= 25
 """
+
+FEED_AUDIT_SQL = """
+WITH records AS (SELECT DISTINCT ON (seq) *, count(*) OVER (PARTITION BY seq) AS copies FROM tick_records),
+timed AS (
+  SELECT *, make_timestamp(epoch_s * 1000000) AS ts, greatest(0, coalesce(max(epoch_s) OVER (
+      PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_s, 0)) AS delay,
+    coalesce(CASE WHEN tick_type IN (1, 2) THEN price > 0 AND size >= 0 WHEN tick_type = 3 THEN bid > 0 AND ask > 0
+      WHEN tick_type = 4 THEN price > 0 END, false) AS usable
+  FROM records
+)
+SELECT symbol, CAST(ts AS DATE) AS day, tick_type, count(*) AS records, CAST(sum(copies - 1) AS BIGINT) AS repeats,
+  count(*) FILTER (WHERE delay > 0) AS late, max(delay) AS max_delay_s, count(*) FILTER (WHERE NOT usable) AS invalid,
+  count(*) FILTER (WHERE isodow(ts) > 5 OR CAST(ts AS TIME) < TIME '14:30:00' OR CAST(ts AS TIME) >= TIME '21:00:00') AS off_hours
+FROM timed GROUP BY ALL
+"""

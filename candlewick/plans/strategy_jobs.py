@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import performance as perf
 from candlewick.operators import strategy as st
 from candlewick.plans import sql_parts as _sp
-from candlewick.operators.restarted import RestartedSignals, restarted_signals
+from candlewick.operators.restarted import RestartedSignals, backtest_bot, restarted_signals
 from candlewick.plans.common import five_minute_bars, tables
 from candlewick.sources import klines as kl
 from candlewick.session import cut_lineage
@@ -211,6 +211,12 @@ def closed_candles(spark, folder: str) -> DataFrame:
     return candles.select("symbol", F.col("start_time").alias("ts"), "open", "high", "low", "close", "volume")
 
 
+def crypto_bot_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What would the exchange bot have earned on each coin's hourly bars, next to holding it?"""
+    (pages,) = tables(spark, folder, "kline_pages")
+    return backtest_bot(kl.kline_bars(pages, "1h").where("high is not null and low is not null and close > 0"))
+
+
 def signal_crypto(spark: SparkSession, folder: str) -> DataFrame:
     """Buy and sell flags per closed candle from MACD(9,26,6), stochastic(9,3) smoothed and
     ADX(20), all recomputed on the last 100 candles; 'rising' and 'falling' compare

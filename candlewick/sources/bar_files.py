@@ -36,3 +36,29 @@ def read_bar_csv(spark: SparkSession, path: str, symbols=None) -> DataFrame:
     if symbols is not None:
         df = df.where(F.col("symbol").isin(list(symbols)))
     return df.select("symbol", "ts", "open", "high", "low", "close", "volume")
+
+
+EXPORTED_NAME = r"^(.*)_[^_]*_[^_]*_([^_]*)\.csv$"  # symbol, start, end and bar interval
+
+
+def read_exported_bars(spark: SparkSession, path: str) -> DataFrame:
+    """All bar files of a folder that are named ``symbol_start_end_interval.csv``, as one table.
+
+    Files come in two layouts, told apart by their headers: ``epoch`` has the time once
+    more in milliseconds, ``adjusted`` has an adjusted close.  Columns are found by their
+    names in each file's own header.  Empty fields and texts that are no numbers are null.
+    """
+    cells = [f"c{i}" for i in range(7)]
+    lines = spark.read.schema(", ".join(f"{c} string" for c in cells)).csv(path)
+    lines = lines.select(F.col("_metadata.file_name").alias("file"), F.array(*cells).alias("cells"))
+    is_header = F.array_contains("cells", "time")
+    headers = lines.where(is_header).select("file", F.col("cells").alias("names")).distinct()
+    both = lines.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
+    cell = lambda name: F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+    return both.select(
+        F.regexp_extract("file", EXPORTED_NAME, 1).alias("symbol"),
+        F.regexp_extract("file", EXPORTED_NAME, 2).alias("bar_interval"),
+        F.try_to_timestamp(cell("time")).alias("ts"),
+        F.when(F.array_contains("names", "adj_close"), "adjusted").otherwise("epoch").alias("layout"),
+        *[cell(name).try_cast("double").alias(name) for name in ("open", "high", "low", "close", "adj_close", "volume")],
+    )

@@ -89,6 +89,10 @@ CASES = {
     "scan_board": (qj.scan_board, qj.SCAN_BOARD_SQL),
     "daily_pnl": (pj.daily_pnl, pj.DAILY_PNL_SQL),
     "position_reconciliation": (pj.position_reconciliation, pj.POSITION_RECONCILIATION_SQL),
+    "realized_trades": (pj.realized_trades, pj.REALIZED_TRADES_SQL),
+    "value_at_risk": (pj.value_at_risk, pj.VALUE_AT_RISK_SQL),
+    "return_correlations": (pj.return_correlations, pj.RETURN_CORRELATIONS_SQL),
+    "feed_audit": (qj.feed_audit, qj.FEED_AUDIT_SQL),
     "portfolio_valuation": (pj.portfolio_valuation, pj.PORTFOLIO_VALUATION_SQL),
     "minmax_scale": (mo.minmax_scale, mo.MINMAX_SCALE_SQL),
     "supervised_frame": (mo.supervised_frame, mo.SUPERVISED_FRAME_SQL),
