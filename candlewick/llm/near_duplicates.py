@@ -11,9 +11,9 @@ documents must share one of them.  The steps, each over all documents:
    position and a signature of the remaining shingles, and every surviving pair
    is verified once on the full sets.
 
-Groups of near copies never become all their pairs: first each prefix shingle
-compares its documents with one of them, another for every shingle, and the last
-join only compares documents that are not yet connected.
+Groups of near copies never become all their pairs: in each round every prefix shingle
+compares its documents with one of them, another for every shingle and round, until few
+pairs are left or a round links nothing new.  The last join then compares all documents that are not yet connected.
 """
 
 from __future__ import annotations
@@ -215,7 +215,27 @@ def _overlap_possible(a: str, b: str, percent: int) -> Column:
     )
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: int = 1) -> DataFrame:
+def _first_of_equals(prefix: DataFrame) -> DataFrame:
+    """One shingle for all those that stand in the same prefixes: the rarest, by its place.
+
+    They would make the same pairs over and over.  A pair's first common shingle always stays,
+    so the positional filter holds.  Shingles of a single prefix make no pair.
+    """
+    where = prefix.groupBy("shingle").agg(
+        F.count("*").alias("documents"), F.bit_xor(F.xxhash64("doc")).alias("which"), F.min(F.struct("doc", "place")).alias("first")
+    )
+    same = where.where("documents > 1").groupBy("documents", "which", "first.doc")
+    return same.agg(F.min_by("shingle", "first.place").alias("shingle")).select("shingle")
+
+
+def _few_pairs(marked: DataFrame) -> bool:
+    """Whether joining all prefixes that are still apart makes no more pairs than there are prefix rows."""
+    sizes = marked.groupBy("shingle").agg(F.count("*").alias("all"), F.count_if("apart").alias("apart"))
+    found = sizes.agg(F.sum(F.col("all").cast("double") * F.col("apart")).alias("pairs"), F.sum("all").alias("rows")).first()
+    return (found["pairs"] or 0) <= (found["rows"] or 0)
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: int = 5) -> DataFrame:
     """Group documents that are connected by similarity of ``percent`` or more.
 
     ``docs`` has ``doc_id`` (long, unique) and ``text``.  Words lie between
@@ -224,7 +244,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
     per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     id it is connected with, itself included.  Documents with a null or empty
     text have an empty set and are linked with nothing; rows without an id are
-    returned without a component and take no part.
+    returned without a component and take no part.  ``rounds`` bounds the rounds before the last
+    join; it changes the work, never the result.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", utf8(F.col("text")).alias("text"))
@@ -247,24 +268,30 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
     prefix = sets.select("doc", "n", "signature", own.alias("own"), F.posexplode(F.slice("shingles", F.lit(1), F.greatest(F.lit(0), _rarest(F.col("n"), percent) - own).cast("int"))))
     prefix = _stored(prefix.select("doc", "n", "own", "signature", (F.col("own") + F.col("pos")).alias("place"), F.col("col").alias("shingle")), "prefixes")
 
+    prefix = _stored(prefix.join(_first_of_equals(prefix), "shingle", "left_semi"), "joined-prefixes")
+
     entry = ("doc", "n", "own", "signature", "place", "part")
     links = spark.createDataFrame([], "a long, b long")
     groups = prefix.select("*", F.col("doc").alias("part"))
-    for turn in range(rounds + 1):
+    last, turn, found, known = False, 0, 0, -1
+    while not last:
         mixed = groups.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct(*entry), F.xxhash64("doc", "shingle", F.lit(turn))).alias("hub")).where("low < high")
-        left = groups.join(mixed.select("shingle", "hub"), "shingle").where("part <> hub.part")
-        if turn < rounds:
-            pairs = left.select(F.struct(*entry).alias("x"), F.col("hub").alias("y"))
+        marked = groups.join(mixed.select("shingle", "hub"), "shingle").withColumn("apart", F.col("part") != F.col("hub.part"))
+        last = turn >= rounds or found == known or turn > 0 and _few_pairs(marked)
+        if last:
+            # Documents apart from the hub's part, against every document of another part, each pair from one side.
+            x = marked.where("apart").select("shingle", F.struct(*entry).alias("x"))
+            y = marked.select("shingle", "apart", F.struct(*entry).alias("y"))
+            pairs = x.join(y, "shingle").where("x.part <> y.part and (not apart or x.doc < y.doc)")
         else:
-            # Documents apart from the hub's part, against every document of another part.
-            x = left.select("shingle", F.struct(*entry).alias("x"))
-            y = groups.select("shingle", F.struct(*entry).alias("y"))
-            pairs = x.join(y, "shingle").where("x.part <> y.part")
+            pairs = marked.where("apart").select(F.struct(*entry).alias("x"), F.col("hub").alias("y"))
         pairs = pairs.where(_overlap_possible("x", "y", percent))
         pairs = pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
         links = _stored(links.union(_linked(pairs, sets, percent)), "links")
+        known, found = found, links.count()
         parts = connected_components(links)
         groups = prefix.join(parts.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
+        turn += 1
 
     named = alone.join(parts.withColumnRenamed("node", "doc"), "doc", "left").select("digest", F.coalesce("component", "doc").alias("found"))
     return classes.join(named, "digest", "left").select(
