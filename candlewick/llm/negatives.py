@@ -98,7 +98,9 @@ def _scan(anchors: DataFrame, blocks: DataFrame, slots: int, k: int, least_perce
     Without ``least_percent`` those of the anchor's own kind; else those of other
     kinds, for each partner of the anchor, that reach this share of the
     partner's score and don't pass it.  Every anchor meets every block once, by the
-    block's slot.
+    block's slot.  Each slot has a copy of all anchors, so neither side is small enough to
+    be broadcast, whatever its estimated size: both are dealt out by slot, to as many
+    tasks, since few bytes take long to compare.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,7 @@ def _scan(anchors: DataFrame, blocks: DataFrame, slots: int, k: int, least_perce
 
     names = ["anchor_id", "place", "partner", "reached", "vec_id", "score"]
     every_slot = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))).alias("slot")
-    met = _blocks(anchors).select(every_slot, "*").join(blocks, "slot")
+    met = _blocks(anchors).select(every_slot, "*").repartition(slots, "slot").join(blocks.repartition(slots, "slot").hint("merge"), "slot")
     found = met.mapInArrow(scan, ", ".join(f"{n} long" for n in names))
     rank = F.row_number().over(Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)

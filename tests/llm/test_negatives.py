@@ -42,3 +42,9 @@ def test_short_vectors_and_empty_tables(spark):
     assert [tuple(r) for r in rows] == [(1, 2, 1, 3, 256 * 256, 230 * 256)]
     empty = table.where("vec_id > 9")
     assert negatives.hard_negatives(empty, empty).count() == negatives.hard_negatives(table, empty).count() == 0
+
+
+def test_copies_of_the_anchors_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0], i % 2) for i in range(20)], "vec_id long, embedding array<double>, label int")
+    plan = negatives.hard_negatives(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [slot" in plan and "BroadcastHashJoin [slot" not in plan
