@@ -16,14 +16,19 @@ def validated_prints(tick_records: DataFrame, cluster_seconds: int = 1) -> DataF
     Rows are clustered by (symbol, block of ``cluster_seconds`` seconds),
     which serves the de-duplication, the per-second offset window and any
     aggregate keyed by that block, all with one shuffle; a busy symbol
-    spreads over its blocks.  ``_block`` carries the block number.
+    spreads over its blocks.  ``_block`` carries the block number.  Copies are
+    dropped in the order that the offsets need too, so a task holds its rows in
+    one sort and in no hash table.
     """
     trades = tick_records.where(F.col("tick_type") == ALL_LAST)
     block = F.col("epoch_s") if cluster_seconds == 1 else F.floor(F.col("epoch_s") / cluster_seconds)
+    copies = Window.partitionBy("symbol", "_block", "epoch_s", "seq").orderBy("seq")
     clustered = (
         trades.withColumn("_block", block.cast("long"))
         .repartition("symbol", "_block")
-        .dropDuplicates(["symbol", "_block", "epoch_s", "seq"])
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .drop("_copy")
     )
     bad_price = F.col("price").isNull() | (F.col("price") <= 0)
     bad_size = F.col("size").isNull() | (F.col("size") < 0)

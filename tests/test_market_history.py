@@ -18,6 +18,7 @@ from candlewick.operators.strategy import SETTINGS, strategy_selection
 from candlewick.plans.common import five_minute_bars
 from candlewick.sources.klines import kline_bars, missing_hours
 from candlewick.sources.tables import schema_of
+from candlewick.sources.ticks import clean_ticks
 
 DAY = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 
@@ -183,3 +184,14 @@ def test_corrected_and_repeated_fills_count_once(spark):
     reported = [(1, "X", "S", "STK", "USD", 9.0, 1.0), (2, "X", "S", "STK", "USD", 4.0, 1.0), (3, "X", "T", "STK", "USD", 0.0, 0.0)]
     rows = position_reconciliation(table, spark.createDataFrame(reported, schema_of("position_events"))).collect()
     assert {tuple(r) for r in rows} == {("X", "S", 4.0, 4.0, 0.0, True), ("X", "T", 0.0, 0.0, 0.0, True), ("Y", "S", -2.0, 0.0, 2.0, False)}
+
+
+def test_copies_of_prints_are_dropped_within_one_sort(spark):
+    prints = [("A", 3, 10, 5.0), ("A", 3, 10, 5.0), ("A", 4, 10, 0.0), ("A", 5, 10, 6.0), ("A", 3, 11, 7.0), (None, 3, 10, 8.0)]
+    rows = spark.createDataFrame([(*p, 2, 1, 0, None, None) for p in prints], "symbol string, seq long, epoch_s long, price double, tick_type int, size long, mask int, exchange string, conditions string")
+    ticks = clean_ticks(rows)
+    found = {tuple(r) for r in ticks.select("symbol", F.unix_millis("ts"), "seq", "price").collect()}
+    assert ticks.count() == 4
+    assert found == {("A", 10_000, 3, 5.0), ("A", 10_001, 5, 6.0), ("A", 11_000, 3, 7.0), (None, 10_000, 3, 8.0)}
+    plan = ticks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
