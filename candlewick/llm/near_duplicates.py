@@ -34,6 +34,7 @@ from candlewick.session import fresh_path
 SIGNATURE_WORDS = 8  # 64-bit words of the signature
 SLICE_SHINGLES = 3_000_000  # shingles that one task counts
 COUNTED_AT_ONCE = 12 << 20  # bytes of text whose common shingles are sent once
+SPLIT_AT_ONCE = 2 << 20  # bytes of text whose words are held at once
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +66,17 @@ def _digests(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def _measured_sets(hasher: WordHasher, batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest and number of shingles of every set, and all their shingles in a row.
+
+    Words take far more memory than shingles, so only a part of the texts is split at once.
+    """
+    parts = [shingle_sets(hasher.words(part.column("text")), size) for part in sliced([batch], size=SPLIT_AT_ONCE)]
+    digests = np.concatenate([_digests(*part) for part in parts])
+    counts = np.concatenate([np.diff(bounds) for _, bounds in parts])
+    return digests, counts, np.concatenate([values for values, _ in parts])
+
+
 def _rarest(n: Column, percent: int) -> Column:
     """Length of the prefix in which two linked documents must share a shingle."""
     return n - F.ceil(n * percent / 100) + 1
@@ -95,20 +107,21 @@ def _shared_counts(texts: DataFrame, size: int, slices: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
         for batch in sliced(batches, size=COUNTED_AT_ONCE):
-            values, bounds = shingle_sets(hasher.words(batch.column("text")), size)
-            digests = _digests(values, bounds)
+            digests, counts, values = _measured_sets(hasher, batch, size)
             _, one_each = np.unique(digests, return_index=True)
             keep = np.zeros(len(digests), bool)
             keep[one_each] = True
-            owner = np.repeat(np.arange(len(digests)), np.diff(bounds))
-            values, owner = values[keep[owner]], owner[keep[owner]]
+            values = values[np.repeat(keep, counts)]
+            owner = np.repeat(np.flatnonzero(keep).astype(np.int32), counts[keep])
             order = np.argsort(values)
             values, owner = values[order], owner[order]
+            del order
             equal = np.zeros(len(values) + 1, bool)
             equal[1:-1] = values[1:] == values[:-1]
             common = equal[:-1] | equal[1:]
             which = ((values >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
             edges = np.searchsorted(which, np.arange(slices + 1))
+            del which
             rows = []
             for k, (low, high) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
                 if low == high:
@@ -271,13 +284,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
     prefix = _stored(prefix.join(_first_of_equals(prefix), "shingle", "left_semi"), "joined-prefixes")
 
     entry = ("doc", "n", "own", "signature", "place", "part")
-    links = spark.createDataFrame([], "a long, b long")
+    parts = spark.createDataFrame([], "node long, component long")
     groups = prefix.select("*", F.col("doc").alias("part"))
-    last, turn, found, known = False, 0, 0, -1
+    last, turn, found = False, 0, True
     while not last:
         mixed = groups.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct(*entry), F.xxhash64("doc", "shingle", F.lit(turn))).alias("hub")).where("low < high")
         marked = groups.join(mixed.select("shingle", "hub"), "shingle").withColumn("apart", F.col("part") != F.col("hub.part"))
-        last = turn >= rounds or found == known or turn > 0 and _few_pairs(marked)
+        last = turn >= rounds or not found or turn > 0 and _few_pairs(marked)
         if last:
             # Documents apart from the hub's part, against every document of another part, each pair from one side.
             x = marked.where("apart").select("shingle", F.struct(*entry).alias("x"))
@@ -287,9 +300,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
             pairs = marked.where("apart").select(F.struct(*entry).alias("x"), F.col("hub").alias("y"))
         pairs = pairs.where(_overlap_possible("x", "y", percent))
         pairs = pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
-        links = _stored(links.union(_linked(pairs, sets, percent)), "links")
-        known, found = found, links.count()
-        parts = connected_components(links)
+        links = _stored(_linked(pairs, sets, percent), "links")
+        found = not links.isEmpty()
+        if found:
+            # What is connected already comes as finished stars, so only they are tied together.
+            parts = connected_components(links.union(parts))
         groups = prefix.join(parts.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
         turn += 1
 

@@ -6,14 +6,16 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candlewick.llm.components import connected_components
 from candlewick.llm.contamination import find_contamination
-from candlewick.llm.near_duplicates import near_duplicates
+from candlewick.llm.near_duplicates import SPLIT_AT_ONCE, _measured_sets, near_duplicates, shingle_sets
 from candlewick.llm.packing import pack_documents, packing_plan
 from candlewick.llm.queries import tokenizer_file
 from candlewick.llm.substrings import remove_repeats
+from candlewick.llm.words import WordHasher, spaced_words
 
 SCHEMA = "doc_id long, text string, n_words int, shingle string, hits string"
 
@@ -167,6 +169,39 @@ def test_components_of_chains_rings_and_stars(spark):
     assert len(found) == len({n for pair in links for n in pair})
 
 
+def test_sets_of_many_texts_are_measured_a_part_at_a_time():
+    held = []
+
+    class Watched(WordHasher):
+        def words(self, column):
+            held.append(sum(len(x) for x in column.to_pylist()))
+            return super().words(column)
+
+    # Made-up texts, some empty or with fewer words than a shingle.
+    texts = [b" ".join(b"w%d" % (i * k % 977) for i in range(k * 160)) for k in range(100)] + [b"", b"a b"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"])
+    digests, counts, values = _measured_sets(Watched(spaced_words(fold=True)), batch, 5)
+    whole, bounds = shingle_sets(WordHasher(spaced_words(fold=True)).words(batch.column("text")), 5)
+    assert (values == whole).all() and (counts == np.diff(bounds)).all() and len(digests) == len(texts)
+    assert sum(held) == sum(map(len, texts)) > SPLIT_AT_ONCE >= max(held)
+
+
+def test_rounds_without_new_links_tie_nothing(spark, monkeypatch):
+    tied = []
+
+    def watched(links):
+        tied.append(sum(r.a != r.b for r in links.collect()))
+        return connected_components(links)
+
+    monkeypatch.setattr("candlewick.llm.near_duplicates.connected_components", watched)
+    # Made-up texts: a chain in which each differs from the next by one word.
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(["x"] * k + words[k:]) for k in range(3)]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 0, 2: 0}
+    assert tied == [2]
+
+
 def test_columns_with_clashing_names_pass_through(spark):
     # Made-up texts with a shared passage; columns have the names that an implementation might use.
     passage = " ".join(f"w{i}" for i in range(60))
