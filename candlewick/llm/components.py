@@ -1,13 +1,57 @@
-"""Connected components of a link table, by repeated star contraction."""
+"""Connected components of a link table, by repeated star contraction.
+
+Every task first ties up the links it holds, so a small table is done at once and a
+large one in few rounds.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.session import fresh_path
 
 
+TIED_AT_ONCE = 1_000_000  # links that a task holds
+
+
+def smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links (a, b), and the smallest node that each of them reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    low = np.arange(len(nodes))
+    while True:
+        x, y = low[ends[: len(a)]], low[ends[len(a) :]]
+        if (x == y).all():
+            return nodes, nodes[low]
+        np.minimum.at(low, np.maximum(x, y), np.minimum(x, y))
+        while (low[low] != low).any():
+            low = low[low]
+
+
+def _tied_by_task(edges: DataFrame) -> DataFrame:
+    """Links that connect the same nodes: those that a task holds become stars."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def stars() -> pa.RecordBatch:
+            nodes, low = smallest_reached(*[np.concatenate([x.column(k).to_numpy() for x in held]) for k in (0, 1)])
+            return pa.RecordBatch.from_arrays([pa.array(x[nodes != low]) for x in (nodes, low)], ["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= TIED_AT_ONCE:
+                yield stars()
+                held = []
+        if held:
+            yield stars()
+
+    return edges.mapInArrow(tie, "a long, b long")
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -31,16 +75,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     until every component is a star.  Each round's links are written to the
     shared folder, so a lost executor repeats one round at most.
     """
-    edges = _stored(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
-    )
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = _stored(_tied_by_task(edges), "links")
     while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         centre = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.where("b > a").join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         centre = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(centre, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = _stored(small.union(centre).distinct(), "links")
+        edges = _stored(_tied_by_task(small.union(centre).distinct()), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )

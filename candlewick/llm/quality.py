@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):
-            at, x = rows[i]
+            at, x = rows[i][0], rows[i][1].astype(float)
             w = weights(at)
             g = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - labels[i]) * x
             grown = n[at] + g * g
@@ -111,12 +112,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> np.nd
                 ["doc_id", "quality", "numbers", "amounts"],
             )
 
-    table = rows.mapInArrow(numbered, "doc_id long, quality int, numbers binary, amounts binary").toArrow().sort_by("doc_id")
-    vectors = [
-        (np.frombuffer(a.as_py(), "<i4"), np.frombuffer(x.as_py(), "<f4").astype(float))
-        for a, x in zip(table["numbers"], table["amounts"])
-    ]
-    return train(vectors, table["quality"].to_numpy())
+    table = rows.mapInArrow(numbered, "doc_id long, quality int, numbers binary, amounts binary").toArrow()
+    # The vectors are views of the table: copies would stay in the driver's memory long after training.
+    order = pc.sort_indices(table["doc_id"]).to_pylist()
+    part = lambda name, i, kind: np.frombuffer(table[name][i].as_buffer(), kind)
+    return train([(part("numbers", i, "<i4"), part("amounts", i, "<f4")) for i in order], table["quality"].to_numpy()[order])
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:

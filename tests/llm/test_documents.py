@@ -16,6 +16,7 @@ from candlewick.llm.packing import pack_documents, packing_plan
 from candlewick.llm.queries import tokenizer_file
 from candlewick.llm.substrings import remove_repeats
 from candlewick.llm.words import WordHasher, spaced_words
+from candlewick.session import stored
 
 SCHEMA = "doc_id long, text string, n_words int, shingle string, hits string"
 
@@ -169,6 +170,21 @@ def test_components_of_chains_rings_and_stars(spark):
     assert len(found) == len({n for pair in links for n in pair})
 
 
+@pytest.mark.parametrize("one_task", [True, False])
+def test_few_links_are_tied_in_one_step(spark, monkeypatch, one_task):
+    kept = []
+    monkeypatch.setattr("candlewick.llm.components._stored", lambda df, name: kept.append(name) or stored(df, name))
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 500), (700, 900)], "a long, b long")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, str(one_task).lower())
+    try:
+        found = connected_components(links).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(301), 0) | dict.fromkeys([500, 700, 900], 500)
+    assert (len(kept) == 1) == one_task
+
+
 def test_sets_of_many_texts_are_measured_a_part_at_a_time():
     held = []
 
