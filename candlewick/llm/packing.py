@@ -13,16 +13,18 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.words import utf8
+from candlewick.llm.words import sliced, utf8
 from candlewick.session import fresh_path
 
 CACHED_WORDS = 1_000_000
+ENCODED_AT_ONCE = 1 << 20  # bytes of text whose new words are encoded together
 BETWEEN = "<|endoftext|>"  # a special token of the tokenizer
 
 
@@ -32,27 +34,41 @@ class _WordIds:
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
+        # Marks that the tokenizer never joins to the letter before them.
+        self.marks = "".join(mark for mark in ".,;:!?" if len(split("a" + mark)) == 2).encode()
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The tokenizer drops white space and never joins text across it, so parts are encoded alone."""
-        parts = text.replace(b"\n", b" ").split(b" ")
+        parts = [text.replace(b"\n", b" ").split(b" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self._learn(list(set(parts).difference(self.known)))
-        return b"".join(map(self.known.__getitem__, parts))
-
-    def _learn(self, parts: list[bytes]) -> None:
-        """Encode new parts in one call, with a special token between them."""
+        self._learn(set().union(*(filterfalse(self.known.__contains__, own) for own in parts)))
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+
+    def _learn(self, parts: set[bytes]) -> None:
+        """Encode new parts; a word is encoded once, whatever marks follow it."""
+        stems = {part: stem for part in parts if (stem := part.rstrip(self.marks)) != part and stem[-1:].isalpha()}
+        marks = {part[len(stem) :] for part, stem in stems.items()}
+        self._encode_new(list(parts.difference(stems).union(stems.values(), marks).difference(self.known)))
+        for part, stem in stems.items():
+            self.known[part] = self.known[stem] + self.known[part[len(stem) :]]
+
+    def _encode_new(self, parts: list[bytes]) -> None:
+        """Encode parts in one call, with a special token between them."""
         plain = [part for part in parts if b"<|" not in part]
-        text = BETWEEN.join(part.decode("utf-8", "replace") for part in plain)
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        ids = self._ids(BETWEEN.join([part.decode("utf-8", "replace") for part in plain]))
         edges = [-1, *np.flatnonzero(ids == self.tokenizer.token_to_id(BETWEEN)).tolist(), len(ids)]
+        joined = ids.tobytes()
         for part, low, high in zip(plain, edges[:-1], edges[1:]):
-            self.known[part] = ids[low + 1 : high].tobytes()
+            self.known[part] = joined[4 * low + 4 : 4 * high]
         for part in parts:
             if part not in self.known:
-                ids = self.tokenizer.encode(part.decode("utf-8", "replace"), add_special_tokens=False).ids
-                self.known[part] = np.array(ids, "<u4").tobytes()
+                self.known[part] = self._ids(part.decode("utf-8", "replace")).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        """The fast call leaves out the places of tokens in the text, which cost half the time."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -80,11 +96,11 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words = _word_ids(definition.value)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in sliced(batches, size=ENCODED_AT_ONCE):
             rows: list[tuple[int, int, int, int]] = []
             parts: list[bytes] = []
-            for i, text in enumerate(batch.column("text")):
-                ids = words.encode(text.as_py()) + end
+            for i, ids in enumerate(words.encode(batch.column("text").to_pylist())):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     parts.append(ids[at : at + 4 * capacity])
                     rows.append((i, piece, at // 4, len(parts[-1]) // 4))

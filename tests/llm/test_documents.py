@@ -12,7 +12,7 @@ import pytest
 from candlewick.llm.components import connected_components
 from candlewick.llm.contamination import find_contamination
 from candlewick.llm.near_duplicates import SPLIT_AT_ONCE, _measured_sets, near_duplicates, shingle_sets
-from candlewick.llm.packing import pack_documents, packing_plan
+from candlewick.llm.packing import _WordIds, pack_documents, packing_plan
 from candlewick.llm.queries import tokenizer_file
 from candlewick.llm.substrings import remove_repeats
 from candlewick.llm.words import WordHasher, spaced_words
@@ -152,6 +152,24 @@ def test_packed_pieces_are_whole_documents_in_gapless_sequences(docs):
     assert len(sequences) <= 1.05 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow():
+    from tokenizers import Tokenizer
+
+    encoded = []
+
+    class Watched(_WordIds):
+        def _encode_new(self, parts):
+            encoded.extend(parts)
+            super()._encode_new(parts)
+
+    # Made-up texts with marks that belong to the word, to each other, or to nothing.
+    texts = ["word word, word. word!? word; Word:", 'say "word", it\'s. 12, é, a.b. , <|x|>, <|endoftext|>a. İ, E\u0331. \n', ""]
+    tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json"))
+    ids = Watched(tokenizer).encode([text.encode() for text in texts])
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(encoded) == len(set(encoded)) and b"word" in encoded and b"word," not in encoded
+
+
 def test_plan_places_every_piece_once():
     rng = np.random.default_rng(1)
     for _ in range(200):
