@@ -22,6 +22,7 @@ from candlewick.llm.words import WordHasher, WordRule, mix, sliced, utf8
 
 BITS = 18  # log2 of the number of weights
 BIAS = 0
+SLICE = 1 << 20  # bytes of text whose features a task holds at once
 
 
 def marked_words() -> WordRule:
@@ -100,7 +101,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> np.nd
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(marked_words())
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SLICE):
             found = _rows(*features(hasher, batch.column("text")), len(batch), SCALE)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -131,7 +132,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, w = WordHasher(marked_words()), shared.value
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SLICE):
             text = batch.column(schema.fieldNames().index("text"))
             column = text.fill_null("").cast(pa.binary())
             texts, numbers, values = features(hasher, column)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from candlewick.llm.archive import read_archive, warc_record, write_archive
 from candlewick.llm.chat import escape, format_conversations, read_conversations, unescape
 from candlewick.llm.main_text import extract_main_text, main_text
 from candlewick.llm.neighbours import nearest_neighbours
-from candlewick.llm.quality import fit_quality, score_quality
+from candlewick.llm.quality import BITS, fit_quality, score_quality
 from candlewick.llm.queries import tokenizer_file
 from candlewick.session import fresh_path
 
@@ -142,3 +144,20 @@ def test_quality_separates_held_out_texts(spark):
     assert all(0 <= s <= 1 for s in rows.values()) and rows[1000] == rows[1001] and len(rows) == 903
     untrained = fit_quality(docs, labels.where("doc_id < 0"))
     assert {r.score for r in score_quality(docs, untrained).collect()} == {0.5}
+
+
+def test_scoring_holds_the_features_of_few_texts_at_once(spark, monkeypatch):
+    # Made-up texts of 8 MB in one batch.
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000), pa.int64()), pa.array(["some word, " * 190] * 4000)], ["doc_id", "text"])
+    tasks = []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, schema: tasks.append(task))
+    score_quality(docs, np.zeros(1 << BITS, np.float32))
+    tracemalloc.start()
+    try:
+        rows = sum(len(scored) for scored in tasks[0](iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 4000
+    assert most < 80 << 20
