@@ -1,7 +1,7 @@
 """Connected components of a link table, by repeated star contraction.
 
-Every task first ties up the links it holds, so a small table is done at once and a
-large one in few rounds.
+Every task first ties up the links it holds.  There are only as many tasks as the links
+need, so a small table is done at once and a large one in few rounds.
 """
 
 from __future__ import annotations
@@ -76,8 +76,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared folder, so a lost executor repeats one round at most.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = _stored(_tied_by_task(edges), "links")
-    while not _are_stars(edges):
+    tasks = max(1, -(-links.count() // TIED_AT_ONCE))
+    edges = _stored(_tied_by_task(edges.coalesce(tasks)), "links")
+    while tasks > 1 and not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         centre = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.where("b > a").join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()

@@ -5,8 +5,9 @@ threshold.  The join looks only at each document's rarest shingles: two linked
 documents must share one of them.  The steps, each over all documents:
 
 1. Documents with equal sets become one class, so exact copies cost nothing.
-2. Every class learns how many of its shingles occur in another class.  If its
-   rarest shingles are its own, it links with nothing and leaves the join.
+2. Every class learns how many of its shingles occur in another class, counted over a
+   fixed part of all shingles.  If more are its own than linked sets may differ in, it
+   links with nothing and leaves the join.
 3. The rest are joined on their rare-first prefixes, after filters on length,
    position and a signature of the remaining shingles, and every surviving pair
    is verified once on the full sets.
@@ -22,9 +23,8 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
@@ -32,9 +32,8 @@ from candlewick.llm.words import WordHasher, Words, mix, run_hashes, run_starts,
 from candlewick.session import fresh_path
 
 SIGNATURE_WORDS = 8  # 64-bit words of the signature
-SLICE_SHINGLES = 3_000_000  # shingles that one task counts
-COUNTED_AT_ONCE = 12 << 20  # bytes of text whose common shingles are sent once
-SPLIT_AT_ONCE = 2 << 20  # bytes of text whose words are held at once
+COUNTED = 1.6  # shingles that are counted, as a multiple of those in which linked sets may differ
+SPLIT_AT_ONCE = 1 << 20  # bytes of text whose words are held at once
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,90 +81,43 @@ def _rarest(n: Column, percent: int) -> Column:
     return n - F.ceil(n * percent / 100) + 1
 
 
-def _classes(texts: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the set's ``digest``."""
+def _counted(values: np.ndarray, percent: int) -> np.ndarray:
+    """Which shingles are counted: a fixed part of the hash space, wider than the part in which linked sets may differ."""
+    part = min(100.0, COUNTED * (100 - percent)) / 100
+    return values <= np.uint64(int(part * 0xFFFFFFFF) << 32 | 0xFFFFFFFF)
+
+
+def _classes(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, the set's ``digest`` and how many of its shingles are ``counted``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
         for batch in sliced(batches):
-            values, bounds = shingle_sets(hasher.words(batch.column("text")), size)
-            made = [pa.array(np.diff(bounds).astype(np.int64)), pa.array(_digests(values, bounds).view(np.int64))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", "n_shingles", "digest"])
-
-    return texts.mapInArrow(measure, "doc_id long, n_shingles long, digest long")
+            digests, counts, values = _measured_sets(hasher, batch, size)
+            sums = np.concatenate([[0], np.cumsum(_counted(values, percent))])
+            counted = np.diff(sums[np.concatenate([[0], np.cumsum(counts)])])
+            made = [counts.astype(np.int64), digests.view(np.int64), counted.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, made)], ["doc_id", "n_shingles", "digest", "counted"])
 
+    return texts.mapInArrow(measure, "doc_id long, n_shingles long, digest long, counted long")
 
-def _shared_counts(texts: DataFrame, size: int, slices: int) -> DataFrame:
-    """``digest`` and ``shared``, how many of the set's shingles another set has too.
 
-    Shingles are counted in slices of the hash space.  A run of texts sends each of its
-    shingles once, packed: one found in several of its own sets is known to be
-    shared, so a very common shingle costs one entry a batch.  Hashes are cut to
-    32 bits within a slice, which can only raise a count.
-    """
+def _shared_counts(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc`` and ``shared``, how many of its counted shingles a different set has too."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
-        for batch in sliced(batches, size=COUNTED_AT_ONCE):
+        for batch in sliced(batches):
             digests, counts, values = _measured_sets(hasher, batch, size)
-            _, one_each = np.unique(digests, return_index=True)
-            keep = np.zeros(len(digests), bool)
-            keep[one_each] = True
-            values = values[np.repeat(keep, counts)]
-            owner = np.repeat(np.flatnonzero(keep).astype(np.int32), counts[keep])
-            order = np.argsort(values)
-            values, owner = values[order], owner[order]
-            del order
-            equal = np.zeros(len(values) + 1, bool)
-            equal[1:-1] = values[1:] == values[:-1]
-            common = equal[:-1] | equal[1:]
-            which = ((values >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
-            edges = np.searchsorted(which, np.arange(slices + 1))
-            del which
-            rows = []
-            for k, (low, high) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
-                if low == high:
-                    continue
-                mine, known, cells = owner[low:high], common[low:high], values[low:high].astype(np.uint32)
-                sets, at = np.unique(mine, return_inverse=True)
-                single = np.flatnonzero(~known)
-                single = single[np.argsort(at[single], kind="stable")]
-                rows.append(
-                    {
-                        "slice": k,
-                        "digests": digests[sets].tobytes(),
-                        "known": np.bincount(at[known], minlength=len(sets)).astype(np.uint32).tobytes(),
-                        "sizes": np.bincount(at[single], minlength=len(sets)).astype(np.uint32).tobytes(),
-                        "cells": cells[single].tobytes(),
-                        "common": np.unique(cells[known]).tobytes(),
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(rows, packed_type)
-
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(group[name]), kind)
-
-        digests, known, sizes = joined("digests", np.int64), joined("known", np.uint32), joined("sizes", np.uint32)
-        digests, first, of = np.unique(digests, return_index=True, return_inverse=True)
-        one_each = np.zeros(len(sizes), bool)
-        one_each[first] = True
-        owner = np.repeat(of, sizes)
-        kept = np.repeat(one_each, sizes)
-        cells, owner = joined("cells", np.uint32)[kept], owner[kept]
-        order = np.argsort(cells)
-        cells, owner = cells[order], owner[order]
-        shared = np.isin(cells, joined("common", np.uint32))
-        equal = cells[1:] == cells[:-1]
-        shared[1:] |= equal
-        shared[:-1] |= equal
-        found = np.bincount(owner[shared], minlength=len(digests)) + known[first]
-        return pd.DataFrame({"digest": digests, "shared": found})[found > 0]
-
-    packed = "slice long, digests binary, known binary, sizes binary, cells binary, common binary"
-    packed_type = pa.schema([(c.split()[0], pa.int64() if "long" in c else pa.binary()) for c in packed.split(", ")])
-    counted = texts.mapInArrow(pack, packed).groupBy("slice").applyInPandas(count, "digest long, shared long")
-    return counted.groupBy("digest").agg(F.sum("shared").alias("shared"))
+            counted = _counted(values, percent)
+            owner = np.repeat(np.arange(len(batch)), counts)[counted]
+            made = [digests.view(np.int64)[owner], values[counted].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), *map(pa.array, made)], ["doc", "digest", "shingle"])
+
+    same = Window.partitionBy("shingle")
+    rows = texts.mapInArrow(explode, "doc long, digest long, shingle long")
+    rows = rows.select("doc", (F.min("digest").over(same) < F.max("digest").over(same)).alias("elsewhere"))
+    return rows.where("elsewhere").groupBy("doc").agg(F.count("*").alias("shared"))
 
 
 def _shingle_rows(texts: DataFrame, size: int) -> DataFrame:
@@ -173,7 +125,7 @@ def _shingle_rows(texts: DataFrame, size: int) -> DataFrame:
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(spaced_words(fold=True))
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=SPLIT_AT_ONCE):
             values, bounds = shingle_sets(hasher.words(batch.column("text")), size)
             owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
             yield pa.RecordBatch.from_arrays(
@@ -241,11 +193,11 @@ def _first_of_equals(prefix: DataFrame) -> DataFrame:
     return same.agg(F.min_by("shingle", "first.place").alias("shingle")).select("shingle")
 
 
-def _few_pairs(marked: DataFrame) -> bool:
-    """Whether joining all prefixes that are still apart makes no more pairs than there are prefix rows."""
+def _few_pairs(marked: DataFrame, most: int) -> bool:
+    """Whether joining all prefixes that are still apart makes at most so many pairs."""
     sizes = marked.groupBy("shingle").agg(F.count("*").alias("all"), F.count_if("apart").alias("apart"))
-    found = sizes.agg(F.sum(F.col("all").cast("double") * F.col("apart")).alias("pairs"), F.sum("all").alias("rows")).first()
-    return (found["pairs"] or 0) <= (found["rows"] or 0)
+    found = sizes.agg(F.sum(F.col("all").cast("double") * F.col("apart")).alias("pairs")).first()
+    return (found["pairs"] or 0) <= most
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: int = 5) -> DataFrame:
@@ -262,14 +214,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", utf8(F.col("text")).alias("text"))
-    classes = _stored(_classes(texts, size), "sets")
+    classes = _stored(_classes(texts, size, percent), "sets")
     taking_part = classes.where("n_shingles > 0 and doc_id is not null")
-    total = taking_part.agg(F.sum("n_shingles")).first()[0] or 0
-    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // SLICE_SHINGLES))
-    alone = taking_part.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"))
-    shared = _shared_counts(texts.where("doc_id is not null"), size, slices)
-    # A class whose rarest shingles are its own cannot link.
-    live = _stored(alone.join(shared, "digest").where(F.col("shared") * 100 >= F.col("n") * percent).select("doc", "n"), "live")
+    alone = taking_part.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("counted").alias("counted"))
+    shared = _shared_counts(texts.where("doc_id is not null"), size, percent)
+    own = F.col("counted") - F.coalesce("shared", F.lit(0))
+    live = _stored(alone.join(shared, "doc", "left").where(own * 100 <= F.col("n") * (100 - percent)).select("doc", "n"), "live")
 
     rows = _shingle_rows(texts.join(live.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), size)
     often = rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
@@ -282,6 +232,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
     prefix = _stored(prefix.select("doc", "n", "own", "signature", (F.col("own") + F.col("pos")).alias("place"), F.col("col").alias("shingle")), "prefixes")
 
     prefix = _stored(prefix.join(_first_of_equals(prefix), "shingle", "left_semi"), "joined-prefixes")
+    entries = prefix.count()
 
     entry = ("doc", "n", "own", "signature", "place", "part")
     parts = spark.createDataFrame([], "node long, component long")
@@ -290,7 +241,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
     while not last:
         mixed = groups.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct(*entry), F.xxhash64("doc", "shingle", F.lit(turn))).alias("hub")).where("low < high")
         marked = groups.join(mixed.select("shingle", "hub"), "shingle").withColumn("apart", F.col("part") != F.col("hub.part"))
-        last = turn >= rounds or not found or turn > 0 and _few_pairs(marked)
+        marked = _stored(marked, "mixed-prefixes")
+        last = turn >= rounds or not found or turn > 0 and _few_pairs(marked, entries)
         if last:
             # Documents apart from the hub's part, against every document of another part, each pair from one side.
             x = marked.where("apart").select("shingle", F.struct(*entry).alias("x"))
@@ -305,7 +257,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, rounds: i
         if found:
             # What is connected already comes as finished stars, so only they are tied together.
             parts = connected_components(links.union(parts))
-        groups = prefix.join(parts.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
+        # Parts only grow together, so a shingle of one part alone never makes a pair again.
+        groups = marked.drop("hub", "apart", "part").join(parts.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
         turn += 1
 
     named = alone.join(parts.withColumnRenamed("node", "doc"), "doc", "left").select("digest", F.coalesce("component", "doc").alias("found"))

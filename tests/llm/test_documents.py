@@ -11,7 +11,7 @@ import pytest
 
 from candlewick.llm.components import connected_components
 from candlewick.llm.contamination import find_contamination
-from candlewick.llm.near_duplicates import SPLIT_AT_ONCE, _measured_sets, near_duplicates, shingle_sets
+from candlewick.llm.near_duplicates import SPLIT_AT_ONCE, _counted, _measured_sets, _shared_counts, near_duplicates, shingle_sets
 from candlewick.llm.packing import _WordIds, pack_documents, packing_plan
 from candlewick.llm.queries import tokenizer_file
 from candlewick.llm.substrings import remove_repeats
@@ -200,7 +200,18 @@ def test_few_links_are_tied_in_one_step(spark, monkeypatch, one_task):
     finally:
         spark.conf.unset(setting)
     assert {r.node: r.component for r in found} == dict.fromkeys(range(301), 0) | dict.fromkeys([500, 700, 900], 500)
-    assert (len(kept) == 1) == one_task
+    assert len(kept) == 1
+
+
+def test_links_of_many_tasks_are_tied_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr("candlewick.llm.components.TIED_AT_ONCE", 50)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(301), 0)
 
 
 def test_sets_of_many_texts_are_measured_a_part_at_a_time():
@@ -220,6 +231,28 @@ def test_sets_of_many_texts_are_measured_a_part_at_a_time():
     assert sum(held) == sum(map(len, texts)) > SPLIT_AT_ONCE >= max(held)
 
 
+def test_each_set_learns_once_how_many_counted_shingles_others_share(spark):
+    # Made-up texts: a shared passage, a copy of the first text, and one text that shares nothing.
+    passage = " ".join(f"p{i}" for i in range(80))
+    texts = [passage + " " + " ".join(f"{k}w{i}" for i in range(40)) for k in range(3)]
+    texts += [texts[0], " ".join(f"own{i}" for i in range(90))]
+    docs = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "doc_id long, text binary")
+    hasher, sets = WordHasher(spaced_words(fold=True)), []
+    for text in texts:
+        values, _ = shingle_sets(hasher.words(pa.array([text.encode()], pa.binary())), 5)
+        sets.append(set(values[_counted(values, 75)].tolist()))
+    shared = [sum(any(x in other for other in sets if other != own) for x in own) for own in sets]
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    for partitions in ("2", "40"):
+        spark.conf.set(setting, partitions)
+        try:
+            rows = _shared_counts(docs, 5, 75).collect()
+        finally:
+            spark.conf.set(setting, before)
+        assert sorted((r.doc, r.shared) for r in rows) == [(i, n) for i, n in enumerate(shared) if n]
+
+
 def test_rounds_without_new_links_tie_nothing(spark, monkeypatch):
     tied = []
 
